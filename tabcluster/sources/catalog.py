@@ -1,0 +1,58 @@
+"""Published tables in Parquet folders: the keyed source table and the keyless prediction log.
+
+A table is a folder of versions (``v=000001``, ...) and a small ``_current`` file naming the published one.
+Appends add a part folder to the current version; a rewrite (replacing one run, merging new batches)
+writes a complete new version and then switches ``_current`` by an atomic rename, so a reader sees the old
+table or the new one, never a half-written mix. A rerun that dies before the switch leaves the published
+table untouched.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from tabcluster.sources import storage
+
+_CURRENT = "_current"
+
+
+class VersionedTable:
+    """A Parquet table under ``path`` with atomic publication of whole versions."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def current_version(self) -> str | None:
+        text = storage.read_text(self.spark, f"{self.path}/{_CURRENT}")
+        return text.strip() if text else None
+
+    def exists(self) -> bool:
+        return self.current_version() is not None
+
+    def create_if_absent(self) -> None:
+        """Publishes an empty first version when the table has none."""
+        if not self.exists():
+            self.publish(self.spark.createDataFrame([], self.schema))
+
+    def read(self) -> DataFrame:
+        version = self.current_version()
+        if version is None:
+            raise FileNotFoundError(f"table at {self.path!r} has not been created")
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{version}")
+
+    def append(self, df: DataFrame) -> None:
+        """Adds rows to the published version as a new part folder; existing rows are untouched."""
+        self.create_if_absent()
+        version = self.current_version()
+        df.select(*[f.name for f in self.schema.fields]).write.mode("append").parquet(f"{self.path}/{version}")
+
+    def publish(self, df: DataFrame) -> None:
+        """Writes ``df`` as a complete new version, then makes it current in one rename."""
+        version = f"v={uuid.uuid4().hex}"
+        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(f"{self.path}/{version}")
+        storage.write_text_atomic(self.spark, f"{self.path}/{_CURRENT}", version)
