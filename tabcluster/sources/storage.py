@@ -113,3 +113,9 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, p = _hadoop(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Creates ``path`` and its parents when missing."""
+    fs, p = _hadoop(spark, path)
+    fs.mkdirs(p)
