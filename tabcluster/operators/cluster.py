@@ -24,6 +24,10 @@ from tabcluster.schemas import FEATURES, PREDICTION
 from tabcluster.sources.models import ClusterModel
 
 
+# MLlib's row solver; its block solver fails when the data has fewer distinct points than k.
+SOLVER = "row"
+
+
 def assign_clusters(df: DataFrame, model: ClusterModel, out: str = PREDICTION) -> DataFrame:
     """Adds the zero-based index of the nearest center (lowest index on exact ties) as INT."""
     index, _ = model.nearest()
@@ -138,7 +142,7 @@ def fit_kmeans(
 
     xs = model_inputs(cols, scale)
     vectors = df.select(array_to_vector(F.array(*xs)).alias("features"))
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", distanceMeasure="euclidean")
+    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", distanceMeasure="euclidean", solver=SOLVER)
     fitted = km.fit(vectors)
     centers = tuple(tuple(float(v) for v in c) for c in fitted.clusterCenters())
     model = ClusterModel(
@@ -231,7 +235,7 @@ def training_cost_by_k(
     out = []
     try:
         for k in ks:
-            fitted = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol).fit(vectors)
+            fitted = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, solver=SOLVER).fit(vectors)
             out.append((int(k), float(fitted.summary.trainingCost), int(fitted.summary.numIter), len(fitted.clusterCenters())))
     finally:
         vectors.unpersist()
