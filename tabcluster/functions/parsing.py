@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 SPECIAL_PATTERN = r"^(?i)[+-]?(nan|inf|infinity)$"
+MEASURE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"
 
 
 def trim_blank(c: Column | str) -> Column:
@@ -43,14 +44,13 @@ def parse_id(text: Column) -> Column:
 
 
 def parse_measure(text: Column) -> Column:
-    """The measure as DOUBLE, or NULL when the text is not a number. ``text`` must already be trimmed."""
-    lower = F.lower(text)
-    return (
-        F.when(lower.isin("nan", "+nan", "-nan"), F.lit(float("nan")))
-        .when(lower.isin("inf", "+inf", "infinity", "+infinity"), F.lit(float("inf")))
-        .when(lower.isin("-inf", "-infinity"), F.lit(float("-inf")))
-        .when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    )
+    """The measure as DOUBLE, or NULL when the text is not a number. ``text`` must already be trimmed.
+
+    Spark's cast reads the special spellings in any case (``inf``, ``-Infinity``, ``NaN``) except a signed
+    NaN, which is mapped here.
+    """
+    signed_nan = F.lower(text).isin("+nan", "-nan")
+    return F.when(text.rlike(MEASURE_PATTERN), F.when(signed_nan, F.lit(float("nan"))).otherwise(text.try_cast("double")))
 
 
 def id_is_bad(text: Column) -> Column:

@@ -15,8 +15,6 @@ from tabcluster.functions.parsing import (
     DECIMAL_PATTERN,
     INTEGER_PATTERN,
     SPECIAL_PATTERN,
-    id_is_bad,
-    measure_is_bad,
     parse_id,
     parse_measure,
     trim_blank,
@@ -33,20 +31,25 @@ def type_cells(df: DataFrame, id_col: str = ID, cols: Sequence[str] = FEATURES)
     """Adds the typed id and measures, ``malformed``, and the first bad column with its untrimmed cell.
 
     Present cells that fail the grammar become NULL and mark the row malformed; missing cells are NULL and
-    never malformed. ``bad_column`` follows the order id, then the features.
+    never malformed. ``bad_column`` follows the order id, then the features. Each cell is trimmed once and
+    parsed once, in two projections, and the flags compare the two results.
     """
     order = [id_col, *cols]
-    trimmed = {c: trim_blank(c) for c in order}
-    bad = {id_col: id_is_bad(trimmed[id_col]), **{c: measure_is_bad(trimmed[c]) for c in cols}}
+    trimmed = df.withColumns({f"__trim_{c}": trim_blank(c) for c in order})
+    typed = trimmed.withColumns(
+        {
+            f"__typed_{id_col}": parse_id(F.col(f"__trim_{id_col}")),
+            **{f"__typed_{c}": parse_measure(F.col(f"__trim_{c}")) for c in cols},
+        }
+    )
+    bad = {c: F.col(f"__trim_{c}").isNotNull() & F.col(f"__typed_{c}").isNull() for c in order}
     first_bad = F.lit(None).cast("string")
     first_value = F.lit(None).cast("string")
     for c in reversed(order):
         first_bad = F.when(bad[c], F.lit(c)).otherwise(first_bad)
         first_value = F.when(bad[c], F.col(c)).otherwise(first_value)
-    typed = {f"__typed_{id_col}": parse_id(trimmed[id_col]), **{f"__typed_{c}": parse_measure(trimmed[c]) for c in cols}}
-    return df.withColumns(
-        {**typed, "bad_column": first_bad, "bad_value": first_value}
-    ).withColumn("malformed", F.col("bad_column").isNotNull())
+    flagged = typed.withColumns({"bad_column": first_bad, "bad_value": first_value})
+    return flagged.withColumn("malformed", F.col("bad_column").isNotNull()).drop(*[f"__trim_{c}" for c in order])
 
 
 def typed_view(df: DataFrame, keep: Sequence[str], id_col: str = ID, cols: Sequence[str] = FEATURES) -> DataFrame:

@@ -15,7 +15,7 @@ from tabcluster.plans.duckdb_sql import clean_cte, score_cte
 from tabcluster.plans.mart import write_mart
 from tabcluster.plans.scoring import publish_predictions, score_mart
 from tabcluster.schemas import FEATURES, ID, PRODUCT_ROWS, RAW_CELLS
-from tabcluster.sources.catalog import VersionedTable
+from tabcluster.sources.catalog import PartitionedTable, VersionedTable
 from tabcluster.sources.csv_io import read_csv_raw, write_csv
 from tabcluster.sources.storage import new_work_dir
 from tabcluster.sources.tables import read_table, table_path
@@ -252,23 +252,38 @@ def dedupe_exact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 DEDUPE_EXACT_ROWS_SQL = "SELECT DISTINCT * FROM nutrient_rows"
 
 
-def merge_latest(table: VersionedTable, batches: DataFrame) -> None:
+LATEST_ORDER = ["loaded_at", "batch_id", "line_no"]
+_ROWS_PARTITION = "rows"
+
+
+def merge_latest(table: PartitionedTable, batches: DataFrame) -> None:
     """Merges landed rows into the source table so that each id keeps its latest record.
 
     The latest record has the greatest loaded_at, then batch_id, then line_no; rows with a NULL id are left
-    out. The merge is a max per id, so merging the same batches again, or in another order, changes nothing.
+    out. A merge writes only the incoming rows, reduced to their latest row per id, as a new folder of the
+    table (merge on read); :func:`latest_rows` resolves the table and :func:`compact` rewrites it as one
+    resolved folder. The resolution is a max per id, so merging the same batches again, or in another
+    order, changes nothing.
     """
-    table.create_if_absent()
-    merged = latest_by_key(table.read().unionByName(batches.select(*table.schema.names)), ID, ["loaded_at", "batch_id", "line_no"])
-    table.publish(merged)
+    incoming = latest_by_key(batches.select(*table.schema.names), ID, LATEST_ORDER)
+    table.append(incoming, F.lit(_ROWS_PARTITION))
+
+
+def latest_rows(table: PartitionedTable) -> DataFrame:
+    """The source table as readers see it: the latest row of each id over all merged folders."""
+    return latest_by_key(table.read(), ID, LATEST_ORDER)
+
+
+def compact(table: PartitionedTable) -> None:
+    """Rewrites the merged folders as one folder of resolved rows, published atomically."""
+    table.replace(latest_rows(table), F.lit(_ROWS_PARTITION), [_ROWS_PARTITION])
 
 
 def upsert_latest_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source table after merging all landed batches by id, applied twice to show reruns change nothing."""
-    table = VersionedTable(spark, new_work_dir(spark, "source-table"), PRODUCT_ROWS)
-    rows = _rows(spark, data_dir)
-    merge_latest(table, rows)
-    merge_latest(table, rows)
+    """The source table after merging all landed batches by id and compacting it."""
+    table = PartitionedTable(spark, new_work_dir(spark, "source-table"), PRODUCT_ROWS)
+    merge_latest(table, _rows(spark, data_dir))
+    compact(table)
     return table.read()
 
 
@@ -403,7 +418,7 @@ def append_source_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def resume_unscored(spark: SparkSession, rows: DataFrame, manifest: VersionedTable, log: VersionedTable, model,
+def resume_unscored(spark: SparkSession, rows: DataFrame, manifest: VersionedTable, log: PartitionedTable, model,
                     run_id: str, run_ts: str, work_dir: str) -> DataFrame:
     """Cleans and scores the batches the manifest does not show as scored, logs them and marks them scored.
 
@@ -435,14 +450,14 @@ def resume_unscored(spark: SparkSession, rows: DataFrame, manifest: VersionedTab
 
 def resume_unscored_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of batches not yet scored, cleaned and scored as one batch and logged as run 'run-resume'."""
-    from tabcluster.plans.logs import LOG_COLUMNS
-    from tabcluster.schemas import LOAD_MANIFEST, PREDICTION_LOG
+    from tabcluster.plans.logs import LOG_COLUMNS, log_table
+    from tabcluster.schemas import LOAD_MANIFEST
 
     work = new_work_dir(spark, "resume")
     manifest = VersionedTable(spark, f"{work}/manifest", LOAD_MANIFEST)
     manifest.publish(read_table(spark, data_dir, "load_manifest", LOAD_MANIFEST.names))
-    log = VersionedTable(spark, f"{work}/log", PREDICTION_LOG)
-    log.publish(read_table(spark, data_dir, "prediction_log", LOG_COLUMNS))
+    log = log_table(spark, f"{work}/log")
+    log.append(read_table(spark, data_dir, "prediction_log", LOG_COLUMNS), F.col("run_id"))
     rows = read_table(spark, data_dir, "nutrient_rows", [ID, *FEATURES, "batch_id"])
     model = named_model(spark, data_dir, BASE_MODEL)
     return resume_unscored(spark, rows, manifest, log, model, "run-resume", FIXED_RUN_TS, f"{work}/state")

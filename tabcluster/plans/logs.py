@@ -1,5 +1,8 @@
 """The prediction log: summaries of logged runs, changes between runs, and appending or replacing runs.
 
+A published log is a :class:`~tabcluster.sources.catalog.PartitionedTable` with one partition per run, so
+appending a run writes only that run and a rerun that replaces a run rewrites only that run.
+
 The log has no key. One run can hold a third of the rows or more, so every summary first aggregates by the
 whole row or by (id, run) with partial aggregation, and only then by run; no run's rows are gathered in one
 task. The distinct predictions of an id in a run are at most k values, so collecting them into a set is
@@ -16,7 +19,7 @@ from tabcluster.plans.common import FIXED_RUN_TS
 from tabcluster.plans.duckdb_sql import clean_cte, score_cte
 from tabcluster.plans.scoring import score_nutrient_mart
 from tabcluster.schemas import PREDICTION_LOG
-from tabcluster.sources.catalog import VersionedTable
+from tabcluster.sources.catalog import PartitionedTable
 from tabcluster.sources.storage import new_work_dir
 from tabcluster.sources.tables import read_table
 
@@ -145,41 +148,39 @@ UNSCORED_IDS_SQL = (
 )
 
 
-def append_run(log: VersionedTable, predictions: DataFrame, run_id: str, run_ts: str) -> None:
-    """Appends one run's (id, prediction) rows with its run id and time; nothing is overwritten."""
-    check_run_text(run_id, "run_id")
-    check_run_text(run_ts, "run_ts")
-    log.append(
-        predictions.select(
-            F.col("id").cast("bigint").alias("id"),
-            F.col("prediction").cast("int").alias("prediction"),
-            F.lit(run_id).alias("run_id"),
-            F.lit(run_ts).alias("run_ts"),
-        )
-    )
-
+def log_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The prediction log at ``path``, one partition per run."""
+    return PartitionedTable(spark, path, PREDICTION_LOG)
 
-def replace_run(log: VersionedTable, predictions: DataFrame, run_id: str, run_ts: str) -> None:
-    """Publishes a new version of the log where ``run_id`` holds exactly ``predictions``.
 
-    Rows of other runs are copied unchanged. Readers keep seeing the previous version until the new one is
-    complete, and running it again with the same rows gives the same log.
-    """
+def _stamped(predictions: DataFrame, run_id: str, run_ts: str) -> DataFrame:
     check_run_text(run_id, "run_id")
     check_run_text(run_ts, "run_ts")
-    kept = log.read().where(~F.col("run_id").eqNullSafe(F.lit(run_id)))
-    new = predictions.select(
+    return predictions.select(
         F.col("id").cast("bigint").alias("id"),
         F.col("prediction").cast("int").alias("prediction"),
         F.lit(run_id).alias("run_id"),
         F.lit(run_ts).alias("run_ts"),
     )
-    log.publish(kept.unionByName(new))
 
 
-def _copy_of_log(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
-    table = VersionedTable(spark, new_work_dir(spark, name), PREDICTION_LOG)
-    table.publish(_log(spark, data_dir))
+def append_run(log: PartitionedTable, predictions: DataFrame, run_id: str, run_ts: str) -> None:
+    """Appends one run's (id, prediction) rows with its run id and time; nothing is overwritten."""
+    log.append(_stamped(predictions, run_id, run_ts), F.col("run_id"))
+
+
+def replace_run(log: PartitionedTable, predictions: DataFrame, run_id: str, run_ts: str) -> None:
+    """Makes ``predictions`` the whole content of run ``run_id``; other runs are not read or rewritten.
+
+    The new rows are written beside the old ones and the log's manifest then switches the run to them, so
+    readers see the old run or the new one, and running it again with the same rows gives the same log.
+    """
+    log.replace(_stamped(predictions, run_id, run_ts), F.col("run_id"), [run_id])
+
+
+def _copy_of_log(spark: SparkSession, data_dir: str, name: str) -> PartitionedTable:
+    table = log_table(spark, new_work_dir(spark, name))
+    table.append(_log(spark, data_dir), F.col("run_id"))
     return table
 
 

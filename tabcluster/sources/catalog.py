@@ -1,17 +1,20 @@
-"""Published tables in Parquet folders: the keyed source table and the keyless prediction log.
+"""Published tables in Parquet folders, with atomic publication.
 
-A table is a folder of versions (``v=000001``, ...) and a small ``_current`` file naming the published one.
-Appends add a part folder to the current version; a rewrite (replacing one run, merging new batches)
-writes a complete new version and then switches ``_current`` by an atomic rename, so a reader sees the old
-table or the new one, never a half-written mix. A rerun that dies before the switch leaves the published
+``VersionedTable`` is a folder of whole versions and a small ``_current`` file naming the published one;
+a rewrite writes a complete new version and switches ``_current`` by an atomic rename.
+``PartitionedTable`` publishes through a manifest of per-partition folders, so appending or replacing one
+partition (one run of the prediction log) costs only that partition's rows. In both, a reader sees the old
+table or the new one, never a half-written mix, and a job that dies before the switch leaves the published
 table untouched.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabcluster.sources import storage
@@ -56,3 +59,94 @@ class VersionedTable:
         version = f"v={uuid.uuid4().hex}"
         df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(f"{self.path}/{version}")
         storage.write_text_atomic(self.spark, f"{self.path}/{_CURRENT}", version)
+
+
+_MANIFEST = "_manifest.json"
+
+# Manifest name of the partition holding rows whose partition key is NULL.
+NULL_PARTITION = "\u0000null"
+
+
+class PartitionedTable:
+    """A Parquet table made of named partitions, published through one small manifest file.
+
+    The manifest maps each partition name (a run id, say) to the folders holding its rows. Appending a
+    partition's rows adds a folder; replacing partitions writes new folders for them and switches their
+    entries; either way the new manifest is written beside the old one and renamed over it, so readers
+    see the table before or after the change, never during it. Work is proportional to the rows written,
+    not to the table: replacing one run rewrites that run only.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def manifest(self) -> dict[str, list[str]] | None:
+        text = storage.read_text(self.spark, f"{self.path}/{_MANIFEST}")
+        return None if text is None else json.loads(text)
+
+    def exists(self) -> bool:
+        return self.manifest() is not None
+
+    def create_if_absent(self) -> None:
+        if not self.exists():
+            self._publish({})
+
+    def _publish(self, manifest: dict[str, list[str]]) -> None:
+        storage.write_text_atomic(self.spark, f"{self.path}/{_MANIFEST}", json.dumps(manifest, sort_keys=True))
+
+    def partitions(self) -> list[str]:
+        return sorted(self.manifest() or {})
+
+    def read(self, partitions: list[str] | None = None) -> DataFrame:
+        manifest = self.manifest()
+        if manifest is None:
+            raise FileNotFoundError(f"table at {self.path!r} has not been created")
+        wanted = manifest if partitions is None else {k: v for k, v in manifest.items() if k in set(partitions)}
+        folders = [f"{self.path}/{f}" for fs in wanted.values() for f in fs]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _write(self, df: DataFrame, key: Column) -> tuple[str, list[str]]:
+        """Writes ``df`` split by ``key`` into a new version folder; returns it and the keys written."""
+        version = f"v={uuid.uuid4().hex}"
+        # The partition folder carries the key in hex behind a 'k' ('n' for a NULL key), so the keys
+        # written are read back from the folder names without another pass over the rows.
+        text = key.cast("string")
+        part = F.when(text.isNull(), F.lit("n")).otherwise(F.concat(F.lit("k"), F.hex(F.encode(text, "UTF-8"))))
+        df.select(*self.schema.names, part.alias("__part")).write.partitionBy("__part").parquet(f"{self.path}/{version}")
+        names = storage.list_dirs(self.spark, f"{self.path}/{version}")
+        keys = [self._key_of(n.split("=", 1)[1]) for n in names if n.startswith("__part=")]
+        return version, keys
+
+    @staticmethod
+    def _key_of(token: str) -> str:
+        return NULL_PARTITION if token == "n" else bytes.fromhex(token[1:]).decode("utf-8")
+
+    @staticmethod
+    def _folder(version: str, key: str) -> str:
+        token = "n" if key == NULL_PARTITION else "k" + key.encode("utf-8").hex().upper()
+        return f"{version}/__part={token}"
+
+    def append(self, df: DataFrame, key: Column) -> None:
+        """Adds rows, each to the partition named by ``key``; existing rows are untouched."""
+        self.create_if_absent()
+        version, keys = self._write(df, key)
+        manifest = self.manifest() or {}
+        for k in keys:
+            manifest.setdefault(k, []).append(self._folder(version, k))
+        self._publish(manifest)
+
+    def replace(self, df: DataFrame, key: Column, partitions: list[str]) -> None:
+        """Makes ``df`` the whole content of ``partitions``; a listed partition without rows becomes empty."""
+        self.create_if_absent()
+        version, keys = self._write(df, key)
+        stray = set(keys) - set(partitions)
+        if stray:
+            raise ValueError(f"rows for partitions not being replaced: {sorted(stray)[:5]}")
+        manifest = self.manifest() or {}
+        for k in partitions:
+            manifest[k] = [self._folder(version, k)] if k in keys else []
+        self._publish({k: v for k, v in manifest.items() if v})

@@ -7,5 +7,5 @@ repeating a row:
   replays an epoch after a failure, so a replay never duplicates rows;
 * running aggregates keep their state in Spark's state store and publish each micro-batch's changes the
   same way; readers take each key's value from its newest epoch;
-* the merged product table is rewritten as a new version per micro-batch by an idempotent max-per-id.
+* the merged product table gains one folder per micro-batch and is resolved by an idempotent max per id.
 """

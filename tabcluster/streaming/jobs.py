@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabcluster.functions.measures import is_complete, valid_or_null
-from tabcluster.operators.keys import latest_by_key
 from tabcluster.operators.typing import type_cells, typed_view
 from tabcluster.schemas import FEATURES, ID, PRODUCT_ROWS
-from tabcluster.sources.catalog import VersionedTable
+from tabcluster.sources.catalog import PartitionedTable
 from tabcluster.sources.models import ClusterModel
 from tabcluster.streaming.sinks import write_epoch
 
@@ -172,18 +171,19 @@ def run_dedupe_rows(stream: DataFrame, sink: str, checkpoint: str, delay: str =
     _run(deduped.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint, "dedupe_rows")
 
 
-def run_upsert_latest(stream: DataFrame, table: VersionedTable, checkpoint: str) -> None:
+def run_upsert_latest(stream: DataFrame, table: PartitionedTable, checkpoint: str, compact_every: int = 20) -> None:
     """Merges each micro-batch into ``table`` by id so each id keeps its latest record.
 
-    The merge reduces the micro-batch to its latest row per id first, then takes the max against the table
-    and publishes a new version; replaying a micro-batch gives the same table.
+    A micro-batch is reduced to its latest row per id and written as one more folder of the table; every
+    ``compact_every`` micro-batches the table is compacted. Resolution is a max per id, so the result does
+    not depend on arrival order and a replayed micro-batch changes nothing.
     """
+    from tabcluster.plans.landing import compact, merge_latest
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        table.create_if_absent()
-        order = ["loaded_at", "batch_id", "line_no"]
-        incoming = latest_by_key(batch.select(*PRODUCT_ROWS.names), ID, order)
-        table.publish(latest_by_key(table.read().unionByName(incoming), ID, order))
+        merge_latest(table, batch)
+        if compact_every and (epoch_id + 1) % compact_every == 0:
+            compact(table)
 
     _run(stream.writeStream.foreachBatch(merge), checkpoint, "upsert_latest")
 
