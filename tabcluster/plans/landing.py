@@ -102,12 +102,16 @@ def quarantine_bad_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_good_bad(typed: DataFrame, good_dir: str, quarantine_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Writes typed good rows and quarantined bad rows (with their reason) side by side; returns both."""
+    """Writes typed good rows and quarantined bad rows (with their reason) side by side; returns both.
+
+    Rows keep whichever of ``source_file`` and ``line_no`` they carry, so quarantined rows can be traced.
+    """
     spark = typed.sparkSession
-    typed.where(~F.col("malformed")).transform(lambda d: typed_view(d, RAW_KEY)).drop("malformed").write.mode(
+    keys = [c for c in RAW_KEY if c in typed.columns]
+    typed.where(~F.col("malformed")).transform(lambda d: typed_view(d, keys)).drop("malformed").write.mode(
         "overwrite"
     ).parquet(good_dir)
-    typed.where("malformed").select(*RAW_KEY, "bad_column", "bad_value").write.mode("overwrite").parquet(quarantine_dir)
+    typed.where("malformed").select(*keys, "bad_column", "bad_value").write.mode("overwrite").parquet(quarantine_dir)
     return spark.read.parquet(good_dir), spark.read.parquet(quarantine_dir)
 
 
@@ -123,6 +127,18 @@ def clean_and_score_drop(spark: SparkSession, source: DataFrame, model_id_model,
     return publish_predictions(spark, score_mart(mart, model_id_model, run_ts), f"{work}/predictions", inputs)
 
 
+def clean_and_score_csv(spark: SparkSession, source_csv: str, model, destination: str, run_ts: str | None = None) -> DataFrame:
+    """The whole chain from a CSV file or folder with a header to stamped predictions under ``destination``.
+
+    ``destination`` receives the stages' folders (raw, typed, quarantine, mart, predictions); the returned
+    DataFrame is the exported predictions read back.
+    """
+    from tabcluster.operators.results import run_timestamp
+
+    source = read_csv_raw(spark, source_csv).withColumn("source_file", F.col("_metadata.file_path"))
+    return clean_and_score_drop(spark, source, model, destination, run_ts or run_timestamp(), inputs=[source_csv])
+
+
 def run_clean_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lands, types, quarantines, cleans, scores and exports a raw CSV drop; returns the exported rows."""
     model = named_model(spark, data_dir, BASE_MODEL)
@@ -280,11 +296,10 @@ def compact(table: PartitionedTable) -> None:
 
 
 def upsert_latest_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source table after merging all landed batches by id and compacting it."""
+    """The source table, as readers see it, after merging all landed batches by id."""
     table = PartitionedTable(spark, new_work_dir(spark, "source-table"), PRODUCT_ROWS)
     merge_latest(table, _rows(spark, data_dir))
-    compact(table)
-    return table.read()
+    return latest_rows(table)
 
 
 UPSERT_LATEST_BY_ID_SQL = (

@@ -103,3 +103,21 @@ def test_bad_value_is_kept_untrimmed(spark):
     typed = type_cells(_raw(spark, [("1", " 7.5g ")])).first()
     assert (typed.bad_column, typed.bad_value) == ("energy_100g", " 7.5g ")
     assert typed_view(type_cells(_raw(spark, [("1", " 7.5g ")])), ["line_no"]).where(F.col("energy_100g").isNull()).count() == 1
+
+
+def test_chain_from_a_csv_file(spark):
+    from tabcluster.plans.landing import clean_and_score_csv
+    from tabcluster.sources.models import ClusterModel
+
+    folder = tempfile.mkdtemp(prefix="tabcluster-test-")
+    src = os.path.join(folder, "source_data.csv")
+    with open(src, "w") as f:
+        f.write("id,energy_100g,fat_100g,carbohydrates_100g,proteins_100g,sugars_100g\n")
+        f.write("1,250.0,10.0,30.0,5.0,8.0\n2,300.0,12.0,40.0,8.0,12.0\n3,180.0,5.0,20.0,3.0,4.0\n4,-1.0,0.0,0.0,0.0,0.0\n")
+        f.write("5,abc,1,1,1,1\n")  # an unparseable row, made up for the test
+    model = ClusterModel(centers=((130, 5, 7.5, 10, 6.5), (280, 11, 17.5, 10, 6.5), (430, 17, 27.5, 10, 6.5)))
+    out = clean_and_score_csv(spark, src, model, os.path.join(folder, "run"), "2025-01-01 00:00:00")
+    assert sorted((r.id, r.prediction) for r in out.collect()) == [(1, 1), (2, 1), (3, 0), (4, 1)]
+    quarantine = spark.read.parquet(os.path.join(folder, "run", "quarantine")).collect()
+    assert [(r.bad_column, r.bad_value) for r in quarantine] == [("energy_100g", "abc")]
+    assert quarantine[0].source_file.endswith("source_data.csv")
