@@ -50,11 +50,19 @@ def number_rows(df: DataFrame, order: Sequence[str], work_dir: str, start: int =
     Rows are range-partitioned on ``order`` and sorted within partitions, then written to ``work_dir`` so
     that recomputation after a lost executor cannot change the partition boundaries. Each partition's row
     count (one small row per partition) gives its offset, and a row's number is its offset plus its position
-    in the partition. Rows equal in ``order`` get distinct numbers in an unspecified order.
+    in the partition. Rows equal in ``order`` get distinct numbers in an unspecified order, and a row-unique
+    tiebreak spreads a large group of equal keys over several range partitions.
     """
     spark = df.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    sorted_rows = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    # A row-unique last sort key lets the range partitioner split a large group of equal keys.
+    keys = [*order, "__tie"]
+    sorted_rows = (
+        df.withColumn("__tie", F.monotonically_increasing_id())
+        .repartitionByRange(parts, *keys)
+        .sortWithinPartitions(*keys)
+        .drop("__tie")
+    )
     sorted_rows.withColumn("__part", F.spark_partition_id()).withColumn(
         "__pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     ).write.mode("overwrite").parquet(work_dir)

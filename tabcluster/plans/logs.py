@@ -138,7 +138,8 @@ def unscored_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("id")
         .agg(F.count(F.lit(1)).alias("rows"), F.min("loaded_at").alias("first_loaded_at"))
     )
-    logged = _log(spark, data_dir).select("id").where(F.col("id").isNotNull())
+    # Distinct first: an id logged very often is combined on the map side instead of skewing the join.
+    logged = _log(spark, data_dir).select("id").where(F.col("id").isNotNull()).distinct()
     return landed.join(logged, "id", "left_anti")
 
 

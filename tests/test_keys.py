@@ -93,3 +93,12 @@ def test_keyed_append_matches_sequential_rule(spark, seed):
     got = sorted(r.id for r in table.read().collect())
     assert got == sorted([5] + [r[0] for r in rows if r[1] in accepted])
     assert rejected == {r[1] for r in rows} - set(accepted)
+
+
+def test_numbering_spreads_a_hot_group_of_copies(spark):
+    rows = [(None, "hot", 1, T0, 0.0)] * 400 + [(None, "b", i, T0, 0.0) for i in range(20)]
+    out = number_rows(_rows(spark, rows).repartition(4), ["loaded_at", "batch_id", "line_no"], tempfile.mkdtemp(prefix="tabcluster-test-"), 1, "n")
+    assert sorted(r.n for r in out.collect()) == list(range(1, 421))
+    staged = spark.read.parquet(out.inputFiles()[0].rsplit("/", 1)[0])
+    hot_parts = staged.where("batch_id = 'hot'").select("__part").distinct().count()
+    assert hot_parts > 1
