@@ -17,6 +17,7 @@ from tabcluster.plans.scoring import publish_predictions, score_mart
 from tabcluster.schemas import FEATURES, ID, PRODUCT_ROWS, RAW_CELLS
 from tabcluster.sources.catalog import PartitionedTable, VersionedTable
 from tabcluster.sources.csv_io import read_csv_raw, write_csv
+from tabcluster.sources.models import ClusterModel
 from tabcluster.sources.storage import new_work_dir
 from tabcluster.sources.tables import read_table, table_path
 
@@ -115,7 +116,7 @@ def split_good_bad(typed: DataFrame, good_dir: str, quarantine_dir: str) -> tupl
     return spark.read.parquet(good_dir), spark.read.parquet(quarantine_dir)
 
 
-def clean_and_score_drop(spark: SparkSession, source: DataFrame, model_id_model, work: str, run_ts: str, inputs=()) -> DataFrame:
+def clean_and_score_drop(spark: SparkSession, source: DataFrame, model: ClusterModel, work: str, run_ts: str, inputs=()) -> DataFrame:
     """The whole chain for one CSV drop; each stage writes its output before the next starts.
 
     Land the raw copy, type it, quarantine bad rows with their reason, write the mart of the good rows,
@@ -124,10 +125,10 @@ def clean_and_score_drop(spark: SparkSession, source: DataFrame, model_id_model,
     landed = ingest(spark, source, f"{work}/raw", inputs)
     good, _ = split_good_bad(type_cells(landed), f"{work}/typed", f"{work}/quarantine")
     mart = write_mart(good, f"{work}/mart", inputs)
-    return publish_predictions(spark, score_mart(mart, model_id_model, run_ts), f"{work}/predictions", inputs)
+    return publish_predictions(spark, score_mart(mart, model, run_ts), f"{work}/predictions", inputs)
 
 
-def clean_and_score_csv(spark: SparkSession, source_csv: str, model, destination: str, run_ts: str | None = None) -> DataFrame:
+def clean_and_score_csv(spark: SparkSession, source_csv: str, model: ClusterModel, destination: str, run_ts: str | None = None) -> DataFrame:
     """The whole chain from a CSV file or folder with a header to stamped predictions under ``destination``.
 
     ``destination`` receives the stages' folders (raw, typed, quarantine, mart, predictions); the returned
@@ -433,7 +434,7 @@ def append_source_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def resume_unscored(spark: SparkSession, rows: DataFrame, manifest: VersionedTable, log: PartitionedTable, model,
+def resume_unscored(spark: SparkSession, rows: DataFrame, manifest: VersionedTable, log: PartitionedTable, model: ClusterModel,
                     run_id: str, run_ts: str, work_dir: str) -> DataFrame:
     """Cleans and scores the batches the manifest does not show as scored, logs them and marks them scored.
 

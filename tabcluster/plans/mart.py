@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabcluster.operators.clean import build_mart, clean_by_group, fit_means_frame, negative_to_null
+from tabcluster.functions.measures import needs_repair, valid_or_null
+from tabcluster.operators.clean import build_mart, clean_by_group, fit_means_frame, impute_fit, negative_to_null
 from tabcluster.operators.cluster import assemble_features
 from tabcluster.operators.results import preview
 from tabcluster.operators.stats import missing_value_report as feature_missing_report
@@ -173,3 +174,42 @@ FEATURE_MEANS_BY_BRAND_SQL = (
     + ", ".join(f"avg({c}) AS mean_{c}" for c in FEATURES)
     + " FROM mart GROUP BY brand"
 )
+
+
+def batch_fill_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch and feature: cells needing a fill, the batch's fill value, the all-rows one and their gap.
+
+    A batch whose fill value sits far from the all-rows value, with many cells to fill, is one whose
+    repaired rows would change most if batches were cleaned on their own. One grouped pass with partial
+    aggregation; the all-rows values are literals.
+    """
+    rows = product_rows(spark, data_dir, ["batch_id"])
+    overall = impute_fit(rows)
+    per_batch = rows.groupBy("batch_id").agg(
+        *[F.count(F.when(needs_repair(c), 1)).alias(f"{c}__cells_to_fill") for c in FEATURES],
+        *[F.avg(valid_or_null(c)).alias(f"{c}__batch_fill") for c in FEATURES],
+    )
+    entries = [
+        F.struct(
+            F.lit(c).alias("feature"),
+            F.col(f"{c}__cells_to_fill").cast("long").alias("cells_to_fill"),
+            F.col(f"{c}__batch_fill").alias("batch_fill"),
+            F.lit(float(overall[c])).alias("global_fill"),
+            (F.col(f"{c}__batch_fill") - F.lit(float(overall[c]))).alias("shift"),
+        )
+        for c in FEATURES
+    ]
+    return per_batch.select("batch_id", F.inline(F.array(*entries)))
+
+
+BATCH_FILL_DRIFT_SQL = (
+    "WITH g AS (SELECT "
+    + ", ".join(f"avg({c}) FILTER (WHERE {c} >= 0 AND NOT isnan({c})) AS g_{c}" for c in FEATURES)
+    + " FROM nutrient_rows) "
+    + " UNION ALL ".join(
+        f"SELECT batch_id, '{c}' AS feature, count(*) FILTER (WHERE {c} IS NULL OR isnan({c}) OR {c} < 0) AS cells_to_fill, "
+        f"avg({c}) FILTER (WHERE {c} >= 0 AND NOT isnan({c})) AS batch_fill, any_value(g_{c}) AS global_fill, "
+        f"avg({c}) FILTER (WHERE {c} >= 0 AND NOT isnan({c})) - any_value(g_{c}) AS shift FROM nutrient_rows, g GROUP BY batch_id"
+        for c in FEATURES
+    )
+)

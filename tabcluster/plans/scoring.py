@@ -23,7 +23,6 @@ from tabcluster.plans.duckdb_sql import centers_cte, clean_cte, nearest_expr, sc
 from tabcluster.plans.mart import write_mart
 from tabcluster.schemas import FEATURES, ID, PREDICTIONS
 from tabcluster.sources.csv_io import export_predictions as write_predictions
-from tabcluster.sources.csv_io import read_csv_typed
 from tabcluster.sources.models import ClusterModel
 from tabcluster.sources.storage import new_work_dir
 from tabcluster.sources.tables import table_path

@@ -97,3 +97,93 @@ def test_running_state_is_order_independent(spark):
     assert sum(r[1] for r in finals[0][0]) == sum(
         1 for r in rows if all(v is not None and v == v and 0 <= v < float("inf") for v in r[5:10])
     )
+
+
+def _stage_frames(spark, frames, folder):
+    """Writes each DataFrame as its own staged file set; returns their folders."""
+    paths = []
+    for i, df in enumerate(frames):
+        path = os.path.join(folder, f"staged{i}")
+        df.coalesce(1).write.parquet(path)
+        paths.append(path)
+    return paths
+
+
+def test_raw_typing_stream_splits_good_and_bad_across_restarts(spark):
+    from tabcluster.operators.typing import type_cells, typed_view
+    from tabcluster.schemas import RAW_CELLS
+
+    # Raw cells made up for the test, including junk and padded numbers.
+    cells = [("f.csv", i + 2, str(i), f" {i}.5\t", "n/a" if i % 4 == 0 else "1", "2", None, "NaN") for i in range(40)]
+    frames = [spark.createDataFrame(cells[:20], RAW_CELLS), spark.createDataFrame(cells[20:], RAW_CELLS)]
+    folder = tempfile.mkdtemp(prefix="tabcluster-test-")
+    staged = _stage_frames(spark, frames, folder)
+    incoming = os.path.join(folder, "incoming")
+    os.makedirs(incoming)
+    for i, part in enumerate(staged):
+        _arrive(part, incoming, f"f{i}")
+        jobs.run_type_raw_cells(jobs.read_stream(spark, incoming, RAW_CELLS), os.path.join(folder, "good"), os.path.join(folder, "bad"), os.path.join(folder, "ck"))
+    good = read_rows(spark, os.path.join(folder, "good"), jobs.TYPED_CELLS)
+    bad = read_rows(spark, os.path.join(folder, "bad"), jobs.QUARANTINE)
+    batch = typed_view(type_cells(spark.createDataFrame(cells, RAW_CELLS)), ["source_file", "line_no"])
+    want = batch.where("NOT malformed").drop("malformed")
+    assert sorted(map(_key, good.collect()), key=repr) == sorted(map(_key, want.collect()), key=repr)
+    assert bad.count() == 10 and good.count() == 30
+
+
+def test_dedupe_stream_equals_batch_dedupe(spark):
+    rows = _products(60, seed=4)
+    folder, staged, incoming = _landing(spark, rows)
+    for i, part in enumerate(staged):
+        _arrive(part, incoming, f"f{i}")
+        jobs.run_dedupe_rows(jobs.read_stream(spark, incoming, PRODUCT_ROWS), os.path.join(folder, "rows"), os.path.join(folder, "ck"))
+    got = spark.read.schema(PRODUCT_ROWS).parquet(os.path.join(folder, "rows"))
+    want = spark.createDataFrame(rows, PRODUCT_ROWS).dropDuplicates(["batch_id", "line_no"])
+    assert sorted(map(_key, got.collect()), key=repr) == sorted(map(_key, want.collect()), key=repr)
+
+
+def test_manifest_status_is_order_independent(spark):
+    from tabcluster.schemas import LOAD_MANIFEST
+
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [
+        ("b1", "f1", t0, 10, "failed"),
+        ("b1", "f1", t0 + dt.timedelta(hours=1), 10, "scored"),
+        ("b2", "f2", t0, None, "landed"),
+        ("b2", "f2", t0 + dt.timedelta(hours=2), 7, "failed"),
+        ("b3", "f3", t0, 5, "marted"),
+    ]
+    finals = []
+    for order in (rows, rows[::-1]):
+        folder = tempfile.mkdtemp(prefix="tabcluster-test-")
+        frames = [spark.createDataFrame(order[:2], LOAD_MANIFEST), spark.createDataFrame(order[2:], LOAD_MANIFEST)]
+        staged = _stage_frames(spark, frames, folder)
+        incoming = os.path.join(folder, "incoming")
+        os.makedirs(incoming)
+        for i, part in enumerate(staged):
+            _arrive(part, incoming, f"f{i}")
+            jobs.run_latest_batch_status(jobs.read_stream(spark, incoming, LOAD_MANIFEST), os.path.join(folder, "s"), os.path.join(folder, "ck"))
+        finals.append(sorted(map(tuple, read_latest(spark, os.path.join(folder, "s"), jobs.BATCH_STATUS, ["batch_id"]).collect())))
+    assert finals[0] == finals[1]
+    assert [(r[0], r[1], r[4]) for r in finals[0]] == [("b1", "scored", 2), ("b2", "failed", 2), ("b3", "marted", 1)]
+
+
+def test_windowed_counts_drop_rows_behind_the_watermark(spark):
+    t0 = dt.datetime(2024, 6, 1, 10, 0)
+
+    def row(i, observed):
+        return (i, "c", "p", "b", "k", *([10.0] * 5), "b", i, observed, observed)
+
+    first = [row(i, t0 + dt.timedelta(minutes=10 * i)) for i in range(6)]
+    late = [row(100, t0 - dt.timedelta(days=5))]  # observed long before the watermark, made up for the test
+    advance = [row(200, t0 + dt.timedelta(days=3))]
+    folder = tempfile.mkdtemp(prefix="tabcluster-test-")
+    staged = _stage_frames(spark, [spark.createDataFrame(f, PRODUCT_ROWS) for f in (first, late, advance)], folder)
+    incoming = os.path.join(folder, "incoming")
+    os.makedirs(incoming)
+    for i, part in enumerate(staged):
+        _arrive(part, incoming, f"f{i}")
+        jobs.run_cluster_counts_by_window(jobs.read_stream(spark, incoming, PRODUCT_ROWS), MODEL, os.path.join(folder, "w"), os.path.join(folder, "ck"))
+    out = spark.read.schema(jobs.WINDOW_COUNTS).parquet(os.path.join(folder, "w")).collect()
+    assert sum(r.rows for r in out) == 6
+    assert {r.window_start for r in out} == {t0}
