@@ -442,6 +442,7 @@ def resume_unscored(spark: SparkSession, rows: DataFrame, manifest: VersionedTab
     rows of those batches are cleaned as one batch (means over them only) and scored. The log is rewritten
     with ``run_id`` replaced by these rows, then the manifest gains a 'scored' row per batch; a rerun after a
     stop between the two steps finds the same batches and writes the same log, so no row is added twice.
+    With nothing left to score, nothing is written. Each resume should use its own ``run_id``.
     """
     from tabcluster.operators.clean import build_mart
     from tabcluster.plans.logs import replace_run
@@ -451,6 +452,8 @@ def resume_unscored(spark: SparkSession, rows: DataFrame, manifest: VersionedTab
     todo_rows = rows.join(done, "batch_id", "left_anti")
     todo_rows.write.mode("overwrite").parquet(f"{work_dir}/rows")
     todo_rows = spark.read.parquet(f"{work_dir}/rows")
+    if todo_rows.limit(1).count() == 0:
+        return log.read().where(F.col("run_id") == run_id)
     scored = score_mart(build_mart(todo_rows), model, run_ts)
     replace_run(log, scored, run_id, run_ts)
     marks = todo_rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).select(
@@ -462,26 +465,3 @@ def resume_unscored(spark: SparkSession, rows: DataFrame, manifest: VersionedTab
     )
     manifest.append(marks)
     return log.read().where(F.col("run_id") == run_id)
-
-
-def resume_unscored_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of batches not yet scored, cleaned and scored as one batch and logged as run 'run-resume'."""
-    from tabcluster.plans.logs import LOG_COLUMNS, log_table
-    from tabcluster.schemas import LOAD_MANIFEST
-
-    work = new_work_dir(spark, "resume")
-    manifest = VersionedTable(spark, f"{work}/manifest", LOAD_MANIFEST)
-    manifest.publish(read_table(spark, data_dir, "load_manifest", LOAD_MANIFEST.names))
-    log = log_table(spark, f"{work}/log")
-    log.append(read_table(spark, data_dir, "prediction_log", LOG_COLUMNS), F.col("run_id"))
-    rows = read_table(spark, data_dir, "nutrient_rows", [ID, *FEATURES, "batch_id"])
-    model = named_model(spark, data_dir, BASE_MODEL)
-    return resume_unscored(spark, rows, manifest, log, model, "run-resume", FIXED_RUN_TS, f"{work}/state")
-
-
-RESUME_UNSCORED_BATCHES_SQL = (
-    "WITH done AS (SELECT batch_id FROM load_manifest GROUP BY batch_id HAVING arg_max(status, landed_at) = 'scored'), "
-    "todo AS (SELECT * FROM nutrient_rows WHERE batch_id NOT IN (SELECT batch_id FROM done)), "
-    f"{clean_cte('todo')}, {score_cte('km-base-v1')} "
-    "SELECT id, prediction, 'run-resume' AS run_id, '2025-01-01 00:00:00' AS run_ts FROM scored"
-)

@@ -15,12 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabcluster.operators.results import check_run_text
-from tabcluster.plans.common import FIXED_RUN_TS
-from tabcluster.plans.duckdb_sql import clean_cte, score_cte
-from tabcluster.plans.scoring import score_nutrient_mart
 from tabcluster.schemas import PREDICTION_LOG
 from tabcluster.sources.catalog import PartitionedTable
-from tabcluster.sources.storage import new_work_dir
 from tabcluster.sources.tables import read_table
 
 LOG_COLUMNS = ["id", "prediction", "run_id", "run_ts"]
@@ -177,44 +173,3 @@ def replace_run(log: PartitionedTable, predictions: DataFrame, run_id: str, run_
     readers see the old run or the new one, and running it again with the same rows gives the same log.
     """
     log.replace(_stamped(predictions, run_id, run_ts), F.col("run_id"), [run_id])
-
-
-def _copy_of_log(spark: SparkSession, data_dir: str, name: str) -> PartitionedTable:
-    table = log_table(spark, new_work_dir(spark, name))
-    table.append(_log(spark, data_dir), F.col("run_id"))
-    return table
-
-
-def append_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log after appending the scored mart twice, as runs 'run-1' and 'run-2'."""
-    log = _copy_of_log(spark, data_dir, "prediction-log")
-    scored = score_nutrient_mart(spark, data_dir)
-    append_run(log, scored, "run-1", FIXED_RUN_TS)
-    append_run(log, scored, "run-2", FIXED_RUN_TS)
-    return log.read()
-
-
-_SCORED_ROWS = f"WITH {clean_cte()}, {score_cte('km-base-v1')} "
-
-APPEND_PREDICTION_LOG_SQL = (
-    _SCORED_ROWS
-    + "SELECT id, prediction, run_id, run_ts FROM prediction_log UNION ALL "
-    "SELECT id, prediction, 'run-1', '2025-01-01 00:00:00' FROM scored UNION ALL "
-    "SELECT id, prediction, 'run-2', '2025-01-01 00:00:00' FROM scored"
-)
-
-
-def replace_run_in_log(spark: SparkSession, data_dir: str, run_id: str = "run-2024q3") -> DataFrame:
-    """The log after a rerun of ``run_id`` replaced that run's rows with the newly scored mart (applied twice)."""
-    log = _copy_of_log(spark, data_dir, "prediction-log")
-    scored = score_nutrient_mart(spark, data_dir)
-    replace_run(log, scored, run_id, FIXED_RUN_TS)
-    replace_run(log, scored, run_id, FIXED_RUN_TS)
-    return log.read()
-
-
-REPLACE_RUN_IN_LOG_SQL = (
-    _SCORED_ROWS
-    + "SELECT id, prediction, run_id, run_ts FROM prediction_log WHERE run_id IS DISTINCT FROM 'run-2024q3' UNION ALL "
-    "SELECT id, prediction, 'run-2024q3', '2025-01-01 00:00:00' FROM scored"
-)

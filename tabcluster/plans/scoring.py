@@ -83,23 +83,6 @@ def rerun_scoring(spark: SparkSession, source: DataFrame, model: ClusterModel, m
     return publish_predictions(spark, score_mart(mart, model, run_ts), predictions_dir, inputs)
 
 
-def rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs cleaning and scoring over folders holding partial output of a stopped attempt."""
-    model = named_model(spark, data_dir, BASE_MODEL)
-    work = new_work_dir(spark, "rerun")
-    mart_dir, preds_dir = f"{work}/mart", f"{work}/predictions"
-    rows = product_rows(spark, data_dir)
-    # A stopped attempt: part of the mart and a prediction file from other data are already there.
-    build_mart(rows).limit(10).write.mode("overwrite").parquet(mart_dir)
-    stale = score_mart(build_mart(rows).limit(10), model, "1999-01-01 00:00:00")
-    stale.write.option("header", "true").csv(preds_dir)
-    inputs = [table_path(data_dir, t) for t in ("nutrient_rows", "cluster_models", "model_centers")]
-    return rerun_scoring(spark, rows, model, mart_dir, preds_dir, FIXED_RUN_TS, inputs)
-
-
-RERUN_AFTER_STOP_SQL = SCORE_NUTRIENT_MART_SQL
-
-
 def assign_nearest_center(spark: SparkSession, data_dir: str, model_id: str = BASE_MODEL) -> DataFrame:
     """Complete, valid rows (no cleaning) with their nearest center of ``model_id``."""
     model = named_model(spark, data_dir, model_id)
