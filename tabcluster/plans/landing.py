@@ -287,7 +287,14 @@ def merge_latest(table: PartitionedTable, batches: DataFrame) -> None:
 
 
 def latest_rows(table: PartitionedTable) -> DataFrame:
-    """The source table as readers see it: the latest row of each id over all merged folders."""
+    """The source table as readers see it: the latest row of each id over all merged folders.
+
+    Every folder written by a merge or a compaction holds at most one row per id, so a table of a single
+    folder is read as it is, without resolving.
+    """
+    folders = (table.manifest() or {}).get(_ROWS_PARTITION, [])
+    if len(folders) <= 1:
+        return table.read()
     return latest_by_key(table.read(), ID, LATEST_ORDER)
 
 
