@@ -378,7 +378,7 @@ def append_batches(table: VersionedTable, rows: DataFrame, work_dir: str) -> Dat
     existing = table.read().select(ID).where(F.col(ID).isNotNull()).distinct()
     pairs = rows.where(F.col(ID).isNotNull()).select("batch_id", ID).distinct()
     taken = pairs.join(existing, ID, "left_semi").select("batch_id").distinct().withColumn("taken", F.lit(True))
-    verdict = (
+    first_check = (
         stats.join(taken, "batch_id", "left")
         .select(
             "batch_id",
@@ -388,9 +388,9 @@ def append_batches(table: VersionedTable, rows: DataFrame, work_dir: str) -> Dat
             .alias("reason"),
         )
     )
-    verdict.write.mode("overwrite").parquet(f"{work_dir}/first-check")
-    verdict = spark.read.parquet(f"{work_dir}/first-check")
-    candidates = verdict.where(F.col("reason").isNull()).select("batch_id")
+    first_check.write.mode("overwrite").parquet(f"{work_dir}/first-check")
+    first_check = spark.read.parquet(f"{work_dir}/first-check")
+    candidates = first_check.where(F.col("reason").isNull()).select("batch_id")
     undecided = pairs.join(candidates, "batch_id", "left_semi").join(order, "batch_id")
     accepted_min = spark.createDataFrame([], T.StructType([T.StructField(ID, T.LongType()), T.StructField("acc", order.schema["key"].dataType)]))
     decisions = []
@@ -403,11 +403,11 @@ def append_batches(table: VersionedTable, rows: DataFrame, work_dir: str) -> Dat
             break
         live = undecided.groupBy(ID).agg(F.min("key").alias("live")).join(accepted_min, ID, "full_outer")
         live = live.select(ID, "acc", F.least(F.col("live"), F.col("acc")).alias("live"))
-        judged = undecided.join(live, ID).groupBy("batch_id", "key").agg(
+        assessed = undecided.join(live, ID).groupBy("batch_id", "key").agg(
             F.max(F.coalesce(F.col("acc") < F.col("key"), F.lit(False))).alias("blocked"),
             F.min(F.col("live") == F.col("key")).alias("clear"),
         )
-        status = judged.select(
+        status = assessed.select(
             "batch_id", F.when(F.col("blocked"), F.lit("rejected")).when(F.col("clear"), F.lit("accepted")).alias("status")
         ).where(F.col("status").isNotNull())
         status.write.mode("overwrite").parquet(f"{work_dir}/status-{step}")
@@ -428,7 +428,7 @@ def append_batches(table: VersionedTable, rows: DataFrame, work_dir: str) -> Dat
     accepted = decided.where(F.col("status") == "accepted").select("batch_id")
     table.append(rows.join(accepted, "batch_id", "left_semi").select(*SOURCE_TABLE.names))
     later = decided.where(F.col("status") == "rejected").select("batch_id", F.lit("id already in table").alias("reason"))
-    return verdict.where(F.col("reason").isNotNull()).unionByName(later)
+    return first_check.where(F.col("reason").isNotNull()).unionByName(later)
 
 
 def append_source_table(spark: SparkSession, data_dir: str) -> DataFrame:

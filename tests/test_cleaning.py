@@ -54,7 +54,7 @@ def test_no_valid_value_fails(spark, values):
         clean_measures(_one(spark, values), ["x"])
 
 
-def test_reference_sample_mart(spark):
+def test_four_row_sample_mart(spark):
     rows = [
         (1, 250.0, 10.0, 30.0, 5.0, 8.0),
         (2, 300.0, 12.0, 40.0, 8.0, 12.0),
