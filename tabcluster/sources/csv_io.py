@@ -26,9 +26,15 @@ def read_csv_raw(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.csv(path)
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Reads CSV with a header; with ``schema`` the types are declared, otherwise inferred by a full pass."""
+def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | None = None, check_header: bool = False) -> DataFrame:
+    """Reads CSV with a header; with ``schema`` the types are declared, otherwise inferred by a full pass.
+
+    Columns are matched to files by position. With ``check_header`` every file's header must name the
+    declared columns in order, so files whose columns were swapped fail instead of being read crosswise.
+    """
     reader = spark.read.option("header", "true")
+    if check_header:
+        reader = reader.option("enforceSchema", "false")
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", "true").csv(path)
