@@ -82,8 +82,12 @@ CLUSTER_COUNTS_BY_CATEGORY_SQL = (
 
 
 def utc_month(ts: str) -> F.Column:
-    """The month of a timestamp in UTC as 'yyyy-MM', whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(F.col(ts), F.current_timezone()), "yyyy-MM")
+    """The month of a timestamp in UTC as 'yyyy-MM', whatever the session time zone.
+
+    The instant is taken as a wall clock in the session zone and converted to the UTC wall clock.
+    """
+    wall = F.col(ts).cast("timestamp_ntz")
+    return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), wall), "yyyy-MM")
 
 
 def cluster_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

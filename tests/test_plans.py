@@ -24,3 +24,16 @@ def test_scans_read_only_needed_columns(spark, data_root):
 def test_key_violations_aggregate_partially_before_the_exchange(spark, data_root):
     plan = _plan(landing.find_key_violations(spark, os.path.join(data_root, "sf0.001")))
     assert "partial_count" in plan or "partial_sum" in plan
+
+
+def test_month_is_utc_in_any_session_zone(spark):
+
+    from tabcluster.plans.reports import utc_month
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("SELECT timestamp'2024-03-31 23:30:00 UTC' AS t UNION ALL SELECT timestamp'2024-11-01 02:30:00 UTC' AS t")
+        assert sorted(r.m for r in df.select(utc_month("t").alias("m")).collect()) == ["2024-03", "2024-11"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
