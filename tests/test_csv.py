@@ -18,12 +18,14 @@ def _files(contents):
 
 
 def test_short_rows_are_padded_and_surplus_cells_dropped(spark):
+    # Ragged rows made up for the test.
     folder = _files({"a.csv": "id,x,y\n1,2\n3,4,5,6\n"})
     rows = sorted(read_csv_raw(spark, folder).collect(), key=lambda r: r.id)
     assert [tuple(r) for r in rows] == [("1", "2", None), ("3", "4", "5")]
 
 
 def test_inference_over_the_whole_file(spark):
+    # Cells made up for the test, a junk cell and an empty column included.
     folder = _files({"a.csv": "a,b,c,d\n007,NaN,abc,\n008,Inf,1,\n"})
     df = read_csv_typed(spark, folder)
     assert dict(df.dtypes) == {"a": "int", "b": "double", "c": "string", "d": "string"}

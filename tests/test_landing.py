@@ -19,6 +19,7 @@ def _raw(spark, rows):
 
 
 CASES = [
+    # Cells made up for the test, junk included.
     # (id cell, energy cell, expected id, expected energy, malformed, first bad column)
     ("007", "250.5", 7, 250.5, False, None),
     (" 12 ", "\t1e3 ", 12, 1000.0, False, None),
@@ -61,6 +62,7 @@ def test_short_rows_are_not_bad(spark):
 
 
 def test_type_inference_counts(spark):
+    # Cells made up for the test, junk included.
     rows = [("1", "1", "abc", None, " 2", "1"), ("3000000000", "2.5", "1", None, "2", "NaN")]
     out = {r.column_name: r for r in column_type_counts(_raw(spark, rows), ["id", *FEATURES]).collect()}
     assert out["id"].inferred_type == "bigint"
@@ -72,6 +74,7 @@ def test_type_inference_counts(spark):
 
 
 def test_ingest_trims_and_keeps_text(spark):
+    # Padded, quoted and non-ASCII cells made up for the test.
     rows = [("007", " 250.5\t", "12,5", "", "１２", "a \"quoted\" cell"), ("  ", "1", None, "x", "y", "z")]
     src = _raw(spark, rows)
     dest = os.path.join(tempfile.mkdtemp(prefix="tabcluster-test-"), "landed")

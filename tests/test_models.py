@@ -42,6 +42,7 @@ def _model_row(mid, k, scaling="none", scale=None, features=F5):
 
 
 def _tables(spark):
+    # Broken model tables made up for the test: one model per failed check.
     models = [
         _model_row("ok", 2),
         _model_row("few", 3),
