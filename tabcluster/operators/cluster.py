@@ -166,6 +166,7 @@ def cluster_sizes(df: DataFrame, model: ClusterModel) -> DataFrame:
         [(i, list(c)) for i, c in enumerate(model.centers)],
         T.StructType([T.StructField("cluster", T.IntegerType()), T.StructField("center", T.ArrayType(T.DoubleType()))]),
     )
+    # counts holds one row per non-empty cluster, at most k rows, so broadcasting it is bounded.
     return (
         centers.join(F.broadcast(counts), "cluster", "left")
         .select("cluster", "center", F.coalesce(F.col("size"), F.lit(0)).cast("long").alias("size"))

@@ -72,6 +72,7 @@ def number_rows(df: DataFrame, order: Sequence[str], work_dir: str, start: int =
         "__offset",
         F.coalesce(F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).select("__part", "__offset")
+    # offsets holds one row per range partition (``parts`` rows at most), so broadcasting it is bounded.
     return (
         staged.join(F.broadcast(offsets), "__part")
         .withColumn(out, F.lit(start) + F.col("__offset") + F.col("__pos"))
