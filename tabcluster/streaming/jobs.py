@@ -1,8 +1,8 @@
 """Streaming jobs over landed product records, raw CSV cells and the landing manifest.
 
-Each ``run_*`` function starts a query on a streaming DataFrame, lets it process everything available
-(``availableNow``) and returns when it stops; calling it again with the same folders resumes from the
-checkpoint. Scoring in a stream uses no mean, since a stream has no whole batch: only complete rows are
+Each ``run_*`` function starts a query on a streaming DataFrame. By default it processes everything
+available (``availableNow``) and returns when done; calling it again with the same folders resumes from
+the checkpoint. Given a ``trigger`` it keeps running and returns the query handle. Scoring in a stream uses no mean, since a stream has no whole batch: only complete rows are
 scored and the others go to a quarantine.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,12 +77,19 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_
     return reader.parquet(path)
 
 
-def _run(writer, checkpoint: str, name: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).queryName(name).trigger(availableNow=True).start()
+def _run(writer, checkpoint: str, name: str, trigger: dict | None = None) -> StreamingQuery | None:
+    """Starts the query. Without ``trigger`` it processes what is available and returns when done;
+    with one (for example ``{"processingTime": "1 minute"}``) it keeps running and the query is returned.
+    """
+    writer = writer.option("checkpointLocation", checkpoint).queryName(name)
+    if trigger:
+        return writer.trigger(**trigger).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     failure = query.exception()
     if failure is not None:
         raise RuntimeError(f"stream {name} failed: {failure}")
+    return None
 
 
 def _scored(stream: DataFrame, model: ClusterModel) -> DataFrame:
@@ -89,7 +97,7 @@ def _scored(stream: DataFrame, model: ClusterModel) -> DataFrame:
     return stream.withColumn("prediction", index)
 
 
-def run_score_arrivals(stream: DataFrame, model: ClusterModel, sink: str, quarantine: str, checkpoint: str) -> None:
+def run_score_arrivals(stream: DataFrame, model: ClusterModel, sink: str, quarantine: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery | None:
     """Scores complete arriving rows into ``sink`` and writes incomplete ones to ``quarantine``."""
     flagged = stream.withColumn("__complete", is_complete(model.features))
 
@@ -102,22 +110,23 @@ def run_score_arrivals(stream: DataFrame, model: ClusterModel, sink: str, quaran
         finally:
             batch.unpersist()
 
-    _run(flagged.writeStream.foreachBatch(publish), checkpoint, "score_arrivals")
+    return _run(flagged.writeStream.foreachBatch(publish), checkpoint, "score_arrivals", trigger=trigger)
 
 
-def run_cluster_counts(stream: DataFrame, model: ClusterModel, sink: str, checkpoint: str) -> None:
+def run_cluster_counts(stream: DataFrame, model: ClusterModel, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery | None:
     """Running count of complete arrivals per nearest cluster; each micro-batch publishes changed counts."""
     counts = _scored(stream.where(is_complete(model.features)), model).groupBy("prediction").agg(
         F.count(F.lit(1)).alias("rows")
     )
-    _run(
+    return _run(
         counts.writeStream.outputMode("update").foreachBatch(lambda b, e: write_epoch(b.select(*CLUSTER_COUNTS.names), sink, e)),
         checkpoint,
         "cluster_counts",
+        trigger=trigger,
     )
 
 
-def run_running_means(stream: DataFrame, sink: str, checkpoint: str, cols: Sequence[str] = FEATURES) -> None:
+def run_running_means(stream: DataFrame, sink: str, checkpoint: str, cols: Sequence[str] = FEATURES, trigger: dict | None = None) -> StreamingQuery | None:
     """Running count and mean of each feature's valid values; each micro-batch publishes all features."""
     sums = stream.agg(
         *[F.count(valid_or_null(c)).alias(f"{c}__n") for c in cols],
@@ -135,12 +144,18 @@ def run_running_means(stream: DataFrame, sink: str, checkpoint: str, cols: Seque
         ]
         write_epoch(batch.select(F.inline(F.array(*rows))), sink, epoch_id)
 
-    _run(sums.writeStream.outputMode("update").foreachBatch(publish), checkpoint, "running_means")
+    return _run(sums.writeStream.outputMode("update").foreachBatch(publish), checkpoint, "running_means", trigger=trigger)
 
 
 def run_cluster_counts_by_window(
-    stream: DataFrame, model: ClusterModel, sink: str, checkpoint: str, window: str = "1 hour", delay: str = "1 day"
-) -> None:
+    stream: DataFrame,
+    model: ClusterModel,
+    sink: str,
+    checkpoint: str,
+    window: str = "1 hour",
+    delay: str = "1 day",
+    trigger: dict | None = None,
+) -> StreamingQuery | None:
     """Counts of complete arrivals per cluster in windows of observation time.
 
     The watermark trails the latest observation time by ``delay``; rows observed before it are dropped and a
@@ -158,20 +173,21 @@ def run_cluster_counts_by_window(
             "rows",
         )
     )
-    _run(counts.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint, "cluster_counts_by_window")
+    writer = counts.writeStream.outputMode("append").format("parquet").option("path", sink)
+    return _run(writer, checkpoint, "cluster_counts_by_window", trigger=trigger)
 
 
-def run_dedupe_rows(stream: DataFrame, sink: str, checkpoint: str, delay: str = "1 day") -> None:
+def run_dedupe_rows(stream: DataFrame, sink: str, checkpoint: str, delay: str = "1 day", trigger: dict | None = None) -> StreamingQuery | None:
     """Drops repeated landed lines (same batch_id and line_no), keeping the first copy.
 
     Repeats land within minutes of the first copy, so state is kept only while ``loaded_at`` is within
     ``delay`` of the newest row seen.
     """
     deduped = stream.withWatermark("loaded_at", delay).dropDuplicatesWithinWatermark(["batch_id", "line_no"])
-    _run(deduped.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint, "dedupe_rows")
+    return _run(deduped.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint, "dedupe_rows", trigger=trigger)
 
 
-def run_upsert_latest(stream: DataFrame, table: PartitionedTable, checkpoint: str, compact_every: int = 20) -> None:
+def run_upsert_latest(stream: DataFrame, table: PartitionedTable, checkpoint: str, compact_every: int = 20, trigger: dict | None = None) -> StreamingQuery | None:
     """Merges each micro-batch into ``table`` by id so each id keeps its latest record.
 
     A micro-batch is reduced to its latest row per id and written as one more folder of the table; every
@@ -185,10 +201,10 @@ def run_upsert_latest(stream: DataFrame, table: PartitionedTable, checkpoint: st
         if compact_every and (epoch_id + 1) % compact_every == 0:
             compact(table)
 
-    _run(stream.writeStream.foreachBatch(merge), checkpoint, "upsert_latest")
+    return _run(stream.writeStream.foreachBatch(merge), checkpoint, "upsert_latest", trigger=trigger)
 
 
-def run_latest_batch_status(stream: DataFrame, sink: str, checkpoint: str) -> None:
+def run_latest_batch_status(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery | None:
     """Per batch: the status, landing time and claim of its latest manifest row, and its attempts."""
     latest = stream.groupBy("batch_id").agg(
         F.max(F.struct("landed_at", "status", "claimed_rows")).alias("l"), F.count(F.lit(1)).alias("attempts")
@@ -199,14 +215,15 @@ def run_latest_batch_status(stream: DataFrame, sink: str, checkpoint: str) -> No
         F.col("l.claimed_rows").alias("claimed_rows"),
         F.col("attempts").cast("long").alias("attempts"),
     )
-    _run(
+    return _run(
         latest.writeStream.outputMode("update").foreachBatch(lambda b, e: write_epoch(b, sink, e)),
         checkpoint,
         "latest_batch_status",
+        trigger=trigger,
     )
 
 
-def run_type_raw_cells(stream: DataFrame, sink: str, quarantine: str, checkpoint: str) -> None:
+def run_type_raw_cells(stream: DataFrame, sink: str, quarantine: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery | None:
     """Types arriving raw cells; good rows go to ``sink`` and unparseable ones, with their reason, to ``quarantine``."""
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
@@ -218,4 +235,4 @@ def run_type_raw_cells(stream: DataFrame, sink: str, quarantine: str, checkpoint
         finally:
             typed.unpersist()
 
-    _run(stream.writeStream.foreachBatch(publish), checkpoint, "type_raw_cells")
+    return _run(stream.writeStream.foreachBatch(publish), checkpoint, "type_raw_cells", trigger=trigger)

@@ -187,3 +187,20 @@ def test_windowed_counts_drop_rows_behind_the_watermark(spark):
     out = spark.read.schema(jobs.WINDOW_COUNTS).parquet(os.path.join(folder, "w")).collect()
     assert sum(r.rows for r in out) == 6
     assert {r.window_start for r in out} == {t0}
+
+
+def test_a_trigger_keeps_the_query_running(spark):
+    rows = _products(30, seed=8)
+    folder, staged, incoming = _landing(spark, rows, parts=1)
+    _arrive(staged[0], incoming, "f0")
+    query = jobs.run_score_arrivals(
+        jobs.read_stream(spark, incoming, PRODUCT_ROWS), MODEL, os.path.join(folder, "s"), os.path.join(folder, "q"),
+        os.path.join(folder, "ck"), trigger={"processingTime": "1 second"},
+    )
+    try:
+        assert query.isActive
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = read_rows(spark, os.path.join(folder, "s"), jobs.SCORED_ARRIVALS).count()
+    assert got + read_rows(spark, os.path.join(folder, "q"), PRODUCT_ROWS).count() == len(rows)
