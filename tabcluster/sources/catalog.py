@@ -1,11 +1,11 @@
 """Published tables in Parquet folders, with atomic publication.
 
-``VersionedTable`` is a folder of whole versions and a small ``_current`` file naming the published one;
-a rewrite writes a complete new version and switches ``_current`` by an atomic rename.
-``PartitionedTable`` publishes through a manifest of per-partition folders, so appending or replacing one
-partition (one run of the prediction log) costs only that partition's rows. In both, a reader sees the old
-table or the new one, never a half-written mix, and a job that dies before the switch leaves the published
-table untouched.
+``VersionedTable`` is a folder of whole versions and a metadata log (``_log/``) whose newest entry names
+the published one; a rewrite writes a complete new version and then adds a log entry by an atomic rename.
+``PartitionedTable`` publishes through a manifest of per-partition folders, kept the same way, so appending
+or replacing one partition (one run of the prediction log) costs only that partition's rows. In both, a
+reader sees the old table or the new one, never a half-written mix; a job that dies before publishing
+leaves the published table untouched; and nothing published is ever deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from tabcluster.sources import storage
 
-_CURRENT = "_current"
+_LOG = "_log"
 
 
 class VersionedTable:
@@ -31,8 +31,8 @@ class VersionedTable:
         self.schema = schema
 
     def current_version(self) -> str | None:
-        text = storage.read_text(self.spark, f"{self.path}/{_CURRENT}")
-        return text.strip() if text else None
+        text = storage.read_latest_entry(self.spark, f"{self.path}/{_LOG}")
+        return json.loads(text)["version"] if text else None
 
     def exists(self) -> bool:
         return self.current_version() is not None
@@ -58,10 +58,10 @@ class VersionedTable:
         """Writes ``df`` as a complete new version, then makes it current in one rename."""
         version = f"v={uuid.uuid4().hex}"
         df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(f"{self.path}/{version}")
-        storage.write_text_atomic(self.spark, f"{self.path}/{_CURRENT}", version)
+        storage.publish_next(self.spark, f"{self.path}/{_LOG}", json.dumps({"version": version}))
 
 
-_MANIFEST = "_manifest.json"
+_MANIFEST = "_manifest"
 
 # Manifest name of the partition holding rows whose partition key is NULL.
 NULL_PARTITION = "\u0000null"
@@ -72,8 +72,8 @@ class PartitionedTable:
 
     The manifest maps each partition name (a run id, say) to the folders holding its rows. Appending a
     partition's rows adds a folder; replacing partitions writes new folders for them and switches their
-    entries; either way the new manifest is written beside the old one and renamed over it, so readers
-    see the table before or after the change, never during it. Work is proportional to the rows written,
+    entries; either way the new manifest becomes the next entry of the manifest log by an atomic rename,
+    so readers see the table before or after the change, never during it. Work is proportional to the rows written,
     not to the table: replacing one run rewrites that run only.
     """
 
@@ -83,7 +83,7 @@ class PartitionedTable:
         self.schema = schema
 
     def manifest(self) -> dict[str, list[str]] | None:
-        text = storage.read_text(self.spark, f"{self.path}/{_MANIFEST}")
+        text = storage.read_latest_entry(self.spark, f"{self.path}/{_MANIFEST}")
         return None if text is None else json.loads(text)
 
     def exists(self) -> bool:
@@ -94,7 +94,7 @@ class PartitionedTable:
             self._publish({})
 
     def _publish(self, manifest: dict[str, list[str]]) -> None:
-        storage.write_text_atomic(self.spark, f"{self.path}/{_MANIFEST}", json.dumps(manifest, sort_keys=True))
+        storage.publish_next(self.spark, f"{self.path}/{_MANIFEST}", json.dumps(manifest, sort_keys=True))
 
     def partitions(self) -> list[str]:
         return sorted(self.manifest() or {})

@@ -73,20 +73,51 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
-    """Writes a small text file by writing a sibling and renaming it over the target."""
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly under ``path``; empty when it does not exist."""
     fs, p = _hadoop(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+
+
+class ConcurrentPublish(RuntimeError):
+    """Another writer published the same version first."""
+
+
+def _write_new_file(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _hadoop(spark, path)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(tmp, p):
-        raise OSError(f"could not publish {path}")
+
+
+def publish_next(spark: SparkSession, folder: str, text: str) -> int:
+    """Adds ``text`` as the next numbered entry of the metadata log in ``folder``; returns its number.
+
+    The entry is written under a unique temporary name and renamed to the next number. A rename never
+    replaces an existing file, so two writers cannot both publish the same number; the loser gets
+    :class:`ConcurrentPublish`. Nothing is ever deleted or overwritten.
+    """
+    numbers = [int(n.split(".")[0]) for n in list_files(spark, folder) if n.endswith(".json") and n.split(".")[0].isdigit()]
+    number = (max(numbers) + 1) if numbers else 1
+    tmp = f"{folder}/_tmp-{uuid.uuid4().hex}"
+    _write_new_file(spark, tmp, text)
+    fs, src = _hadoop(spark, tmp)
+    _, dst = _hadoop(spark, f"{folder}/{number:012d}.json")
+    if fs.exists(dst) or not fs.rename(src, dst):
+        raise ConcurrentPublish(f"entry {number} of {folder!r} was published by another writer")
+    return number
+
+
+def read_latest_entry(spark: SparkSession, folder: str) -> str | None:
+    """The text of the highest-numbered entry of the metadata log in ``folder``, or None when empty."""
+    names = [n for n in list_files(spark, folder) if n.endswith(".json") and n.split(".")[0].isdigit()]
+    if not names:
+        return None
+    return read_text(spark, f"{folder}/{max(names)}")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -108,13 +139,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Deletes a folder that the calling job created itself in this run."""
-    fs, p = _hadoop(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def make_dirs(spark: SparkSession, path: str) -> None:
     """Creates ``path`` and its parents when missing."""
     fs, p = _hadoop(spark, path)

@@ -65,3 +65,19 @@ def test_merge_is_idempotent_and_order_free(spark):
         compact(table)
         results.append(sorted((r.id, r.energy_100g) for r in latest_rows(table).collect()))
     assert results[0] == results[1] == [(1, 2.0), (2, 3.0)]
+
+
+def test_metadata_log_never_overwrites_and_detects_a_race(spark, monkeypatch):
+    from tabcluster.sources import storage
+
+    folder = os.path.join(_folder(), "log")
+    assert storage.publish_next(spark, folder, '{"n": 1}') == 1
+    assert storage.publish_next(spark, folder, '{"n": 2}') == 2
+    assert storage.read_latest_entry(spark, folder) == '{"n": 2}'
+    # A second writer that listed the folder before entry 2 appeared tries to publish entry 2 as well.
+    stale = ["000000000001.json"]
+    monkeypatch.setattr(storage, "list_files", lambda s, p: stale)
+    with pytest.raises(storage.ConcurrentPublish):
+        storage.publish_next(spark, folder, '{"n": "late"}')
+    monkeypatch.undo()
+    assert storage.read_latest_entry(spark, folder) == '{"n": 2}'
