@@ -47,7 +47,8 @@ def latest_by_key(df: DataFrame, key: str, order: Sequence[str], drop_null_keys:
 def number_rows(df: DataFrame, order: Sequence[str], work_dir: str, start: int = 1, out: str = "row_number") -> DataFrame:
     """Numbers rows ``start, start+1, ...`` in ``order`` without gathering them in one task.
 
-    Rows are range-partitioned on ``order`` and sorted within partitions, then written to ``work_dir`` so
+    Rows are range-partitioned on ``order`` and sorted within partitions, then written to ``work_dir`` (a
+    fresh folder) so
     that recomputation after a lost executor cannot change the partition boundaries. Each partition's row
     count (one small row per partition) gives its offset, and a row's number is its offset plus its position
     in the partition. Rows equal in ``order`` get distinct numbers in an unspecified order, and a row-unique
@@ -65,7 +66,7 @@ def number_rows(df: DataFrame, order: Sequence[str], work_dir: str, start: int =
     )
     sorted_rows.withColumn("__part", F.spark_partition_id()).withColumn(
         "__pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    ).write.mode("overwrite").parquet(work_dir)
+    ).write.mode("errorifexists").parquet(work_dir)
     staged = spark.read.parquet(work_dir)
     counts = staged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.withColumn(

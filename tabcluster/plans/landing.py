@@ -366,7 +366,7 @@ def append_batches(table: VersionedTable, rows: DataFrame, work_dir: str) -> Dat
     holder of each of its ids is accepted. The earliest undecided batch is always decided, and in practice
     most are decided in the first rounds. Each round is a few aggregates and a join over the (id, batch)
     pairs of undecided batches; no pairs of batches are formed, and the state is written to ``work_dir``
-    every round to cut lineage. Returns the rejected batches with their reason.
+    (a fresh folder) every round to cut lineage. Returns the rejected batches with their reason.
     """
     spark = rows.sparkSession
     table.create_if_absent()
@@ -388,7 +388,7 @@ def append_batches(table: VersionedTable, rows: DataFrame, work_dir: str) -> Dat
             .alias("reason"),
         )
     )
-    first_check.write.mode("overwrite").parquet(f"{work_dir}/first-check")
+    first_check.write.mode("errorifexists").parquet(f"{work_dir}/first-check")
     first_check = spark.read.parquet(f"{work_dir}/first-check")
     candidates = first_check.where(F.col("reason").isNull()).select("batch_id")
     undecided = pairs.join(candidates, "batch_id", "left_semi").join(order, "batch_id")
@@ -397,7 +397,7 @@ def append_batches(table: VersionedTable, rows: DataFrame, work_dir: str) -> Dat
     step = 0
     while True:
         step += 1
-        undecided.write.mode("overwrite").parquet(f"{work_dir}/undecided-{step}")
+        undecided.write.mode("errorifexists").parquet(f"{work_dir}/undecided-{step}")
         undecided = spark.read.parquet(f"{work_dir}/undecided-{step}")
         if undecided.limit(1).count() == 0:
             break
@@ -410,7 +410,7 @@ def append_batches(table: VersionedTable, rows: DataFrame, work_dir: str) -> Dat
         status = assessed.select(
             "batch_id", F.when(F.col("blocked"), F.lit("rejected")).when(F.col("clear"), F.lit("accepted")).alias("status")
         ).where(F.col("status").isNotNull())
-        status.write.mode("overwrite").parquet(f"{work_dir}/status-{step}")
+        status.write.mode("errorifexists").parquet(f"{work_dir}/status-{step}")
         status = spark.read.parquet(f"{work_dir}/status-{step}")
         decisions.append(status)
         newly_accepted = undecided.join(status.where(F.col("status") == "accepted"), "batch_id", "left_semi")
@@ -419,7 +419,7 @@ def append_batches(table: VersionedTable, rows: DataFrame, work_dir: str) -> Dat
             .groupBy(ID)
             .agg(F.min("acc").alias("acc"))
         )
-        accepted_min.write.mode("overwrite").parquet(f"{work_dir}/accepted-{step}")
+        accepted_min.write.mode("errorifexists").parquet(f"{work_dir}/accepted-{step}")
         accepted_min = spark.read.parquet(f"{work_dir}/accepted-{step}")
         undecided = undecided.join(status, "batch_id", "left_anti")
     decided = spark.createDataFrame([], "batch_id string, status string")
@@ -437,7 +437,7 @@ def append_source_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = VersionedTable(spark, f"{work}/table", SOURCE_TABLE)
     rows = read_table(spark, data_dir, "nutrient_rows", [ID, *FEATURES, "batch_id", "loaded_at"])
     rejected = append_batches(table, rows, f"{work}/rounds")
-    rejected.write.mode("overwrite").parquet(f"{work}/rejected")
+    rejected.write.mode("errorifexists").parquet(f"{work}/rejected")
     return table.read()
 
 
@@ -457,7 +457,7 @@ def resume_unscored(spark: SparkSession, rows: DataFrame, manifest: VersionedTab
     latest = manifest.read().groupBy("batch_id").agg(F.max(F.struct("landed_at", "status")).alias("l"))
     done = latest.where(F.col("l.status") == "scored").select("batch_id")
     todo_rows = rows.join(done, "batch_id", "left_anti")
-    todo_rows.write.mode("overwrite").parquet(f"{work_dir}/rows")
+    todo_rows.write.mode("errorifexists").parquet(f"{work_dir}/rows")
     todo_rows = spark.read.parquet(f"{work_dir}/rows")
     if todo_rows.limit(1).count() == 0:
         return log.read().where(F.col("run_id") == run_id)
