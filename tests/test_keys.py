@@ -25,7 +25,7 @@ def test_numbering_is_consecutive_and_split_independent(spark):
     want = sorted(rows, key=lambda r: (r[3], r[1], r[2]))
     for parts in (1, 7):
         df = _rows(spark, rows).repartition(parts)
-        out = number_rows(df, ["loaded_at", "batch_id", "line_no"], tempfile.mkdtemp(prefix="tabcluster-test-"), start=101, out="n").collect()
+        out = number_rows(df, ["loaded_at", "batch_id", "line_no"], os.path.join(tempfile.mkdtemp(prefix="tabcluster-test-"), "ids"), start=101, out="n").collect()
         got = sorted(out, key=lambda r: r.n)
         assert [r.n for r in got] == list(range(101, 401))
         assert [(r.loaded_at, r.batch_id, r.line_no) for r in got] == [(r[3], r[1], r[2]) for r in want]
@@ -97,7 +97,7 @@ def test_keyed_append_matches_sequential_rule(spark, seed):
 
 def test_numbering_spreads_a_hot_group_of_copies(spark):
     rows = [(None, "hot", 1, T0, 0.0)] * 400 + [(None, "b", i, T0, 0.0) for i in range(20)]
-    out = number_rows(_rows(spark, rows).repartition(4), ["loaded_at", "batch_id", "line_no"], tempfile.mkdtemp(prefix="tabcluster-test-"), 1, "n")
+    out = number_rows(_rows(spark, rows).repartition(4), ["loaded_at", "batch_id", "line_no"], os.path.join(tempfile.mkdtemp(prefix="tabcluster-test-"), "ids"), 1, "n")
     assert sorted(r.n for r in out.collect()) == list(range(1, 421))
     staged = spark.read.parquet(out.inputFiles()[0].rsplit("/", 1)[0])
     hot_parts = staged.where("batch_id = 'hot'").select("__part").distinct().count()
