@@ -113,3 +113,18 @@ def test_training_laws(spark):
     few = spark.createDataFrame(rows[:3], df.schema)
     small, _ = fit_kmeans(few, FEATURES, k=5)
     assert small.k == 3
+
+
+def test_a_bare_mllib_folder_loads_with_the_default_features(spark):
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.sql import functions as F
+
+    rows = [(float(i % 4), 1.0, 2.0, 3.0, float(i % 2)) for i in range(20)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in FEATURES))
+    fitted = KMeans(k=2, seed=3, solver="row").fit(df.select(array_to_vector(F.array(*FEATURES)).alias("features")))
+    path = os.path.join(tempfile.mkdtemp(prefix="tabcluster-test-"), "plain")
+    fitted.write().save(path)
+    model = load_model(spark, path)
+    assert model.features == FEATURES and model.scaling == "none" and model.scale is None
+    assert [list(c) for c in model.centers] == [list(c) for c in fitted.clusterCenters()]
