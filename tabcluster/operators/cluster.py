@@ -64,9 +64,13 @@ def within_cluster_cost(df: DataFrame, model: ClusterModel) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows"), F.sum(best).alias("cost"))
 
 
-def _model_space(df: DataFrame, model: ClusterModel) -> tuple[DataFrame, list[str]]:
-    """Projects rows to (c: nearest cluster, x0..xn: features in model space, norm: squared norm)."""
-    xs = model_inputs(model.features, model.model_scale())
+def _model_space(df: DataFrame, model: ClusterModel, scaled: bool = True) -> tuple[DataFrame, list[str]]:
+    """Projects rows to (c: nearest cluster, x0..xn: features, norm: squared norm).
+
+    The cluster always comes from the model; the features are in model space when ``scaled``, otherwise
+    as measured.
+    """
+    xs = model_inputs(model.features, model.model_scale() if scaled else None)
     index, _ = model.nearest()
     norm = xs[0] * xs[0]
     for x in xs[1:]:
@@ -76,12 +80,13 @@ def _model_space(df: DataFrame, model: ClusterModel) -> tuple[DataFrame, list[st
     return projected, names
 
 
-def cluster_sums(df: DataFrame, model: ClusterModel) -> list[tuple[int, int, list[float], float]]:
-    """Per non-empty cluster: (index, rows, per-feature sums, sum of squared norms), in model space.
+def cluster_sums(df: DataFrame, model: ClusterModel, scaled: bool = True) -> list[tuple[int, int, list[float], float]]:
+    """Per non-empty cluster: (index, rows, per-feature sums, sum of squared norms).
 
-    One pass with partial aggregation; at most k rows reach the driver.
+    Sums are in model space when ``scaled``, otherwise as measured. One pass with partial aggregation; at
+    most k rows reach the driver.
     """
-    projected, names = _model_space(df, model)
+    projected, names = _model_space(df, model, scaled)
     rows = (
         projected.groupBy("c")
         .agg(F.count(F.lit(1)).alias("n"), *[F.sum(n).alias(n) for n in names], F.sum("norm").alias("q"))
@@ -91,17 +96,20 @@ def cluster_sums(df: DataFrame, model: ClusterModel) -> list[tuple[int, int, lis
 
 
 def silhouette(df: DataFrame, model: ClusterModel) -> DataFrame:
-    """Mean silhouette with squared Euclidean distance, exact, from per-cluster sums.
+    """Mean silhouette with squared Euclidean distance over the measured features, exact, from per-cluster sums.
+
+    Rows belong to the cluster of their nearest center under the model (scaled if the model scales);
+    distances between rows are taken on the features as measured.
 
     For a row x and a cluster B with n_B rows, feature sums S_B and summed squared norms Q_B, the total
     squared distance from x to B's rows is ``n_B |x|^2 - 2 x.S_B + Q_B``. Within x's own cluster A the row
     itself adds zero, so its mean distance to the other rows is that total over ``n_A - 1``. Two passes,
     each with partial aggregation; no pairs of rows are formed.
     """
-    stats = cluster_sums(df, model)
+    stats = cluster_sums(df, model, scaled=False)
     if len(stats) < 2:
         raise ValueError("the silhouette needs at least two non-empty clusters")
-    projected, names = _model_space(df, model)
+    projected, names = _model_space(df, model, scaled=False)
     xs = [F.col(n) for n in names]
     norm = F.col("norm")
     cluster = F.col("c")

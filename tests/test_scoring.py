@@ -121,3 +121,11 @@ def test_cost_and_refinement_match_numpy_lloyd(spark):
             break
     assert iterations == it
     assert np.allclose(np.array(refined.centers), centers)
+
+
+def test_silhouette_of_a_scaled_model_measures_unscaled_distances(spark):
+    rows, df = _blobs(spark)
+    scaled = ClusterModel(centers=((0.0, 0.0), (1.0, 0.0), (2.0, 0.0)), features=("a", "b"), scaling="std", scale=(10.0, 1.0))
+    plain = ClusterModel(centers=((0.0, 0.0), (10.0, 0.0), (20.0, 0.0)), features=("a", "b"))
+    assert [r.prediction for r in assign_clusters(df, scaled).collect()] == [r.prediction for r in assign_clusters(df, plain).collect()]
+    assert silhouette(df, scaled).first().silhouette == pytest.approx(silhouette(df, plain).first().silhouette, rel=1e-12)
