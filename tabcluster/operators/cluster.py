@@ -28,6 +28,19 @@ from tabcluster.sources.models import ClusterModel
 SOLVER = "row"
 
 
+def spread_for_iterations(df: DataFrame) -> DataFrame:
+    """``df`` with at least as many partitions as the cluster's default parallelism.
+
+    MLlib training reads its input once per iteration, so an input with fewer partitions than there are
+    cores (a few large files) is spread once by a round-robin repartition; an input that already has
+    enough partitions is left as it is and costs no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def assign_clusters(df: DataFrame, model: ClusterModel, out: str = PREDICTION) -> DataFrame:
     """Adds the zero-based index of the nearest center (lowest index on exact ties) as INT."""
     index, _ = model.nearest()
@@ -149,7 +162,7 @@ def fit_kmeans(
     from pyspark.ml.functions import array_to_vector
 
     xs = model_inputs(cols, scale)
-    vectors = df.select(array_to_vector(F.array(*xs)).alias("features"))
+    vectors = spread_for_iterations(df.select(array_to_vector(F.array(*xs)).alias("features")))
     km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", distanceMeasure="euclidean", solver=SOLVER)
     fitted = km.fit(vectors)
     centers = tuple(tuple(float(v) for v in c) for c in fitted.clusterCenters())
@@ -238,7 +251,7 @@ def training_cost_by_k(
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    vectors = df.select(array_to_vector(F.array(*[F.col(c) for c in cols])).alias("features")).persist(
+    vectors = spread_for_iterations(df.select(array_to_vector(F.array(*[F.col(c) for c in cols])).alias("features"))).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     out = []
