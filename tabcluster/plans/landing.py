@@ -15,7 +15,7 @@ from tabcluster.plans.duckdb_sql import clean_cte, score_cte
 from tabcluster.plans.mart import write_mart
 from tabcluster.plans.scoring import publish_predictions, score_mart
 from tabcluster.schemas import FEATURES, ID, PRODUCT_ROWS, RAW_CELLS
-from tabcluster.sources.catalog import PartitionedTable, VersionedTable
+from tabcluster.sources.catalog import PartitionedTable
 from tabcluster.sources.csv_io import read_csv_raw, write_csv
 from tabcluster.sources.models import ClusterModel
 from tabcluster.sources.storage import new_work_dir
@@ -356,7 +356,7 @@ def _batch_order(rows: DataFrame) -> DataFrame:
     )
 
 
-def append_batches(table: VersionedTable, rows: DataFrame, work_dir: str) -> DataFrame:
+def append_batches(table: PartitionedTable, rows: DataFrame, work_dir: str) -> DataFrame:
     """Appends landed batches to the keyed table in batch order, rejecting violating batches whole.
 
     A batch is rejected when a row has a NULL id, an id occurs twice in it, or an id is already in the
@@ -434,14 +434,14 @@ def append_batches(table: VersionedTable, rows: DataFrame, work_dir: str) -> Dat
 def append_source_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed source table after appending every landed batch in order, violating batches rejected."""
     work = new_work_dir(spark, "source-table")
-    table = VersionedTable(spark, f"{work}/table", SOURCE_TABLE)
+    table = PartitionedTable(spark, f"{work}/table", SOURCE_TABLE)
     rows = read_table(spark, data_dir, "nutrient_rows", [ID, *FEATURES, "batch_id", "loaded_at"])
     rejected = append_batches(table, rows, f"{work}/rounds")
     rejected.write.mode("errorifexists").parquet(f"{work}/rejected")
     return table.read()
 
 
-def resume_unscored(spark: SparkSession, rows: DataFrame, manifest: VersionedTable, log: PartitionedTable, model: ClusterModel,
+def resume_unscored(spark: SparkSession, rows: DataFrame, manifest: PartitionedTable, log: PartitionedTable, model: ClusterModel,
                     run_id: str, run_ts: str, work_dir: str) -> DataFrame:
     """Cleans and scores the batches the manifest does not show as scored, logs them and marks them scored.
 

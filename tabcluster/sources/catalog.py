@@ -1,11 +1,10 @@
 """Published tables in Parquet folders, with atomic publication.
 
-``VersionedTable`` is a folder of whole versions and a metadata log (``_log/``) whose newest entry names
-the published one; a rewrite writes a complete new version and then adds a log entry by an atomic rename.
-``PartitionedTable`` publishes through a manifest of per-partition folders, kept the same way, so appending
-or replacing one partition (one run of the prediction log) costs only that partition's rows. In both, a
-reader sees the old table or the new one, never a half-written mix; a job that dies before publishing
-leaves the published table untouched; and nothing published is ever deleted or overwritten.
+A ``PartitionedTable`` publishes through a manifest of per-partition folders, kept as a numbered log of
+manifest entries, so appending or replacing one partition (one run of the prediction log) costs only that
+partition's rows. A reader sees the old table or the new one, never a half-written mix; a job that dies
+before publishing leaves the published table untouched; and nothing published is ever deleted or
+overwritten.
 """
 
 from __future__ import annotations
@@ -19,46 +18,6 @@ from pyspark.sql import types as T
 
 from tabcluster.sources import storage
 
-_LOG = "_log"
-
-
-class VersionedTable:
-    """A Parquet table under ``path`` with atomic publication of whole versions."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-
-    def current_version(self) -> str | None:
-        text = storage.read_latest_entry(self.spark, f"{self.path}/{_LOG}")
-        return json.loads(text)["version"] if text else None
-
-    def exists(self) -> bool:
-        return self.current_version() is not None
-
-    def create_if_absent(self) -> None:
-        """Publishes an empty first version when the table has none."""
-        if not self.exists():
-            self.publish(self.spark.createDataFrame([], self.schema))
-
-    def read(self) -> DataFrame:
-        version = self.current_version()
-        if version is None:
-            raise FileNotFoundError(f"table at {self.path!r} has not been created")
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{version}")
-
-    def append(self, df: DataFrame) -> None:
-        """Adds rows to the published version as a new part folder; existing rows are untouched."""
-        self.create_if_absent()
-        version = self.current_version()
-        df.select(*[f.name for f in self.schema.fields]).write.mode("append").parquet(f"{self.path}/{version}")
-
-    def publish(self, df: DataFrame) -> None:
-        """Writes ``df`` as a complete new version, then makes it current in one rename."""
-        version = f"v={uuid.uuid4().hex}"
-        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(f"{self.path}/{version}")
-        storage.publish_next(self.spark, f"{self.path}/{_LOG}", json.dumps({"version": version}))
 
 
 _MANIFEST = "_manifest"
@@ -66,6 +25,9 @@ _MANIFEST = "_manifest"
 # Manifest name of the partition holding rows whose partition key is NULL.
 NULL_PARTITION = "\u0000null"
 
+# Partition used when rows are appended or replaced without a partition key.
+DEFAULT_PARTITION = "rows"
+
 
 class PartitionedTable:
     """A Parquet table made of named partitions, published through one small manifest file.
@@ -130,8 +92,9 @@ class PartitionedTable:
         token = "n" if key == NULL_PARTITION else "k" + key.encode("utf-8").hex().upper()
         return f"{version}/__part={token}"
 
-    def append(self, df: DataFrame, key: Column) -> None:
-        """Adds rows, each to the partition named by ``key``; existing rows are untouched."""
+    def append(self, df: DataFrame, key: Column | None = None) -> None:
+        """Adds rows, each to the partition named by ``key`` (one default partition without a key)."""
+        key = F.lit(DEFAULT_PARTITION) if key is None else key
         self.create_if_absent()
         version, keys = self._write(df, key)
         manifest = self.manifest() or {}

@@ -10,7 +10,7 @@ import pytest
 from tabcluster.operators.keys import drop_copies, key_violations, latest_by_key, number_rows
 from tabcluster.plans.landing import SOURCE_TABLE, append_batches
 from tabcluster.schemas import FEATURES
-from tabcluster.sources.catalog import VersionedTable
+from tabcluster.sources.catalog import PartitionedTable
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -85,7 +85,7 @@ def test_keyed_append_matches_sequential_rule(spark, seed):
             rows.append((ident, f"b{b:02d}", when) + tuple(float(rng.randint(-2, 9)) for _ in FEATURES))
     df = spark.createDataFrame(rows, "id long, batch_id string, loaded_at timestamp, " + ", ".join(f"{c} double" for c in FEATURES))
     folder = tempfile.mkdtemp(prefix="tabcluster-test-")
-    table = VersionedTable(spark, os.path.join(folder, "t"), SOURCE_TABLE)
+    table = PartitionedTable(spark, os.path.join(folder, "t"), SOURCE_TABLE)
     table.create_if_absent()
     table.append(spark.createDataFrame([(5, 1.0, 1.0, 1.0, 1.0, 1.0)], SOURCE_TABLE))
     rejected = {r.batch_id for r in append_batches(table, df, os.path.join(folder, "rounds")).collect()}
