@@ -94,19 +94,39 @@ def _write_new_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+# Metadata log entries are grouped in sub-folders of this many, so finding the newest lists a bounded number.
+ENTRIES_PER_FOLDER = 1000
+
+
+def _entry_path(folder: str, number: int) -> str:
+    return f"{folder}/{number // ENTRIES_PER_FOLDER:09d}/{number:012d}.json"
+
+
+def _latest_number(spark: SparkSession, folder: str) -> int:
+    """The highest entry number in the metadata log (0 when empty), listing only the newest sub-folders."""
+    groups = sorted((n for n in list_dirs(spark, folder) if n.isdigit()), reverse=True)
+    for group in groups:
+        names = [n for n in list_files(spark, f"{folder}/{group}") if n.endswith(".json") and n.split(".")[0].isdigit()]
+        if names:
+            return int(max(names).split(".")[0])
+    return 0
+
+
 def publish_next(spark: SparkSession, folder: str, text: str) -> int:
     """Adds ``text`` as the next numbered entry of the metadata log in ``folder``; returns its number.
 
     The entry is written under a unique temporary name and renamed to the next number. A rename never
     replaces an existing file, so two writers cannot both publish the same number; the loser gets
-    :class:`ConcurrentPublish`. Nothing is ever deleted or overwritten.
+    :class:`ConcurrentPublish`. Nothing is ever deleted or overwritten. Entries are grouped in
+    sub-folders of :data:`ENTRIES_PER_FOLDER`, so a long log stays cheap to read.
     """
-    numbers = [int(n.split(".")[0]) for n in list_files(spark, folder) if n.endswith(".json") and n.split(".")[0].isdigit()]
-    number = (max(numbers) + 1) if numbers else 1
+    number = _latest_number(spark, folder) + 1
     tmp = f"{folder}/_tmp-{uuid.uuid4().hex}"
     _write_new_file(spark, tmp, text)
+    target = _entry_path(folder, number)
+    make_dirs(spark, target.rsplit("/", 1)[0])
     fs, src = _hadoop(spark, tmp)
-    _, dst = _hadoop(spark, f"{folder}/{number:012d}.json")
+    _, dst = _hadoop(spark, target)
     if fs.exists(dst) or not fs.rename(src, dst):
         raise ConcurrentPublish(f"entry {number} of {folder!r} was published by another writer")
     return number
@@ -114,10 +134,8 @@ def publish_next(spark: SparkSession, folder: str, text: str) -> int:
 
 def read_latest_entry(spark: SparkSession, folder: str) -> str | None:
     """The text of the highest-numbered entry of the metadata log in ``folder``, or None when empty."""
-    names = [n for n in list_files(spark, folder) if n.endswith(".json") and n.split(".")[0].isdigit()]
-    if not names:
-        return None
-    return read_text(spark, f"{folder}/{max(names)}")
+    number = _latest_number(spark, folder)
+    return read_text(spark, _entry_path(folder, number)) if number else None
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

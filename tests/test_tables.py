@@ -74,10 +74,20 @@ def test_metadata_log_never_overwrites_and_detects_a_race(spark, monkeypatch):
     assert storage.publish_next(spark, folder, '{"n": 1}') == 1
     assert storage.publish_next(spark, folder, '{"n": 2}') == 2
     assert storage.read_latest_entry(spark, folder) == '{"n": 2}'
-    # A second writer that listed the folder before entry 2 appeared tries to publish entry 2 as well.
-    stale = ["000000000001.json"]
-    monkeypatch.setattr(storage, "list_files", lambda s, p: stale)
+    # A second writer that looked before entry 2 appeared tries to publish entry 2 as well.
+    monkeypatch.setattr(storage, "_latest_number", lambda s, p: 1)
     with pytest.raises(storage.ConcurrentPublish):
         storage.publish_next(spark, folder, '{"n": "late"}')
     monkeypatch.undo()
     assert storage.read_latest_entry(spark, folder) == '{"n": 2}'
+
+
+def test_metadata_log_spans_sub_folders(spark, monkeypatch):
+    from tabcluster.sources import storage
+
+    monkeypatch.setattr(storage, "ENTRIES_PER_FOLDER", 3)
+    folder = os.path.join(_folder(), "log")
+    for i in range(1, 8):
+        assert storage.publish_next(spark, folder, f'{{"n": {i}}}') == i
+    assert storage.read_latest_entry(spark, folder) == '{"n": 7}'
+    assert len(storage.list_dirs(spark, folder)) == 3
