@@ -77,7 +77,3 @@ def nearest(
         return _array_nearest(xs, centers)
     index, best = _argmin(squared_distances(xs, centers))
     return index.cast("int"), best
-
-
-def nearest_index(cols: Sequence[str], centers: Sequence[Sequence[float]], scale: Sequence[float] | None = None) -> Column:
-    return nearest(cols, centers, scale)[0]

@@ -33,11 +33,6 @@ def is_integer_text(c: Column) -> Column:
     return c.rlike(INTEGER_PATTERN)
 
 
-def is_number_text(c: Column) -> Column:
-    """True for text that the measure grammar accepts (integers included)."""
-    return c.rlike(DECIMAL_PATTERN) | c.rlike(SPECIAL_PATTERN)
-
-
 def parse_id(text: Column) -> Column:
     """The id as BIGINT, or NULL when the text is not a 64-bit integer. ``text`` must already be trimmed."""
     return F.when(is_integer_text(text), text.try_cast("bigint"))
@@ -51,13 +46,3 @@ def parse_measure(text: Column) -> Column:
     """
     signed_nan = F.lower(text).isin("+nan", "-nan")
     return F.when(text.rlike(MEASURE_PATTERN), F.when(signed_nan, F.lit(float("nan"))).otherwise(text.try_cast("double")))
-
-
-def id_is_bad(text: Column) -> Column:
-    """True when a present (trimmed, non-empty) id cell does not parse."""
-    return text.isNotNull() & parse_id(text).isNull()
-
-
-def measure_is_bad(text: Column) -> Column:
-    """True when a present (trimmed, non-empty) measure cell does not parse."""
-    return text.isNotNull() & parse_measure(text).isNull()

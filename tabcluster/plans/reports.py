@@ -15,20 +15,13 @@ from tabcluster.functions.measures import any_needs_repair
 from tabcluster.operators.clean import clean_measures
 from tabcluster.operators.cluster import silhouette, within_cluster_cost as model_cost
 from tabcluster.operators.stats import approx_quantiles, correlations, histogram
-from tabcluster.plans.common import BASE_MODEL, WIDE_MODEL, clean_rows, named_model, product_rows
+from tabcluster.plans.common import BASE_MODEL, WIDE_MODEL, clean_rows, named_model, product_rows, scored_rows
 from tabcluster.plans.duckdb_sql import centers_cte, clean_cte, nearest_expr, score_cte
 from tabcluster.schemas import FEATURES
 
 _SCORED = f"{clean_cte()}, {score_cte('km-base-v1')}"
 
 
-def _scored(spark: SparkSession, data_dir: str, extra=(), model_id: str = BASE_MODEL) -> DataFrame:
-    model = named_model(spark, data_dir, model_id)
-    clean, _ = clean_measures(product_rows(spark, data_dir, extra))
-    index, _ = model.nearest()
-    return clean.withColumn("prediction", index)
-
-
 def _with_share(counts: DataFrame, group: str) -> DataFrame:
     total = F.sum("rows").over(Window.partitionBy(group))
     return counts.withColumn("share", F.col("rows") / total)
@@ -63,7 +56,7 @@ CLUSTER_PROFILE_SQL = (
 
 def cluster_counts_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored rows per brand (exactly as stored) and cluster."""
-    return _scored(spark, data_dir, ["brand"]).groupBy("brand", "prediction").agg(F.count(F.lit(1)).alias("rows"))
+    return scored_rows(spark, data_dir, extra=["brand"]).groupBy("brand", "prediction").agg(F.count(F.lit(1)).alias("rows"))
 
 
 CLUSTER_COUNTS_BY_BRAND_SQL = f"WITH {_SCORED} SELECT brand, prediction, count(*) AS rows FROM scored GROUP BY brand, prediction"
@@ -71,7 +64,7 @@ CLUSTER_COUNTS_BY_BRAND_SQL = f"WITH {_SCORED} SELECT brand, prediction, count(*
 
 def cluster_counts_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored rows per category and cluster, with each pair's share of its category."""
-    counts = _scored(spark, data_dir, ["category"]).groupBy("category", "prediction").agg(F.count(F.lit(1)).alias("rows"))
+    counts = scored_rows(spark, data_dir, extra=["category"]).groupBy("category", "prediction").agg(F.count(F.lit(1)).alias("rows"))
     return _with_share(counts, "category")
 
 
@@ -92,7 +85,7 @@ def utc_month(ts: str) -> F.Column:
 
 def cluster_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster mix by the UTC month the measures were observed, with shares of each month."""
-    scored = _scored(spark, data_dir, ["observed_at"]).withColumn("month", utc_month("observed_at"))
+    scored = scored_rows(spark, data_dir, extra=["observed_at"]).withColumn("month", utc_month("observed_at"))
     counts = scored.groupBy("month", "prediction").agg(F.count(F.lit(1)).alias("rows"))
     return _with_share(counts, "month")
 
@@ -162,7 +155,7 @@ SILHOUETTE_SCORE_SQL = (
 
 def approx_median_by_cluster(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per cluster: exact rows and approximate medians of energy and sugars (rank error n / accuracy)."""
-    scored = _scored(spark, data_dir)
+    scored = scored_rows(spark, data_dir)
     return scored.groupBy("prediction").agg(
         F.count(F.lit(1)).alias("rows"),
         F.percentile_approx("energy_100g", 0.5, accuracy).alias("median_energy"),
