@@ -246,19 +246,30 @@ def training_cost_by_k(
     seed: int = 123456,
     max_iter: int = 20,
     tol: float = 1e-4,
+    parallelism: int = 3,
 ) -> DataFrame:
-    """Trains one model per k on the same persisted vectors and reports each model's cost."""
+    """Trains one model per k on the same persisted vectors and reports each model's cost.
+
+    The fits are independent, so up to ``parallelism`` of them run at once from a thread pool, as MLlib's
+    cross-validation does; their jobs share the cluster.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
+    from pyspark.util import inheritable_thread_target
 
     vectors = spread_for_iterations(df.select(array_to_vector(F.array(*[F.col(c) for c in cols])).alias("features"))).persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    out = []
+
+    def fit(k: int) -> tuple[int, float, int, int]:
+        fitted = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, solver=SOLVER).fit(vectors)
+        return int(k), float(fitted.summary.trainingCost), int(fitted.summary.numIter), len(fitted.clusterCenters())
+
     try:
-        for k in ks:
-            fitted = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, solver=SOLVER).fit(vectors)
-            out.append((int(k), float(fitted.summary.trainingCost), int(fitted.summary.numIter), len(fitted.clusterCenters())))
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ks)))) as pool:
+            out = list(pool.map(inheritable_thread_target(fit), ks))
     finally:
         vectors.unpersist()
     return spark.createDataFrame(out, "k int, cost double, iterations int, centers int")
