@@ -269,7 +269,7 @@ def training_cost_by_k(
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ks)))) as pool:
-            out = list(pool.map(inheritable_thread_target(fit), ks))
+            out = list(pool.map(inheritable_thread_target(spark)(fit), ks))
     finally:
         vectors.unpersist()
     return spark.createDataFrame(out, "k int, cost double, iterations int, centers int")
