@@ -62,24 +62,22 @@ LATEST_PREDICTION_PER_ID_SQL = (
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run: first run_ts, rows, distinct non-NULL ids, NULL-id rows, double-written rows, clusters, max prediction."""
+    """Per run: first run_ts, rows, distinct non-NULL ids, NULL-id rows, double-written rows, clusters, max prediction.
+
+    Whole rows are counted first (NULL equal to NULL), then one aggregate per run reads those counts; its
+    two distinct counts are planned by Spark as partial aggregates by (run, id) and (run, prediction).
+    """
     whole = _log(spark, data_dir).groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    per_id = whole.groupBy("run_id", "id").agg(
-        F.sum("copies").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
+    runs = whole.groupBy("run_id").agg(
         F.min("run_ts").alias("run_ts"),
+        F.sum("copies").alias("rows"),
+        F.count_distinct("id").alias("distinct_ids"),
+        F.sum(F.when(F.col("id").isNull(), F.col("copies")).otherwise(0)).alias("null_id_rows"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("duplicate_rows"),
+        F.count_distinct("prediction").alias("clusters"),
         F.max("prediction").alias("max_prediction"),
     )
-    clusters = whole.select("run_id", "prediction").distinct().groupBy("run_id").agg(F.count(F.lit(1)).alias("clusters"))
-    runs = per_id.groupBy("run_id").agg(
-        F.min("run_ts").alias("run_ts"),
-        F.sum("rows").alias("rows"),
-        F.count("id").alias("distinct_ids"),
-        F.sum(F.when(F.col("id").isNull(), F.col("rows")).otherwise(0)).alias("null_id_rows"),
-        (F.sum("rows") - F.sum("distinct_rows")).alias("duplicate_rows"),
-        F.max("max_prediction").alias("max_prediction"),
-    )
-    return runs.join(clusters, "run_id").select(
+    return runs.select(
         "run_id",
         "run_ts",
         F.col("rows").cast("long"),
