@@ -1,6 +1,7 @@
 """Properties of cleaning on generated columns, against a plain-Python statement of the rule."""
 
 import math
+import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -47,3 +48,46 @@ def test_cleaning_matches_the_rule(spark, pairs):
                 assert v == w or math.isclose(v, w, rel_tol=1e-12)
     again = sorted(build_mart(build_mart(df, COLS), COLS).collect(), key=lambda r: r.id)
     assert [tuple(r) for r in again] == [tuple(r) for r in got]
+
+
+_ALPHABET = "0123456789+-.eE nNaAiIfFtTy\t"
+_NUMBER = re.compile(r"[+-]?([0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))")
+_INTEGER = re.compile(r"[+-]?[0-9]+")
+
+
+def _python_measure(cell):
+    text = None if cell is None else cell.strip(" \t")
+    if not text:
+        return None, False
+    if not _NUMBER.fullmatch(text):
+        return None, True
+    return float(text), False
+
+
+def _python_id(cell):
+    text = None if cell is None else cell.strip(" \t")
+    if not text:
+        return None, False
+    if not _INTEGER.fullmatch(text) or not -(2**63) <= int(text) < 2**63:
+        return None, True
+    return int(text), False
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=_ALPHABET, max_size=12)), min_size=1, max_size=40))
+def test_cell_grammar_matches_a_plain_statement(spark, cells):
+    from tabcluster.operators.typing import type_cells, typed_view
+    from tabcluster.schemas import RAW_CELLS
+
+    rows = [("f", i, cell, cell, None, None, None, None) for i, cell in enumerate(cells)]
+    typed = typed_view(type_cells(spark.createDataFrame(rows, RAW_CELLS)), ["line_no"]).collect()
+    for r in sorted(typed, key=lambda r: r.line_no):
+        cell = cells[r.line_no]
+        want_value, value_bad = _python_measure(cell)
+        want_id, id_bad = _python_id(cell)
+        assert r.id == want_id, cell
+        if want_value is not None and math.isnan(want_value):
+            assert math.isnan(r.energy_100g), cell
+        else:
+            assert r.energy_100g == want_value, cell
+        assert r.malformed == (value_bad or id_bad), cell
