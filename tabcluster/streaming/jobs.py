@@ -8,6 +8,7 @@ scored and the others go to a quarantine.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,7 +82,8 @@ def _run(writer, checkpoint: str, name: str, trigger: dict | None = None) -> Str
     """Starts the query. Without ``trigger`` it processes what is available and returns when done;
     with one (for example ``{"processingTime": "1 minute"}``) it keeps running and the query is returned.
     """
-    writer = writer.option("checkpointLocation", checkpoint).queryName(name)
+    # Query names must be unique among active queries, so two instances of one job can run side by side.
+    writer = writer.option("checkpointLocation", checkpoint).queryName(f"{name}-{uuid.uuid4().hex[:8]}")
     if trigger:
         return writer.trigger(**trigger).start()
     query = writer.trigger(availableNow=True).start()
