@@ -37,3 +37,21 @@ def test_month_is_utc_in_any_session_zone(spark):
         assert sorted(r.m for r in df.select(utc_month("t").alias("m")).collect()) == ["2024-03", "2024-11"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_batch_cleaning_joins_means_instead_of_windowing_rows(spark, data_root):
+    plan = _plan(mart.per_batch_mart(spark, os.path.join(data_root, "sf0.001")))
+    assert "Window" not in plan
+    assert "Join" in plan
+
+
+def test_latest_row_and_copies_combine_before_the_exchange(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    from tabcluster.operators.keys import drop_copies, latest_by_key
+    from tabcluster.sources.tables import read_table
+
+    rows = read_table(spark, data_dir, "nutrient_rows")
+    latest = _plan(latest_by_key(rows, "id", ["loaded_at", "batch_id", "line_no"]))
+    assert "partial_max" in latest
+    copies = _plan(drop_copies(rows, ["batch_id", "line_no"]))
+    assert "partial_first" in copies
