@@ -124,3 +124,16 @@ def test_chain_from_a_csv_file(spark):
     quarantine = spark.read.parquet(os.path.join(folder, "run", "quarantine")).collect()
     assert [(r.bad_column, r.bad_value) for r in quarantine] == [("energy_100g", "abc")]
     assert quarantine[0].source_file.endswith("source_data.csv")
+
+
+def test_headerless_export_round_trips(spark):
+    from tabcluster.plans.scoring import publish_predictions
+
+    preds = spark.createDataFrame([(1, 0, "2025-01-01 00:00:00"), (None, 2, "2025-01-01 00:00:00")], "id long, prediction int, run_ts string")
+    dest = os.path.join(tempfile.mkdtemp(prefix="tabcluster-test-"), "preds")
+    back = publish_predictions(spark, preds, dest, header=False)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, preds.collect()), key=repr)
+    first_lines = [open(os.path.join(dest, f)).readline() for f in os.listdir(dest) if f.endswith(".csv")]
+    assert all(not line.startswith("id,") for line in first_lines)
+    with_header = publish_predictions(spark, preds, dest)
+    assert with_header.count() == 2
