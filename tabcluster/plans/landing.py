@@ -391,16 +391,17 @@ def append_batches(table: PartitionedTable, rows: DataFrame, work_dir: str) -> D
     first_check.write.mode("errorifexists").parquet(f"{work_dir}/first-check")
     first_check = spark.read.parquet(f"{work_dir}/first-check")
     candidates = first_check.where(F.col("reason").isNull()).select("batch_id")
-    undecided = pairs.join(candidates, "batch_id", "left_semi").join(order, "batch_id")
-    accepted_min = spark.createDataFrame([], T.StructType([T.StructField(ID, T.LongType()), T.StructField("acc", order.schema["key"].dataType)]))
+    # One table of (id, batch, key, state) pairs carries both the undecided batches and the ids accepted so
+    # far; it is written once per round.
+    state = pairs.join(candidates, "batch_id", "left_semi").join(order, "batch_id").withColumn("state", F.lit("undecided"))
+    state.write.mode("errorifexists").parquet(f"{work_dir}/state-0")
+    state = spark.read.parquet(f"{work_dir}/state-0")
     decisions = []
     step = 0
     while True:
         step += 1
-        undecided.write.mode("errorifexists").parquet(f"{work_dir}/undecided-{step}")
-        undecided = spark.read.parquet(f"{work_dir}/undecided-{step}")
-        if undecided.limit(1).count() == 0:
-            break
+        undecided = state.where(F.col("state") == "undecided").drop("state")
+        accepted_min = state.where(F.col("state") == "accepted").groupBy(ID).agg(F.min("key").alias("acc"))
         live = undecided.groupBy(ID).agg(F.min("key").alias("live")).join(accepted_min, ID, "full_outer")
         live = live.select(ID, "acc", F.least(F.col("live"), F.col("acc")).alias("live"))
         assessed = undecided.join(live, ID).groupBy("batch_id", "key").agg(
@@ -412,16 +413,18 @@ def append_batches(table: PartitionedTable, rows: DataFrame, work_dir: str) -> D
         ).where(F.col("status").isNotNull())
         status.write.mode("errorifexists").parquet(f"{work_dir}/status-{step}")
         status = spark.read.parquet(f"{work_dir}/status-{step}")
+        # The earliest undecided batch is always decided, so no decision means nothing was left undecided.
+        if status.limit(1).count() == 0:
+            break
         decisions.append(status)
-        newly_accepted = undecided.join(status.where(F.col("status") == "accepted"), "batch_id", "left_semi")
-        accepted_min = (
-            accepted_min.unionByName(newly_accepted.select(ID, F.col("key").alias("acc")))
-            .groupBy(ID)
-            .agg(F.min("acc").alias("acc"))
+        moved = undecided.join(status, "batch_id", "left").where(
+            F.col("status").isNull() | (F.col("status") == "accepted")
+        )
+        state = state.where(F.col("state") == "accepted").unionByName(
+            moved.select(ID, "batch_id", "key", F.coalesce(F.col("status"), F.lit("undecided")).alias("state"))
         )
-        accepted_min.write.mode("errorifexists").parquet(f"{work_dir}/accepted-{step}")
-        accepted_min = spark.read.parquet(f"{work_dir}/accepted-{step}")
-        undecided = undecided.join(status, "batch_id", "left_anti")
+        state.write.mode("errorifexists").parquet(f"{work_dir}/state-{step}")
+        state = spark.read.parquet(f"{work_dir}/state-{step}")
     decided = spark.createDataFrame([], "batch_id string, status string")
     for d in decisions:
         decided = decided.unionByName(d)
