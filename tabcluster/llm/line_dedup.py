@@ -27,14 +27,14 @@ def _shingles(line: Column) -> Column:
     return F.transform(found, lambda s: F.xxhash64(s))
 
 
-def _min_hashes(hashes: str) -> Column:
-    """HASHES min-hashes: the least shingle hash after flipping a fixed set of bits, another set for each band."""
+def _min_hashes(hashes: str) -> list[Column]:
+    """Columns ``m0``, ``m1``, ... with the min-hashes: the least shingle hash after flipping a fixed set of bits, another set for each column."""
     flips = [(k * 0x9E3779B97F4A7C15 + 0x1234567) % (1 << 64) - (1 << 63) for k in range(1, HASHES + 1)]
 
     def least(flip: int) -> Column:
         return F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(flip))))
 
-    return F.array(*map(least, flips))
+    return [least(flip).alias(f"m{i}") for i, flip in enumerate(flips)]
 
 
 def _lines(df: DataFrame) -> DataFrame:
@@ -44,8 +44,28 @@ def _lines(df: DataFrame) -> DataFrame:
     return each.where(F.col("line").rlike(r"\S")).select("doc", place.alias("place"), "line")
 
 
+def _parities(hashes: str) -> list[Column]:
+    """Four columns of 64 bits: for each of 256 slots, whether an odd number of the hashes fall in it."""
+
+    def parity(part: int) -> Column:
+        own = F.filter(hashes, lambda h: F.shiftright(h, 6).bitwiseAND(F.lit(3)) == part)
+        bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))
+        return F.aggregate(own, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(bit(h)))
+
+    return [parity(i).alias(f"p{i}") for i in range(4)]
+
+
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) of lines whose shingle sets are similar enough."""
+    """The pairs (``a``, ``b``) of lines whose shingle sets are similar enough.
+
+    Slots where the sets have shingles of unlike parity number at most the shingles not shared; pairs with too many
+    are dropped before their sets are fetched.
+    """
+    brief = if_small(stage(sets.select("line", F.size("shingles").alias("size"), *_parities("shingles")), "line-sketches"))
+    unlike = sum((F.bit_count(F.col(f"p.p{i}").bitwiseXOR(F.col(f"q.p{i}"))) for i in range(4)), F.lit(0))
+    near = (1 + SIMILARITY) * unlike <= (1 - SIMILARITY) * (F.col("p.size") + F.col("q.size"))
+    pairs = pairs.join(brief.alias("p"), F.col("a") == F.col("p.line")).join(brief.alias("q"), F.col("b") == F.col("q.line"))
+    pairs = pairs.where(near).select("a", "b")
     x = sets.select(F.col("line").alias("a"), F.col("shingles").alias("x"))
     y = sets.select(F.col("line").alias("b"), F.col("shingles").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
@@ -54,11 +74,12 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _groups(signed: DataFrame, source: DataFrame) -> DataFrame:
     """(``node``, ``component``) of lines that resemble others; ``signed`` has each different line and its min-hashes."""
-    bands = signed.select("line", F.posexplode("hashes").alias("band", "value"))
-    crowded = bands.groupBy("band", "value").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low != high")
-    met = bands.join(if_small(stage(crowded.select("band", "value"), "line-bands")), ["band", "value"])
-    agreeing = met.groupBy("line").agg(F.array_sort(F.collect_list(F.struct("band", "value"))).alias("met"))
-    pairs = F.flatten(F.transform("met", lambda x: F.transform(F.filter("met", lambda y: y["band"] > x["band"]), lambda y: F.xxhash64(x, y))))
+    # The flips make values of different columns differ, so a value alone tells where lines agree.
+    values = signed.select("line", F.explode(F.array(*[f"m{i}" for i in range(HASHES)])).alias("value"))
+    crowded = values.groupBy("value").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low != high")
+    met = values.join(if_small(stage(crowded.select("value"), "shared-values"), 1_500_000), "value")
+    agreeing = met.groupBy("line").agg(F.array_sort(F.collect_list("value")).alias("met"))
+    pairs = F.flatten(F.transform("met", lambda x: F.transform(F.filter("met", lambda y: y > x), lambda y: F.xxhash64(x, y))))
     buckets = stage(agreeing.select("line", F.explode(pairs).alias("bucket")), "line-buckets")
     crowded = buckets.groupBy("bucket").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low != high")
     hits = stage(buckets.join(crowded.select("bucket"), "bucket", "left_semi"), "bucket-lines")
@@ -98,8 +119,9 @@ def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text")
     doc = F.xxhash64(F.col(key), F.col(text))
     source = df.select(doc.alias("doc"), F.col(key).alias("key"), F.col(text).alias("text"))
     scanned = _lines(source).select("doc", "place", F.xxhash64("line").alias("line"), _shingles(F.col("line")).alias("shingles"))
-    scanned = stage(scanned.select("doc", "place", "line", _min_hashes("shingles").alias("hashes")), "lines")
-    groups = _groups(scanned.groupBy("line").agg(F.first("hashes").alias("hashes")), source)
+    scanned = stage(scanned.select("doc", "place", "line", *_min_hashes("shingles")), "lines")
+    # Equal lines have equal min-hashes.
+    groups = _groups(scanned.groupBy("line").agg(*[F.min(f"m{i}").alias(f"m{i}") for i in range(HASHES)]), source)
     grouped = (
         scanned.select("doc", "place", "line")
         .join(if_small(groups), F.col("line") == F.col("node"), "left")
