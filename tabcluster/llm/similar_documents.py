@@ -191,34 +191,47 @@ def _index(df: DataFrame, text: str, bits: np.ndarray) -> DataFrame:
     )
 
 
-def _parity(members: np.ndarray) -> bytes:
-    """For each of 512 slots, whether an odd number of the set's shingles fall in it."""
-    odd = np.bincount((members & np.uint64(511)).astype(np.int64), minlength=512) & 1
+def _parity(members: np.ndarray, slots: int) -> bytes:
+    """For each of ``slots`` slots, whether an odd number of the set's shingles fall in it."""
+    odd = np.bincount((members & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
-def _close(x: str, y: str) -> F.Column:
+def _close(x: str, y: str, column: str = "bits") -> F.Column:
     """False for pairs that cannot be similar: slots of unlike parity number at most the shingles not shared."""
-    unlike = sum((F.bit_count(F.col(f"{x}.bits")[i].bitwiseXOR(F.col(f"{y}.bits")[i])) for i in range(8)), F.lit(0))
+    if column == "bits":
+        unlike = sum((F.bit_count(F.col(f"{x}.bits")[i].bitwiseXOR(F.col(f"{y}.bits")[i])) for i in range(8)), F.lit(0))
+    else:
+        each = F.zip_with(f"{x}.{column}", f"{y}.{column}", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+        unlike = F.aggregate(each, F.lit(0), lambda n, b: n + b)
     return (100 + PERCENT) * unlike <= (100 - PERCENT) * (F.col(f"{x}.size") + F.col(f"{y}.size"))
 
 
 def _sketched(texts: DataFrame) -> DataFrame:
-    """(``node``, ``size``, ``bits``) of every text."""
+    """(``node``, ``size``, ``bits``, ``wide``) of every text: parities in 512 slots, and in 4096 for large sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [m for _, _, m in _sets(iter([batch]), "text")]
-            bits = np.frombuffer(b"".join(map(_parity, sets)), np.int64)
-            bounds = pa.array(np.arange(len(sets) + 1, dtype=np.int32) * 8)
             sizes = pa.array([len(m) for m in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("node"), sizes, pa.ListArray.from_arrays(bounds, pa.array(bits))], ["node", "size", "bits"])
+            columns = [batch.column("node"), sizes]
+            for slots in (512, 4096):
+                bits = np.frombuffer(b"".join(_parity(m, slots) for m in sets), np.int64)
+                bounds = np.arange(len(sets) + 1, dtype=np.int32) * (slots // 64)
+                columns.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(bits)))
+            yield pa.RecordBatch.from_arrays(columns, ["node", "size", "bits", "wide"])
 
-    return texts.mapInArrow(run, "node long, size long, bits array<long>")
+    return texts.mapInArrow(run, "node long, size long, bits array<long>, wide array<long>")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) of sets whose similarity, measured on their whole texts, is high enough."""
+def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) of sets whose similarity, measured on their whole texts, is high enough.
+
+    Texts are fetched only for pairs that their wide sketches leave open.
+    """
+    brief = sketches.select("node", "size", "wide")
+    pairs = pairs.join(brief.alias("p"), F.col("a") == F.col("p.node")).join(brief.alias("q"), F.col("b") == F.col("q.node"))
+    pairs = stage(pairs.where(_close("p", "q", "wide")).select("a", "b"), "near-pairs")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -313,7 +326,8 @@ def _links(rows: DataFrame, named: DataFrame, bits: np.ndarray) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
     )
     best = votes.groupBy("node").agg(F.max(F.struct("n", "leader")).alias("best"))
-    x, y = if_small(sketches).alias("x"), if_small(sketches).alias("y")
+    brief = sketches.select("node", "size", "bits")
+    x, y = if_small(brief).alias("x"), if_small(brief).alias("y")
     first = (
         best.select(F.col("best.leader").alias("a"), F.col("node").alias("b"))
         .join(x, F.col("a") == F.col("x.node"))
@@ -321,16 +335,16 @@ def _links(rows: DataFrame, named: DataFrame, bits: np.ndarray) -> DataFrame:
         .where(_close("x", "y"))
         .select("a", "b")
     )
-    links = stage(_verified(stage(first, "leader-pairs"), texts), "similar-pairs")
+    links = stage(_verified(stage(first, "leader-pairs"), sketches, texts), "similar-pairs")
 
     labelled = hits.select("key", "node").join(if_small(components(links)), "node", "left")
     labelled = labelled.withColumn("label", F.coalesce("component", "node")).drop("component")
     open_keys = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    rest = stage(labelled.join(open_keys.select("key"), "key", "left_semi").join(if_small(sketches), "node"), "open-keys")
+    rest = stage(labelled.join(open_keys.select("key"), "key", "left_semi").join(if_small(brief), "node"), "open-keys")
     across = (
         rest.alias("x")
         .join(rest.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.label") < F.col("y.label")) & _close("x", "y"))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         .distinct()
     )
-    return links.unionByName(stage(_verified(stage(across, "open-pairs"), texts), "similar-pairs"))
+    return links.unionByName(stage(_verified(stage(across, "open-pairs"), sketches, texts), "similar-pairs"))
