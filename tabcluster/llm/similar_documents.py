@@ -151,7 +151,7 @@ def index_keys(members: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _index(df: DataFrame, text: str, bits: np.ndarray) -> DataFrame:
-    """(``key``, ``node``, ``size``, ``common``): every different set once for each task that holds it."""
+    """(``key``, ``node``, ``common``): every different set once for each task that holds it."""
     shared = df.sparkSession.sparkContext.broadcast(bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,8 +165,8 @@ def _index(df: DataFrame, text: str, bits: np.ndarray) -> DataFrame:
                 values = np.concatenate([r[k] for r in rows] or [np.zeros(0, np.uint64)]).view(np.int64)
                 return pa.ListArray.from_arrays(pa.array(bounds), pa.array(values))
 
-            columns = [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int32()), lists(2), lists(3)]
-            return pa.RecordBatch.from_arrays(columns, ["node", "size", "rare", "common"])
+            columns = [pa.array([r[0] for r in rows], pa.int64()), lists(1), lists(2)]
+            return pa.RecordBatch.from_arrays(columns, ["node", "rare", "common"])
 
         for _, _, members in _sets(batches, text):
             node = set_key(members)
@@ -174,20 +174,20 @@ def _index(df: DataFrame, text: str, bits: np.ndarray) -> DataFrame:
                 continue
             seen.add(node)
             rare, common = index_keys(members, shared.value)
-            rows.append((node, len(members), rare, common))
+            rows.append((node, rare, common))
             size += len(rare) + len(common)
             if size > 500_000:
                 yield packed()
                 rows, size = [], 0
         yield packed()
 
-    found = df.select(text).mapInArrow(run, "node long, size int, rare array<long>, common array<long>")
+    found = df.select(text).mapInArrow(run, "node long, rare array<long>, common array<long>")
     keys = F.array(
         F.struct(F.lit(False).alias("common"), F.col("rare").alias("keys")),
         F.struct(F.lit(True).alias("common"), F.col("common").alias("keys")),
     )
-    return found.select("node", "size", F.explode(keys).alias("k")).select(
-        "node", "size", "k.common", F.explode("k.keys").alias("key")
+    return found.select("node", F.explode(keys).alias("k")).select(
+        "node", "k.common", F.explode("k.keys").alias("key")
     )
 
 
@@ -224,7 +224,12 @@ def _sketched(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "node long, size long, bits array<long>, wide array<long>")
 
 
-def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+def _texts(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """(``node``, ``text``) of the rows whose text ``sources`` names for a set."""
+    return rows.withColumn("text_key", F.xxhash64("text")).join(if_small(sources), "text_key").select("node", "text")
+
+
+def _verified(pairs: DataFrame, sketches: DataFrame, rows: DataFrame, sources: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) of sets whose similarity, measured on their whole texts, is high enough.
 
     Texts are fetched only for pairs that their wide sketches leave open.
@@ -232,6 +237,9 @@ def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFr
     brief = sketches.select("node", "size", "wide")
     pairs = pairs.join(brief.alias("p"), F.col("a") == F.col("p.node")).join(brief.alias("q"), F.col("b") == F.col("q.node"))
     pairs = stage(pairs.where(_close("p", "q", "wide")).select("a", "b"), "near-pairs")
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    texts = _texts(rows, stage(sources.join(involved, "node", "left_semi"), "near-sets"))
+    texts = stage(texts.groupBy("node").agg(F.first("text").alias("text")), "near-texts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -305,14 +313,8 @@ def _links(rows: DataFrame, named: DataFrame, bits: np.ndarray) -> DataFrame:
     )
     central = stage(hits.groupBy("node").agg(F.sum("company").alias("company")), "shared-sets")
     keys = central.select("node").join(named, "node").groupBy("node").agg(F.min("text_key").alias("text_key"))
-    texts = stage(
-        rows.withColumn("text_key", F.xxhash64("text"))
-        .join(if_small(stage(keys, "similar-sets")), "text_key")
-        .groupBy("node")
-        .agg(F.first("text").alias("text")),
-        "similar-texts",
-    )
-    sketches = stage(_sketched(texts), "set-sketches")
+    sources = stage(keys, "similar-sets")
+    sketches = stage(_sketched(_texts(rows, sources)).dropDuplicates(["node"]), "set-sketches")
 
     # The set that shares the most keys leads each of its keys; every set is compared with its most frequent leader.
     leaders = (
@@ -335,7 +337,7 @@ def _links(rows: DataFrame, named: DataFrame, bits: np.ndarray) -> DataFrame:
         .where(_close("x", "y"))
         .select("a", "b")
     )
-    links = stage(_verified(stage(first, "leader-pairs"), sketches, texts), "similar-pairs")
+    links = stage(_verified(stage(first, "leader-pairs"), sketches, rows, sources), "similar-pairs")
 
     labelled = hits.select("key", "node").join(if_small(components(links)), "node", "left")
     labelled = labelled.withColumn("label", F.coalesce("component", "node")).drop("component")
@@ -347,4 +349,4 @@ def _links(rows: DataFrame, named: DataFrame, bits: np.ndarray) -> DataFrame:
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         .distinct()
     )
-    return links.unionByName(stage(_verified(stage(across, "open-pairs"), sketches, texts), "similar-pairs"))
+    return links.unionByName(stage(_verified(stage(across, "open-pairs"), sketches, rows, sources), "similar-pairs"))
