@@ -1,9 +1,13 @@
 """Runs one job from the command line, for ``spark-submit``.
 
-    spark-submit --py-files tabcluster.zip -m tabcluster JOB DATA_DIR [--out PATH] [--format parquet|csv]
+    spark-submit --py-files tabcluster.zip tabcluster/__main__.py ingest SOURCE_CSV DESTINATION
+    spark-submit --py-files tabcluster.zip tabcluster/__main__.py mart LANDED_CSV DESTINATION
+    spark-submit --py-files tabcluster.zip tabcluster/__main__.py score MART DESTINATION --model MODEL
+    spark-submit --py-files tabcluster.zip tabcluster/__main__.py job NAME DATA_DIR [--out PATH]
 
-``JOB`` is the name of a job function in ``tabcluster.plans`` (for example ``score_nutrient_mart``). Its
-result is written to ``--out`` (replacing it) or, without ``--out``, its first rows are printed.
+``ingest`` lands a CSV drop, ``mart`` types and cleans a landed drop, ``score`` writes stamped predictions as CSV with
+a saved model. ``job`` calls a job function of ``tabcluster.plans`` (for example ``score_nutrient_mart``) on a folder of
+tables; its result is written to ``--out`` as Parquet, replacing it, or its first rows are printed.
 """
 
 from __future__ import annotations
@@ -24,23 +28,45 @@ def find_job(name: str):
     raise SystemExit(f"unknown job {name!r}")
 
 
+def run(spark: SparkSession, args: argparse.Namespace) -> None:
+    from tabcluster.operators.results import run_timestamp
+    from tabcluster.operators.typing import type_cells, typed_view
+    from tabcluster.plans import landing, mart, scoring
+    from tabcluster.schemas import MART
+    from tabcluster.sources.csv_io import read_csv_raw
+    from tabcluster.sources.models import load_model
+
+    if args.command == "ingest":
+        landing.ingest(spark, read_csv_raw(spark, args.source), args.destination, [args.source])
+    elif args.command == "mart":
+        typed = typed_view(type_cells(read_csv_raw(spark, args.source, multi_line=True)), [])
+        mart.write_mart(typed.where("not malformed"), args.destination, [args.source])
+    elif args.command == "score":
+        scored = scoring.score_mart(spark.read.schema(MART).parquet(args.source), load_model(spark, args.model), run_timestamp())
+        scoring.publish_predictions(spark, scored, args.destination, [args.source, args.model])
+    else:
+        result = find_job(args.name)(spark, args.data_dir)
+        if args.out:
+            result.write.mode("overwrite").parquet(args.out)
+        else:
+            result.show(20, truncate=False)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tabcluster", description="Run one tabcluster job.")
-    parser.add_argument("job")
-    parser.add_argument("data_dir")
-    parser.add_argument("--out")
-    parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    commands = parser.add_subparsers(dest="command", required=True)
+    for name in ("ingest", "mart", "score"):
+        command = commands.add_parser(name)
+        command.add_argument("source")
+        command.add_argument("destination")
+        if name == "score":
+            command.add_argument("--model", required=True)
+    job = commands.add_parser("job")
+    job.add_argument("name")
+    job.add_argument("data_dir")
+    job.add_argument("--out")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"tabcluster-{args.job}").getOrCreate()
-    result = find_job(args.job)(spark, args.data_dir)
-    if args.out:
-        writer = result.write.mode("overwrite")
-        if args.format == "csv":
-            writer.option("header", "true").csv(args.out)
-        else:
-            writer.parquet(args.out)
-    else:
-        result.show(20, truncate=False)
+    run(SparkSession.builder.appName(f"tabcluster-{args.command}").getOrCreate(), args)
 
 
 if __name__ == "__main__":

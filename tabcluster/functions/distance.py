@@ -69,11 +69,17 @@ def _array_nearest(xs: Sequence[Column], centers: Sequence[Sequence[float]]) ->
 def nearest(
     cols: Sequence[str], centers: Sequence[Sequence[float]], scale: Sequence[float] | None = None
 ) -> tuple[Column, Column]:
-    """(zero-based index of the nearest center as INT, its squared distance) for the row's features."""
+    """(zero-based index of the nearest center as INT, its squared distance) for the row's features.
+
+    A row with a NULL or NaN feature has no nearest center and fails the job, whatever the size of the model.
+    """
     if not centers:
         raise ValueError("a model needs at least one center")
     xs = model_inputs(cols, scale)
     if len(centers) * len(cols) > UNROLL_LIMIT:
-        return _array_nearest(xs, centers)
-    index, best = _argmin(squared_distances(xs, centers))
-    return index.cast("int"), best
+        index, best = _array_nearest(xs, centers)
+    else:
+        index, best = _argmin(squared_distances(xs, centers))
+    known = reduce(lambda a, b: a & b, [x.isNotNull() & ~F.isnan(x) for x in xs])
+    missing = F.raise_error(F.lit("a feature to score is NULL or NaN"))
+    return F.when(known, index.cast("int")).otherwise(missing.cast("int")), F.when(known, best).otherwise(missing.cast("double"))

@@ -16,10 +16,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole-cell patterns (Java regular expressions).
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-SPECIAL_PATTERN = r"^(?i)[+-]?(nan|inf|infinity)$"
-MEASURE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+SPECIAL_PATTERN = r"^(?i)[+-]?(nan|inf|infinity)\z"
+MEASURE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))\z"
 
 
 def trim_blank(c: Column | str) -> Column:

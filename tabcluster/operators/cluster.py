@@ -28,17 +28,13 @@ from tabcluster.sources.models import ClusterModel
 SOLVER = "row"
 
 
-def spread_for_iterations(df: DataFrame) -> DataFrame:
-    """``df`` with at least as many partitions as the cluster's default parallelism.
+def in_partitions(df: DataFrame, partitions: int | None) -> DataFrame:
+    """``df`` dealt into ``partitions``, or as it is without a number.
 
-    MLlib training reads its input once per iteration, so an input with fewer partitions than there are
-    cores (a few large files) is spread once by a round-robin repartition; an input that already has
-    enough partitions is left as it is and costs no shuffle.
+    MLlib reads its input once per iteration and its result depends on how the rows are dealt, so the number is the
+    caller's choice and never follows from the cluster.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return df if partitions is None else df.repartition(partitions)
 
 
 def assign_clusters(df: DataFrame, model: ClusterModel, out: str = PREDICTION) -> DataFrame:
@@ -156,13 +152,14 @@ def fit_kmeans(
     tol: float = 1e-4,
     scale: Sequence[float] | None = None,
     model_id: str = "trained",
+    partitions: int | None = None,
 ):
     """Trains MLlib k-means on the (optionally scaled) features. Returns (ClusterModel, MLlib model)."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     xs = model_inputs(cols, scale)
-    vectors = spread_for_iterations(df.select(array_to_vector(F.array(*xs)).alias("features")))
+    vectors = in_partitions(df.select(array_to_vector(F.array(*xs)).alias("features")), partitions)
     km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", distanceMeasure="euclidean", solver=SOLVER)
     fitted = km.fit(vectors)
     centers = tuple(tuple(float(v) for v in c) for c in fitted.clusterCenters())
@@ -247,6 +244,7 @@ def training_cost_by_k(
     max_iter: int = 20,
     tol: float = 1e-4,
     parallelism: int = 3,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Trains one model per k on the same persisted vectors and reports each model's cost.
 
@@ -259,7 +257,7 @@ def training_cost_by_k(
     from pyspark.ml.functions import array_to_vector
     from pyspark.util import inheritable_thread_target
 
-    vectors = spread_for_iterations(df.select(array_to_vector(F.array(*[F.col(c) for c in cols])).alias("features"))).persist(
+    vectors = in_partitions(df.select(array_to_vector(F.array(*[F.col(c) for c in cols])).alias("features")), partitions).persist(
         StorageLevel.MEMORY_AND_DISK
     )
 

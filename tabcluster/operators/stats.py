@@ -54,6 +54,11 @@ def missing_value_report(df: DataFrame, cols: Sequence[str] = FEATURES) -> DataF
     return _rows_per_feature(df.agg(*aggs), cols, fields)
 
 
+def _whole(x: Column) -> Column:
+    """The largest whole number up to ``x`` as DOUBLE; from 2**53 on, every double is whole."""
+    return F.when(F.abs(x) < float(2**53), F.floor(x).cast("double")).otherwise(x)
+
+
 def histogram(df: DataFrame, widths: dict[str, float]) -> DataFrame:
     """Rows per feature and fixed-width bin; infinite values share one bin with ``bin_start`` NULL.
 
@@ -63,7 +68,7 @@ def histogram(df: DataFrame, widths: dict[str, float]) -> DataFrame:
     pairs = []
     for c, w in widths.items():
         x = F.col(c)
-        start = F.when(x.isin(INF, -INF), F.lit(None)).otherwise(F.floor(x / F.lit(float(w))).cast("double") * F.lit(float(w)) + F.lit(0.0))
+        start = F.when(x.isin(INF, -INF), F.lit(None)).otherwise(_whole(x / F.lit(float(w))) * F.lit(float(w)) + F.lit(0.0))
         pairs.append(F.struct(F.lit(c).alias("feature"), start.alias("bin_start")))
     return (
         df.select(F.inline(F.array(*pairs)))

@@ -15,6 +15,7 @@ from tabcluster.plans.duckdb_sql import clean_cte, score_cte
 from tabcluster.plans.mart import write_mart
 from tabcluster.plans.scoring import publish_predictions, score_mart
 from tabcluster.schemas import FEATURES, ID, PRODUCT_ROWS, RAW_CELLS
+from tabcluster.sources import storage
 from tabcluster.sources.catalog import PartitionedTable
 from tabcluster.sources.csv_io import read_csv_raw, write_csv
 from tabcluster.sources.models import ClusterModel
@@ -45,7 +46,7 @@ def ingest(spark: SparkSession, source: DataFrame, destination: str, inputs=())
     """
     write_csv(trim_cells(source, [c for c in CELLS if c in source.columns]), destination, header=True, inputs=inputs)
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in source.schema.fields])
-    back = read_csv_raw(spark, destination, text_schema)
+    back = read_csv_raw(spark, destination, text_schema, multi_line=True)
     return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in source.schema.fields])
 
 
@@ -67,13 +68,13 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sql_int(c: str) -> str:
-    return f"regexp_full_match({c}, '{INTEGER_PATTERN[1:-1]}')"
+    return f"regexp_full_match({c}, '{INTEGER_PATTERN[1:-2]}')"
 
 
 def _sql_dec(c: str) -> str:
-    special = SPECIAL_PATTERN.replace("^(?i)", "").replace("$", "")
+    special = SPECIAL_PATTERN.replace("^(?i)", "").replace(r"\z", "")
     return (
-        f"(NOT {_sql_int(c)} AND (regexp_full_match({c}, '{DECIMAL_PATTERN[1:-1]}') "
+        f"(NOT {_sql_int(c)} AND (regexp_full_match({c}, '{DECIMAL_PATTERN[1:-2]}') "
         f"OR regexp_full_match(lower({c}), '{special}')))"
     )
 
@@ -97,23 +98,27 @@ def read_with_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows with an unparseable id or measure, naming the first bad column and its cell as stored."""
-    typed = type_cells(_raw(spark, data_dir))
-    return typed.where("malformed").select(*RAW_KEY, "bad_column", "bad_value")
+    """Raw rows with an unparseable id or measure, naming the first bad column and its cell as stored.
+
+    They are written beside the clean rows and read back.
+    """
+    return split_good_bad(type_cells(_raw(spark, data_dir)), new_work_dir(spark, "typed"))[1]
 
 
-def split_good_bad(typed: DataFrame, good_dir: str, quarantine_dir: str) -> tuple[DataFrame, DataFrame]:
+def split_good_bad(typed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Writes typed good rows and quarantined bad rows (with their reason) side by side; returns both.
 
+    One pass types and writes all rows, in sub-folders by whether they are malformed.
+
     Rows keep whichever of ``source_file`` and ``line_no`` they carry, so quarantined rows can be traced.
     """
     spark = typed.sparkSession
     keys = [c for c in RAW_KEY if c in typed.columns]
-    typed.where(~F.col("malformed")).transform(lambda d: typed_view(d, keys)).drop("malformed").write.mode(
-        "overwrite"
-    ).parquet(good_dir)
-    typed.where("malformed").select(*keys, "bad_column", "bad_value").write.mode("overwrite").parquet(quarantine_dir)
-    return spark.read.parquet(good_dir), spark.read.parquet(quarantine_dir)
+    rows = typed_view(typed, [*keys, "bad_column", "bad_value"])
+    rows.write.mode("overwrite").partitionBy("malformed").parquet(folder)
+    written = spark.read.schema(rows.schema).parquet(folder)
+    reason = ["bad_column", "bad_value"]
+    return written.where("not malformed").drop("malformed", *reason), written.where("malformed").select(*keys, *reason)
 
 
 def clean_and_score_drop(spark: SparkSession, source: DataFrame, model: ClusterModel, work: str, run_ts: str, inputs=()) -> DataFrame:
@@ -122,16 +127,17 @@ def clean_and_score_drop(spark: SparkSession, source: DataFrame, model: ClusterM
     Land the raw copy, type it, quarantine bad rows with their reason, write the mart of the good rows,
     score it and export stamped predictions as header CSV. An exception in any stage stops the chain.
     """
-    landed = ingest(spark, source, f"{work}/raw", inputs)
-    good, _ = split_good_bad(type_cells(landed), f"{work}/typed", f"{work}/quarantine")
+    cells = {c: F.btrim(F.col(c), F.lit(" \t\n\x0b\f\r")) for c in CELLS if c in source.columns}
+    landed = ingest(spark, source.withColumns(cells), f"{work}/raw", inputs)
+    good, _ = split_good_bad(type_cells(landed), f"{work}/typed")
     mart = write_mart(good, f"{work}/mart", inputs)
-    return publish_predictions(spark, score_mart(mart, model, run_ts), f"{work}/predictions", inputs)
+    return publish_predictions(spark, score_mart(mart, model, run_ts), f"{work}/predictions", inputs, header=True)
 
 
 def clean_and_score_csv(spark: SparkSession, source_csv: str, model: ClusterModel, destination: str, run_ts: str | None = None) -> DataFrame:
     """The whole chain from a CSV file or folder with a header to stamped predictions under ``destination``.
 
-    ``destination`` receives the stages' folders (raw, typed, quarantine, mart, predictions); the returned
+    ``destination`` receives the stages' folders (raw, typed, mart, predictions); the returned
     DataFrame is the exported predictions read back.
     """
     from tabcluster.operators.results import run_timestamp
@@ -150,10 +156,10 @@ def run_clean_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def _bad_sql(c: str, is_id: bool) -> str:
     t = _trimmed_sql(c)
     if is_id:
-        return f"({t} IS NOT NULL AND (NOT regexp_full_match({t}, '{INTEGER_PATTERN[1:-1]}') OR TRY_CAST({t} AS BIGINT) IS NULL))"
-    special = SPECIAL_PATTERN.replace("^(?i)", "").replace("$", "")
+        return f"({t} IS NOT NULL AND (NOT regexp_full_match({t}, '{INTEGER_PATTERN[1:-2]}') OR TRY_CAST({t} AS BIGINT) IS NULL))"
+    special = SPECIAL_PATTERN.replace("^(?i)", "").replace(r"\z", "")
     return (
-        f"({t} IS NOT NULL AND NOT regexp_full_match({t}, '{DECIMAL_PATTERN[1:-1]}') "
+        f"({t} IS NOT NULL AND NOT regexp_full_match({t}, '{DECIMAL_PATTERN[1:-2]}') "
         f"AND NOT regexp_full_match(lower({t}), '{special}'))"
     )
 
@@ -293,14 +299,24 @@ def latest_rows(table: PartitionedTable) -> DataFrame:
     folder is read as it is, without resolving.
     """
     folders = (table.manifest() or {}).get(_ROWS_PARTITION, [])
-    if len(folders) <= 1:
-        return table.read()
-    return latest_by_key(table.read(), ID, LATEST_ORDER)
+    rows = table.read_folders(folders)
+    return rows if len(folders) <= 1 else latest_by_key(rows, ID, LATEST_ORDER)
 
 
-def compact(table: PartitionedTable) -> None:
-    """Rewrites the merged folders as one folder of resolved rows, published atomically."""
-    table.replace(latest_rows(table), F.lit(_ROWS_PARTITION), [_ROWS_PARTITION])
+def compact(table: PartitionedTable, share: float = 0.25) -> None:
+    """Resolves merged folders into one, published atomically; folders merged meanwhile stay.
+
+    The first folder is the table's base. It is rewritten only when the folders after it have grown to ``share`` of
+    its size; until then only those are resolved, so the cost follows what was merged.
+    """
+    folders = (table.manifest() or {}).get(_ROWS_PARTITION, [])
+    if len(folders) < 2:
+        return
+    base, *later = (storage.stored_bytes(table.spark, f"{table.path}/{f}") for f in folders)
+    if sum(later) < share * base:
+        folders = folders[1:]
+    if len(folders) > 1:
+        table.rewrite(latest_by_key(table.read_folders(folders), ID, LATEST_ORDER), _ROWS_PARTITION, folders)
 
 
 def upsert_latest_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -449,15 +465,19 @@ def resume_unscored(spark: SparkSession, rows: DataFrame, manifest: PartitionedT
     """Cleans and scores the batches the manifest does not show as scored, logs them and marks them scored.
 
     A batch is unscored when its latest manifest row (by landed_at) is not 'scored' or it has none. The
-    rows of those batches are cleaned as one batch (means over them only) and scored. The log is rewritten
-    with ``run_id`` replaced by these rows, then the manifest gains a 'scored' row per batch; a rerun after a
-    stop between the two steps finds the same batches and writes the same log, so no row is added twice.
-    With nothing left to score, nothing is written. Each resume should use its own ``run_id``.
+    rows of those batches are cleaned as one batch (means over them only) and scored. Their predictions become one
+    partition of the log, named by ``run_id`` and the number of resumes that it completed; then the manifest gains a
+    'scored' row per batch. A rerun after a stop between the two steps replaces that partition, and a later resume
+    adds another. With nothing left to score, nothing is written.
     """
     from tabcluster.operators.clean import build_mart
-    from tabcluster.plans.logs import replace_run
+    from tabcluster.plans.logs import resumed_partition, stamped
 
-    latest = manifest.read().groupBy("batch_id").agg(F.max(F.struct("landed_at", "status")).alias("l"))
+    completed = sum(name.startswith(f"{resumed_partition(run_id, '')}") for name in manifest.partitions())
+    partition = resumed_partition(run_id, completed)
+    latest = manifest.read().groupBy("batch_id").agg(
+        F.max(F.struct("landed_at", "status", "source_file", "claimed_rows")).alias("l")
+    )
     done = latest.where(F.col("l.status") == "scored").select("batch_id")
     todo_rows = rows.join(done, "batch_id", "left_anti")
     todo_rows.write.mode("errorifexists").parquet(f"{work_dir}/rows")
@@ -465,13 +485,13 @@ def resume_unscored(spark: SparkSession, rows: DataFrame, manifest: PartitionedT
     if todo_rows.limit(1).count() == 0:
         return log.read().where(F.col("run_id") == run_id)
     scored = score_mart(build_mart(todo_rows), model, run_ts)
-    replace_run(log, scored, run_id, run_ts)
-    marks = todo_rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).select(
+    log.replace(stamped(scored, run_id, run_ts), F.lit(partition), [partition])
+    marks = todo_rows.select("batch_id").distinct().join(latest, "batch_id", "left").select(
         "batch_id",
-        F.lit(None).cast("string").alias("source_file"),
+        F.col("l.source_file").alias("source_file"),
         F.current_timestamp().alias("landed_at"),
-        F.col("n").cast("long").alias("claimed_rows"),
+        F.col("l.claimed_rows").alias("claimed_rows"),
         F.lit("scored").alias("status"),
     )
-    manifest.append(marks)
+    manifest.append(marks, F.lit(partition))
     return log.read().where(F.col("run_id") == run_id)

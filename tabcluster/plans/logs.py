@@ -49,14 +49,16 @@ PREDICTION_CHANGES_BETWEEN_RUNS_SQL = (
 def latest_prediction_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged id with the distinct predictions of its latest run (greatest run_ts, then run_id)."""
     log = _log(spark, data_dir).where(F.col("id").isNotNull())
-    per_run = log.groupBy("id", "run_ts", "run_id").agg(F.array_sort(F.collect_set("prediction")).alias("predictions"))
+    per_run = log.groupBy("id", "run_id").agg(
+        F.max("run_ts").alias("run_ts"), F.array_sort(F.collect_set("prediction")).alias("predictions")
+    )
     latest = per_run.groupBy("id").agg(F.max(F.struct("run_ts", "run_id", "predictions")).alias("l"))
     return latest.select("id", F.col("l.run_id").alias("run_id"), F.col("l.run_ts").alias("run_ts"), F.col("l.predictions").alias("predictions"))
 
 
 LATEST_PREDICTION_PER_ID_SQL = (
-    "WITH r AS (SELECT id, run_ts, run_id, list_sort(list(DISTINCT prediction)) AS predictions FROM prediction_log "
-    "WHERE id IS NOT NULL GROUP BY id, run_ts, run_id) "
+    "WITH r AS (SELECT id, max(run_ts) AS run_ts, run_id, list_sort(list(DISTINCT prediction)) AS predictions FROM prediction_log "
+    "WHERE id IS NOT NULL GROUP BY id, run_id) "
     "SELECT id, run_id, run_ts, predictions FROM r QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_ts DESC, run_id DESC) = 1"
 )
 
@@ -150,7 +152,12 @@ def log_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, PREDICTION_LOG)
 
 
-def _stamped(predictions: DataFrame, run_id: str, run_ts: str) -> DataFrame:
+def resumed_partition(run_id: str, number: int | str) -> str:
+    """The log partition of a run's resume number ``number``."""
+    return f"{run_id}/resume-{number}"
+
+
+def stamped(predictions: DataFrame, run_id: str, run_ts: str) -> DataFrame:
     check_run_text(run_id, "run_id")
     check_run_text(run_ts, "run_ts")
     return predictions.select(
@@ -163,7 +170,7 @@ def _stamped(predictions: DataFrame, run_id: str, run_ts: str) -> DataFrame:
 
 def append_run(log: PartitionedTable, predictions: DataFrame, run_id: str, run_ts: str) -> None:
     """Appends one run's (id, prediction) rows with its run id and time; nothing is overwritten."""
-    log.append(_stamped(predictions, run_id, run_ts), F.col("run_id"))
+    log.append(stamped(predictions, run_id, run_ts), F.col("run_id"))
 
 
 def replace_run(log: PartitionedTable, predictions: DataFrame, run_id: str, run_ts: str) -> None:
@@ -172,4 +179,5 @@ def replace_run(log: PartitionedTable, predictions: DataFrame, run_id: str, run_
     The new rows are written beside the old ones and the log's manifest then switches the run to them, so
     readers see the old run or the new one, and running it again with the same rows gives the same log.
     """
-    log.replace(_stamped(predictions, run_id, run_ts), F.col("run_id"), [run_id])
+    resumed = [p for p in log.partitions() if p.startswith(resumed_partition(run_id, ""))]
+    log.replace(stamped(predictions, run_id, run_ts), F.col("run_id"), [run_id, *resumed])

@@ -15,7 +15,8 @@ from tabcluster.plans.common import clean_rows, product_rows
 from tabcluster.plans.duckdb_sql import clean_cte
 from tabcluster.schemas import FEATURES, ID, MART
 from tabcluster.sources.csv_io import read_csv_typed, write_csv
-from tabcluster.sources.storage import new_work_dir, refuse_overlap
+from tabcluster.sources.models import save_scale
+from tabcluster.sources.storage import exists, new_work_dir, refuse_overlap
 from tabcluster.sources.tables import table_path
 
 _FEATURE_LIST = ", ".join(FEATURES)
@@ -28,10 +29,13 @@ def write_mart(source: DataFrame, destination: str, inputs: list[str] | tuple[st
     """
     spark = source.sparkSession
     refuse_overlap(spark, destination, list(inputs))
-    mart = build_mart(source)
-    mart.select(F.col(ID).cast("bigint").alias(ID), *[F.col(c).cast("double") for c in FEATURES]).write.mode(
-        "overwrite"
-    ).parquet(destination)
+    mart = build_mart(source).select(F.col(ID).cast("bigint").alias(ID), *[F.col(c).cast("double") for c in FEATURES])
+    if exists(spark, destination):
+        # Computed into a fresh folder first, so a job that fails leaves the earlier mart as it was.
+        staged = new_work_dir(spark, "staged-mart")
+        mart.write.parquet(staged)
+        mart = spark.read.schema(mart.schema).parquet(staged)
+    mart.write.mode("overwrite").parquet(destination)
     return spark.read.schema(MART).parquet(destination)
 
 
@@ -87,9 +91,14 @@ ASSEMBLE_FEATURE_VECTORS_SQL = f"WITH {clean_cte()} SELECT id, [{_FEATURE_LIST}]
 
 
 def scale_features_by_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each mart feature divided by its sample standard deviation over the mart (0 where that is 0)."""
+    """Each mart feature divided by its sample standard deviation over the mart (0 where that is 0).
+
+    The deviations are kept beside models, for :func:`tabcluster.sources.models.load_scale`.
+    """
     mart = build_mart(product_rows(spark, data_dir))
-    return scale_by(mart, sample_stddevs(mart)).select(ID, *FEATURES)
+    deviations = sample_stddevs(mart)
+    save_scale(spark, new_work_dir(spark, "scale"), deviations)
+    return scale_by(mart, deviations).select(ID, *FEATURES)
 
 
 SCALE_FEATURES_BY_STDDEV_SQL = (

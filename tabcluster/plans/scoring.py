@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from tabcluster.plans.mart import write_mart
 from tabcluster.schemas import FEATURES, ID, PREDICTIONS
 from tabcluster.sources.csv_io import export_predictions as write_predictions
 from tabcluster.sources.models import ClusterModel
-from tabcluster.sources.storage import new_work_dir
+from tabcluster.sources.storage import new_work_dir, refuse_overlap
 from tabcluster.sources.tables import table_path
 
 
@@ -43,9 +45,16 @@ def score_nutrient_mart(spark: SparkSession, data_dir: str, model_id: str = BASE
 SCORE_NUTRIENT_MART_SQL = f"WITH {clean_cte()}, {score_cte('km-base-v1')} SELECT id, prediction, '2025-01-01 00:00:00' AS run_ts FROM scored"
 
 
-def publish_predictions(spark: SparkSession, predictions: DataFrame, destination: str, inputs=(), header: bool | None = None) -> DataFrame:
-    """Replaces ``destination`` with the predictions as CSV and returns them read back."""
-    write_predictions(predictions, destination, header=header, inputs=inputs)
+def publish_predictions(spark: SparkSession, predictions: DataFrame, destination: str, inputs: Sequence[str], header: bool | None = None) -> DataFrame:
+    """Replaces ``destination`` with the predictions as CSV and returns them read back.
+
+    ``inputs`` names every path that the predictions are read from. They are computed into a fresh folder first, so
+    a job that fails leaves the earlier output as it was.
+    """
+    refuse_overlap(spark, destination, inputs)
+    staged = new_work_dir(spark, "staged-predictions")
+    predictions.write.parquet(staged)
+    write_predictions(spark.read.schema(predictions.schema).parquet(staged), destination, inputs, header)
     use_header = header if header is not None else not destination.startswith("hdfs://")
     return spark.read.schema(PREDICTIONS).option("header", "true" if use_header else "false").csv(destination)
 
@@ -73,14 +82,15 @@ PREVIEW_PREDICTIONS_SQL = (
 
 
 def rerun_scoring(spark: SparkSession, source: DataFrame, model: ClusterModel, mart_dir: str, predictions_dir: str,
-                  run_ts: str, inputs=()) -> DataFrame:
+                  run_ts: str, inputs: Sequence[str]) -> DataFrame:
     """Cleans and scores, replacing whatever a stopped attempt left in the mart and prediction folders.
 
     Both folders are overwritten as a whole, so no file of an earlier attempt survives, and the prediction
     folder is only read after its write job committed. Running it again gives the same output.
     """
+    refuse_overlap(spark, predictions_dir, [mart_dir, *inputs])
     mart = write_mart(source, mart_dir, inputs)
-    return publish_predictions(spark, score_mart(mart, model, run_ts), predictions_dir, inputs)
+    return publish_predictions(spark, score_mart(mart, model, run_ts), predictions_dir, [mart_dir, *inputs])
 
 
 def assign_nearest_center(spark: SparkSession, data_dir: str, model_id: str = BASE_MODEL) -> DataFrame:

@@ -74,14 +74,14 @@ def stream_cluster_counts_by_window(spark: SparkSession, data_dir: str) -> DataF
     work = new_work_dir(spark, "stream-windows")
     model = named_model(spark, data_dir, BASE_MODEL)
     jobs.run_cluster_counts_by_window(_products(spark, data_dir), model, f"{work}/windows", f"{work}/checkpoint")
-    return spark.read.schema(jobs.WINDOW_COUNTS).parquet(f"{work}/windows")
+    return read_latest(spark, f"{work}/windows", jobs.WINDOW_COUNTS, ["window_start", "window_end", "prediction"])
 
 
 def stream_dedupe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record stream without repeated landed lines."""
     work = new_work_dir(spark, "stream-dedupe")
     jobs.run_dedupe_rows(_products(spark, data_dir), f"{work}/rows", f"{work}/checkpoint")
-    return spark.read.schema(PRODUCT_ROWS).parquet(f"{work}/rows")
+    return read_rows(spark, f"{work}/rows", PRODUCT_ROWS)
 
 
 STREAM_DEDUPE_ROWS_SQL = "SELECT DISTINCT * FROM nutrient_rows"

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,6 @@ from pyspark.sql import types as T
 
 from tabcluster.sources import storage
 
-
-
 _MANIFEST = "_manifest"
 
 # Manifest name of the partition holding rows whose partition key is NULL.
@@ -53,10 +52,19 @@ class PartitionedTable:
 
     def create_if_absent(self) -> None:
         if not self.exists():
-            self._publish({})
-
-    def _publish(self, manifest: dict[str, list[str]]) -> None:
-        storage.publish_next(self.spark, f"{self.path}/{_MANIFEST}", json.dumps(manifest, sort_keys=True))
+            self._change(lambda manifest: manifest)
+
+    def _change(self, edit: Callable[[dict[str, list[str]]], dict[str, list[str]]]) -> None:
+        """Publishes ``edit`` of the newest manifest; when another writer publishes first, edits theirs instead."""
+        log = f"{self.path}/{_MANIFEST}"
+        while True:
+            number, text = storage.read_latest(self.spark, log)
+            changed = edit(json.loads(text) if text else {})
+            try:
+                storage.publish_next(self.spark, log, json.dumps(changed, sort_keys=True), after=number)
+                return
+            except storage.ConcurrentPublish:
+                continue
 
     def partitions(self) -> list[str]:
         return sorted(self.manifest() or {})
@@ -66,10 +74,13 @@ class PartitionedTable:
         if manifest is None:
             raise FileNotFoundError(f"table at {self.path!r} has not been created")
         wanted = manifest if partitions is None else {k: v for k, v in manifest.items() if k in set(partitions)}
-        folders = [f"{self.path}/{f}" for fs in wanted.values() for f in fs]
+        return self.read_folders([f for fs in wanted.values() for f in fs])
+
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        """The rows of some of the folders that the manifest names."""
         if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{f}" for f in folders])
 
     def _write(self, df: DataFrame, key: Column) -> tuple[str, list[str]]:
         """Writes ``df`` split by ``key`` into a new version folder; returns it and the keys written."""
@@ -97,10 +108,11 @@ class PartitionedTable:
         key = F.lit(DEFAULT_PARTITION) if key is None else key
         self.create_if_absent()
         version, keys = self._write(df, key)
-        manifest = self.manifest() or {}
-        for k in keys:
-            manifest.setdefault(k, []).append(self._folder(version, k))
-        self._publish(manifest)
+
+        def add(manifest: dict[str, list[str]]) -> dict[str, list[str]]:
+            return manifest | {k: [*manifest.get(k, []), self._folder(version, k)] for k in keys}
+
+        self._change(add)
 
     def replace(self, df: DataFrame, key: Column, partitions: list[str]) -> None:
         """Makes ``df`` the whole content of ``partitions``; a listed partition without rows becomes empty."""
@@ -109,7 +121,24 @@ class PartitionedTable:
         stray = set(keys) - set(partitions)
         if stray:
             raise ValueError(f"rows for partitions not being replaced: {sorted(stray)[:5]}")
-        manifest = self.manifest() or {}
-        for k in partitions:
-            manifest[k] = [self._folder(version, k)] if k in keys else []
-        self._publish({k: v for k, v in manifest.items() if v})
+
+        def switch(manifest: dict[str, list[str]]) -> dict[str, list[str]]:
+            kept = {k: v for k, v in manifest.items() if k not in partitions}
+            return kept | {k: [self._folder(version, k)] for k in keys}
+
+        self._change(switch)
+
+    def rewrite(self, df: DataFrame, partition: str, folders: list[str]) -> None:
+        """Puts ``df`` in place of ``folders`` of a partition; folders added to it meanwhile stay."""
+        version, keys = self._write(df, F.lit(partition))
+        new = [self._folder(version, k) for k in keys]
+
+        def swap(manifest: dict[str, list[str]]) -> dict[str, list[str]]:
+            held = manifest.get(partition, [])
+            if not set(folders) <= set(held):
+                raise storage.ConcurrentPublish(f"partition {partition!r} was rewritten by another writer")
+            at = held.index(folders[0]) if folders else len(held)
+            rest = [f for f in held if f not in folders]
+            return manifest | {partition: [*rest[:at], *new, *rest[at:]]}
+
+        self._change(swap)

@@ -18,9 +18,12 @@ from tabcluster.sources.storage import refuse_overlap
 _NO_TRIM = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def read_csv_raw(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Reads CSV with a header, every column as text. ``schema`` (all strings) skips the header pass."""
-    reader = spark.read.option("header", "true").option("multiLine", "true").options(**_NO_TRIM)
+def read_csv_raw(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
+    """Reads CSV with a header, every column as text. ``schema`` (all strings) skips the header pass.
+
+    ``multi_line`` accepts line breaks inside quoted cells; each file is then read by one task, else by several.
+    """
+    reader = spark.read.option("header", "true").option("multiLine", multi_line).options(**_NO_TRIM)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -53,6 +56,6 @@ def wants_header(destination: str, header: bool | None = None) -> bool:
     return not destination.startswith("hdfs://")
 
 
-def export_predictions(df: DataFrame, destination: str, header: bool | None = None, inputs: Sequence[str] = ()) -> None:
+def export_predictions(df: DataFrame, destination: str, inputs: Sequence[str], header: bool | None = None) -> None:
     """Writes stamped predictions, choosing the header from the destination's scheme."""
     write_csv(df, destination, header=wants_header(destination, header), inputs=inputs)

@@ -24,8 +24,6 @@ from tabcluster.functions.distance import nearest
 from tabcluster.sources import storage
 from tabcluster.schemas import FEATURES
 
-# Largest number of centers a model may declare; guards every collect of centers to the driver.
-MAX_CENTERS = 100_000
 
 MODEL_CLASS = "org.apache.spark.ml.clustering.KMeansModel"
 
@@ -77,7 +75,7 @@ def load_from_tables(models: DataFrame, centers: DataFrame, model_id: str) -> Cl
         raise ModelError(f"model {model_id!r} is declared more than once")
     meta = rows[0]
     k = int(meta["k"])
-    if not 0 < k <= MAX_CENTERS:
+    if k < 1:
         raise ModelError(f"model {model_id!r} declares k={k}")
     features = tuple(meta["features"] or ())
     got = (
@@ -201,3 +199,15 @@ def load_model(spark: SparkSession, path: str) -> ClusterModel:
     if any(len(c) != len(model.features) for c in centers):
         raise ModelError(f"model at {path!r}: centers do not match its features")
     return model
+
+
+def save_scale(spark: SparkSession, path: str, scale: dict[str, float]) -> None:
+    """Writes the divisor of each feature to the new folder ``path``, as a scaled model's row holds them."""
+    row = (list(scale), [float(v) for v in scale.values()])
+    spark.createDataFrame([row], "features array<string>, scale array<double>").write.parquet(path)
+
+
+def load_scale(spark: SparkSession, path: str) -> dict[str, float]:
+    """The divisors that :func:`save_scale` wrote."""
+    row = spark.read.parquet(path).first()
+    return dict(zip(row.features, row.scale, strict=True))

@@ -112,15 +112,18 @@ def _latest_number(spark: SparkSession, folder: str) -> int:
     return 0
 
 
-def publish_next(spark: SparkSession, folder: str, text: str) -> int:
+def publish_next(spark: SparkSession, folder: str, text: str, after: int | None = None) -> int:
     """Adds ``text`` as the next numbered entry of the metadata log in ``folder``; returns its number.
 
+    With ``after``, the entry that ``text`` was derived from, publishing fails when a later one exists, so no
+    other writer's change is lost.
+
     The entry is written under a unique temporary name and renamed to the next number. A rename never
     replaces an existing file, so two writers cannot both publish the same number; the loser gets
     :class:`ConcurrentPublish`. Nothing is ever deleted or overwritten. Entries are grouped in
     sub-folders of :data:`ENTRIES_PER_FOLDER`, so a long log stays cheap to read.
     """
-    number = _latest_number(spark, folder) + 1
+    number = (_latest_number(spark, folder) if after is None else after) + 1
     tmp = f"{folder}/_tmp-{uuid.uuid4().hex}"
     _write_new_file(spark, tmp, text)
     target = _entry_path(folder, number)
@@ -132,10 +135,15 @@ def publish_next(spark: SparkSession, folder: str, text: str) -> int:
     return number
 
 
+def read_latest(spark: SparkSession, folder: str) -> tuple[int, str | None]:
+    """The highest entry number of the metadata log in ``folder`` and its text; (0, None) when empty."""
+    number = _latest_number(spark, folder)
+    return number, read_text(spark, _entry_path(folder, number)) if number else None
+
+
 def read_latest_entry(spark: SparkSession, folder: str) -> str | None:
     """The text of the highest-numbered entry of the metadata log in ``folder``, or None when empty."""
-    number = _latest_number(spark, folder)
-    return read_text(spark, _entry_path(folder, number)) if number else None
+    return read_latest(spark, folder)[1]
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -157,6 +165,12 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path``."""
+    fs, p = _hadoop(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     """Creates ``path`` and its parents when missing."""
     fs, p = _hadoop(spark, path)

@@ -21,7 +21,7 @@ from tabcluster.operators.typing import type_cells, typed_view
 from tabcluster.schemas import FEATURES, ID
 from tabcluster.sources.catalog import PartitionedTable
 from tabcluster.sources.models import ClusterModel
-from tabcluster.streaming.sinks import write_epoch
+from tabcluster.streaming.sinks import read_before, write_epoch
 
 SCORED_ARRIVALS = T.StructType(
     [
@@ -160,8 +160,8 @@ def run_cluster_counts_by_window(
 ) -> StreamingQuery | None:
     """Counts of complete arrivals per cluster in windows of observation time.
 
-    The watermark trails the latest observation time by ``delay``; rows observed before it are dropped and a
-    window is written once, when the watermark passes its end.
+    The watermark trails the latest observation time by ``delay``; rows observed before it are dropped. A window's
+    counts are written whenever they change, so open windows are reported too; read them with ``read_latest``.
     """
     counts = (
         _scored(stream.where(is_complete(model.features) & F.col("observed_at").isNotNull()), model)
@@ -175,18 +175,26 @@ def run_cluster_counts_by_window(
             "rows",
         )
     )
-    writer = counts.writeStream.outputMode("append").format("parquet").option("path", sink)
+    writer = counts.writeStream.outputMode("update").foreachBatch(lambda b, e: write_epoch(b, sink, e))
     return _run(writer, checkpoint, "cluster_counts_by_window", trigger=trigger)
 
 
-def run_dedupe_rows(stream: DataFrame, sink: str, checkpoint: str, delay: str = "1 day", trigger: dict | None = None) -> StreamingQuery | None:
-    """Drops repeated landed lines (same batch_id and line_no), keeping the first copy.
+def run_dedupe_rows(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery | None:
+    """Drops repeated landed lines (same batch_id and line_no), keeping one copy, however late a repeat arrives.
 
-    Repeats land within minutes of the first copy, so state is kept only while ``loaded_at`` is within
-    ``delay`` of the newest row seen.
+    A micro-batch is compared with the lines that earlier ones wrote for the same batches; a replayed micro-batch
+    rewrites its own folder.
     """
-    deduped = stream.withWatermark("loaded_at", delay).dropDuplicatesWithinWatermark(["batch_id", "line_no"])
-    return _run(deduped.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint, "dedupe_rows", trigger=trigger)
+    line = ["batch_id", "line_no"]
+
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        fresh = batch.dropDuplicates(line).alias("new")
+        written = read_before(batch.sparkSession, sink, batch.schema, epoch_id).select(*line)
+        written = written.join(batch.select("batch_id").distinct(), "batch_id", "left_semi").alias("old")
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in line]
+        write_epoch(fresh.join(written, same, "left_anti"), sink, epoch_id)
+
+    return _run(stream.writeStream.foreachBatch(publish), checkpoint, "dedupe_rows", trigger=trigger)
 
 
 def run_upsert_latest(stream: DataFrame, table: PartitionedTable, checkpoint: str, compact_every: int = 20, trigger: dict | None = None) -> StreamingQuery | None:

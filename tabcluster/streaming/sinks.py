@@ -25,6 +25,13 @@ def read_rows(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(with_epoch).parquet(sink).select(*schema.names)
 
 
+def read_before(spark: SparkSession, sink: str, schema: T.StructType, epoch_id: int) -> DataFrame:
+    """The rows that micro-batches before ``epoch_id`` wrote to ``sink``."""
+    storage.make_dirs(spark, sink)
+    with_epoch = T.StructType([*schema.fields, T.StructField(EPOCH, T.LongType())])
+    return spark.read.schema(with_epoch).parquet(sink).where(F.col(EPOCH) < epoch_id).select(*schema.names)
+
+
 def read_latest(spark: SparkSession, sink: str, schema: T.StructType, key: Sequence[str]) -> DataFrame:
     """Per ``key``, the row from the newest epoch that wrote it: the final state of an update-mode stream."""
     storage.make_dirs(spark, sink)

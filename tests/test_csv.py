@@ -20,7 +20,7 @@ def _files(contents):
 def test_short_rows_are_padded_and_surplus_cells_dropped(spark):
     # Ragged rows made up for the test.
     folder = _files({"a.csv": "id,x,y\n1,2\n3,4,5,6\n"})
-    rows = sorted(read_csv_raw(spark, folder).collect(), key=lambda r: r.id)
+    rows = sorted(read_csv_raw(spark, folder, multi_line=True).collect(), key=lambda r: r.id)
     assert [tuple(r) for r in rows] == [("1", "2", None), ("3", "4", "5")]
 
 

@@ -121,7 +121,7 @@ def test_chain_from_a_csv_file(spark):
     model = ClusterModel(centers=((130, 5, 7.5, 10, 6.5), (280, 11, 17.5, 10, 6.5), (430, 17, 27.5, 10, 6.5)))
     out = clean_and_score_csv(spark, src, model, os.path.join(folder, "run"), "2025-01-01 00:00:00")
     assert sorted((r.id, r.prediction) for r in out.collect()) == [(1, 1), (2, 1), (3, 0), (4, 1)]
-    quarantine = spark.read.parquet(os.path.join(folder, "run", "quarantine")).collect()
+    quarantine = spark.read.parquet(os.path.join(folder, "run", "typed")).where("malformed = 'true'").collect()
     assert [(r.bad_column, r.bad_value) for r in quarantine] == [("energy_100g", "abc")]
     assert quarantine[0].source_file.endswith("source_data.csv")
 
@@ -131,9 +131,9 @@ def test_headerless_export_round_trips(spark):
 
     preds = spark.createDataFrame([(1, 0, "2025-01-01 00:00:00"), (None, 2, "2025-01-01 00:00:00")], "id long, prediction int, run_ts string")
     dest = os.path.join(tempfile.mkdtemp(prefix="tabcluster-test-"), "preds")
-    back = publish_predictions(spark, preds, dest, header=False)
+    back = publish_predictions(spark, preds, dest, [], header=False)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, preds.collect()), key=repr)
     first_lines = [open(os.path.join(dest, f)).readline() for f in os.listdir(dest) if f.endswith(".csv")]
     assert all(not line.startswith("id,") for line in first_lines)
-    with_header = publish_predictions(spark, preds, dest)
+    with_header = publish_predictions(spark, preds, dest, [])
     assert with_header.count() == 2

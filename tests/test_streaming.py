@@ -137,11 +137,26 @@ def test_dedupe_stream_equals_batch_dedupe(spark):
     for i, part in enumerate(staged):
         _arrive(part, incoming, f"f{i}")
         jobs.run_dedupe_rows(jobs.read_stream(spark, incoming, PRODUCT_ROWS), os.path.join(folder, "rows"), os.path.join(folder, "ck"))
-    got = spark.read.schema(PRODUCT_ROWS).parquet(os.path.join(folder, "rows"))
+    got = read_rows(spark, os.path.join(folder, "rows"), PRODUCT_ROWS)
     want = spark.createDataFrame(rows, PRODUCT_ROWS).dropDuplicates(["batch_id", "line_no"])
     assert sorted(map(_key, got.collect()), key=repr) == sorted(map(_key, want.collect()), key=repr)
 
 
+def test_dedupe_keeps_rows_of_files_that_arrive_days_late(spark):
+    t0 = dt.datetime(2024, 6, 1)
+    frames = [
+        spark.createDataFrame([(i, "c", "p", "b", "k", *([10.0] * 5), f"b{i}", 2, t0 + dt.timedelta(days=d), t0 + dt.timedelta(days=d))], PRODUCT_ROWS)
+        for i, d in enumerate((9, 0, 5))
+    ]
+    folder = tempfile.mkdtemp(prefix="tabcluster-test-")
+    incoming = os.path.join(folder, "incoming")
+    os.makedirs(incoming)
+    for i, part in enumerate(_stage_frames(spark, frames, folder)):
+        _arrive(part, incoming, f"f{i}")
+        jobs.run_dedupe_rows(jobs.read_stream(spark, incoming, PRODUCT_ROWS), os.path.join(folder, "rows"), os.path.join(folder, "ck"))
+    assert read_rows(spark, os.path.join(folder, "rows"), PRODUCT_ROWS).count() == 3
+
+
 def test_manifest_status_is_order_independent(spark):
     from tabcluster.schemas import LOAD_MANIFEST
 
@@ -184,9 +199,9 @@ def test_windowed_counts_drop_rows_behind_the_watermark(spark):
     for i, part in enumerate(staged):
         _arrive(part, incoming, f"f{i}")
         jobs.run_cluster_counts_by_window(jobs.read_stream(spark, incoming, PRODUCT_ROWS), MODEL, os.path.join(folder, "w"), os.path.join(folder, "ck"))
-    out = spark.read.schema(jobs.WINDOW_COUNTS).parquet(os.path.join(folder, "w")).collect()
-    assert sum(r.rows for r in out) == 6
-    assert {r.window_start for r in out} == {t0}
+    out = read_latest(spark, os.path.join(folder, "w"), jobs.WINDOW_COUNTS, ["window_start", "window_end", "prediction"]).collect()
+    # The last window is still open; it is reported too.
+    assert {r.window_start: r.rows for r in out} == {t0: 6, t0 + dt.timedelta(days=3): 1}
 
 
 def test_a_trigger_keeps_the_query_running(spark):
