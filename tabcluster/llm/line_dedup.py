@@ -1,7 +1,8 @@
 """Removing lines that nearly repeat an earlier line anywhere in the corpus.
 
-A line's character shingles are the SHINGLE characters from the start of each of its words. Lines that share any
-two of their HASHES min-hashes meet in a bucket: at the similarity asked for, 99.5 % of pairs do. Each line is
+A line's character shingles are the SHINGLE characters from the start of each of its words. Its min-hashes are the
+HASHES least of their hashes. Lines that share any two of these meet in a bucket: of the least HASHES hashes in either
+set, each is shared with the chance of their similarity, so at the one asked for 99.5 % of pairs do. Each line is
 compared with one leader of its buckets, on the exact Jaccard similarity of the shingle sets; where a bucket then
 still holds several groups, lines of different groups are compared with each other. Of each connected group only
 the first line stays, by document key and position. Blank lines are kept. Everything runs as DataFrame
@@ -23,18 +24,14 @@ SIMILARITY = 0.75
 
 def _shingles(line: Column) -> Column:
     """Hashes of the character shingles of a line."""
-    found = F.regexp_extract_all(F.lower(line), F.lit(rf"(?<!\S)(?=(\S.{{0,{SHINGLE - 1}}}))"), F.lit(1))
+    found = F.regexp_extract_all(F.lower(line), F.lit(rf"(?=(\S.{{0,{SHINGLE - 1}}}))\S++"), F.lit(1))
     return F.transform(found, lambda s: F.xxhash64(s))
 
 
-def _min_hashes(hashes: str) -> list[Column]:
-    """Columns ``m0``, ``m1``, ... with the min-hashes: the least shingle hash after flipping a fixed set of bits, another set for each column."""
-    flips = [(k * 0x9E3779B97F4A7C15 + 0x1234567) % (1 << 64) - (1 << 63) for k in range(1, HASHES + 1)]
-
-    def least(flip: int) -> Column:
-        return F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(flip))))
-
-    return [least(flip).alias(f"m{i}") for i, flip in enumerate(flips)]
+def _min_hashes(hashes: Column) -> Column:
+    """The least HASHES different hashes; a single one is joined by its complement, so that it can make a pair."""
+    least = F.slice(F.sort_array(F.array_distinct(hashes)), 1, HASHES)
+    return F.when(F.size(least) == 1, F.array(least[0], F.bitwise_not(least[0]))).otherwise(least)
 
 
 def _lines(df: DataFrame) -> DataFrame:
@@ -74,8 +71,7 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _groups(signed: DataFrame, source: DataFrame) -> DataFrame:
     """(``node``, ``component``) of lines that resemble others; ``signed`` has each different line and its min-hashes."""
-    # The flips make values of different columns differ, so a value alone tells where lines agree.
-    values = signed.select("line", F.explode(F.array(*[f"m{i}" for i in range(HASHES)])).alias("value"))
+    values = signed.select("line", F.explode(F.array(*[f"m{i}" for i in range(HASHES)])).alias("value")).where("value is not null")
     crowded = values.groupBy("value").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low != high")
     met = values.join(if_small(stage(crowded.select("value"), "shared-values"), 1_500_000), "value")
     agreeing = met.groupBy("line").agg(F.array_sort(F.collect_list("value")).alias("met"))
@@ -118,8 +114,8 @@ def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text")
     df = df.drop("n_lines", "n_removed")
     doc = F.xxhash64(F.col(key), F.col(text))
     source = df.select(doc.alias("doc"), F.col(key).alias("key"), F.col(text).alias("text"))
-    scanned = _lines(source).select("doc", "place", F.xxhash64("line").alias("line"), _shingles(F.col("line")).alias("shingles"))
-    scanned = stage(scanned.select("doc", "place", "line", *_min_hashes("shingles")), "lines")
+    scanned = _lines(source).select("doc", "place", F.xxhash64("line").alias("line"), _min_hashes(_shingles(F.col("line"))).alias("least"))
+    scanned = stage(scanned.select("doc", "place", "line", *[F.get("least", F.lit(i)).alias(f"m{i}") for i in range(HASHES)]), "lines")
     # Equal lines have equal min-hashes.
     groups = _groups(scanned.groupBy("line").agg(*[F.min(f"m{i}").alias(f"m{i}") for i in range(HASHES)]), source)
     grouped = (

@@ -188,9 +188,9 @@ def test_repeated_lines_stay_once(spark):
     rng = random.Random(7)
     line, other = _text(rng, 40), _text(rng, 40)
     near = line.replace(line.split()[20], "changed", 1)
-    texts = [f"{line}\n\n{other}", f"{near}\nnew line", None, f"{other}\n{other}"]
+    texts = [f"{line}\n\n{other}", f"{near}\nnew line", None, f"{other}\n{other}", "Word", "kept here\n  word"]
     rows = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
-    assert [r.text for r in rows.orderBy("doc_id").collect()] == [texts[0], "new line", None, ""]
+    assert [r.text for r in rows.orderBy("doc_id").collect()] == [texts[0], "new line", None, "", "Word", "kept here"]
 
 
 def test_magic_inside_payloads_is_no_record(spark, tmp_path):
