@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,22 +119,35 @@ def silhouette(df: DataFrame, model: ClusterModel) -> DataFrame:
     if len(stats) < 2:
         raise ValueError("the silhouette needs at least two non-empty clusters")
     projected, names = _model_space(df, model, scaled=False)
-    xs = [F.col(n) for n in names]
-    norm = F.col("norm")
-    cluster = F.col("c")
-
-    def total_to(n: int, sums: list[float], q: float):
-        dot = xs[0] * F.lit(float(sums[0]))
-        for x, v in zip(xs[1:], sums[1:], strict=True):
-            dot = dot + x * F.lit(float(v))
-        return F.lit(float(n)) * norm - F.lit(2.0) * dot + F.lit(float(q))
-
-    own = F.lit(None).cast("double")
-    own_size = F.lit(0).cast("long")
-    for c, n, sums, q in stats:
-        own = F.when(cluster == c, total_to(n, sums, q) / F.lit(float(max(n - 1, 1)))).otherwise(own)
-        own_size = F.when(cluster == c, F.lit(n).cast("long")).otherwise(own_size)
-    nearest_other = F.least(*[F.when(cluster != c, total_to(n, sums, q) / F.lit(float(n))) for c, n, sums, q in stats])
+    # One constant array with a place for every cluster, so that the expressions stay the same for any k.
+    kept = {c: (n, sums, q) for c, n, sums, q in stats}
+    places = [kept.get(c, (0, [0.0] * len(names), 0.0)) for c in range(len(model.centers))]
+    clusters = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("c"),
+                F.lit(float(n)).alias("n"),
+                F.array(*[F.lit(float(v)) for v in sums]).alias("sums"),
+                F.lit(float(q)).alias("q"),
+            )
+            for c, (n, sums, q) in enumerate(places)
+        ]
+    )
+
+    def total_to(b: Column) -> Column:
+        dot = F.col(names[0]) * b["sums"][0]
+        for i, name in enumerate(names[1:], start=1):
+            dot = dot + F.col(name) * b["sums"][i]
+        return b["n"] * F.col("norm") - F.lit(2.0) * dot + b["q"]
+
+    projected = projected.withColumn("home", F.get(clusters, F.col("c")))
+    own_size = F.col("home.n")
+    own = total_to(F.col("home")) / F.greatest(own_size - 1, F.lit(1.0))
+    nearest_other = F.array_min(
+        F.transform(clusters, lambda b: F.when((b["c"] != F.col("c")) & (b["n"] > 0), total_to(b) / b["n"]))
+    )
+    projected = projected.select(own_size.alias("own_size"), own.alias("own"), nearest_other.alias("nearest_other"))
+    own_size, own, nearest_other = F.col("own_size"), F.col("own"), F.col("nearest_other")
     s = (
         F.when(own_size <= 1, F.lit(0.0))
         .when((own == 0) & (nearest_other == 0), F.lit(0.0))
