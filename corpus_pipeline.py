@@ -19,6 +19,8 @@ from tabcluster.llm.tables import held_out, if_small, read, stage
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents without a letter, whose language cannot be told."""
     model = language.fit(docs.where(~held_out()), language.read_pieces(os.environ["TOKENIZER_DIR"]))
+    if not model.languages:  # no document says its language
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs, model)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tabcluster.llm import (
     bpe,
     decontaminate,
@@ -141,6 +142,11 @@ def test_models_tell_held_out_documents(spark, data_root):
     assert scored.where("(score >= 0.7) = (quality = 1)").count() >= 0.95 * scored.count()
 
 
+def test_documents_without_a_language_stay_in_the_corpus(spark):
+    df = spark.createDataFrame([(1, "some text", None), (2, " 12 !", None), (3, None, None), (4, "日本", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, df, "").collect()} == {1, 4}
+
+
 def test_nearest_vectors(spark):
     random = np.random.default_rng(4)
     vectors = random.normal(size=(1500, 16))
