@@ -1,6 +1,6 @@
 """Dealing documents into shards of equal size with a k-d tree over what their texts look like.
 
-Each node of the tree is cut at the byte-weighted median of its widest dimension, until every leaf holds one
+Texts whose copies fill a shard get one for themselves. Each node of the tree of the others is cut at the byte-weighted median of its widest dimension, until every leaf holds one
 shard's share of the bytes. Equal texts have equal coordinates and so stay in one shard. Medians come from
 histograms of all documents, refined where the median falls; only bin totals reach Spark's driver.
 """
@@ -47,7 +47,7 @@ def _cuts(items: DataFrame, nodes: list[_Node], dimensions: list[str]) -> list[t
     placed = items.withColumn("node", number).where("node is not null")
     spread = [f(d).alias(f"{n}_{d}") for d in dimensions for n, f in (("low", F.min), ("high", F.max))]
     totals = {r.node: r for r in placed.groupBy("node").agg(F.sum("size").alias("bytes"), *spread).collect()}
-    cut, search = {}, {}
+    cut, search, spans = {}, {}, {}
     for i, node in enumerate(nodes):
         if i not in totals:
             cut[i] = (dimensions[0], 0)
@@ -56,6 +56,7 @@ def _cuts(items: DataFrame, nodes: list[_Node], dimensions: list[str]) -> list[t
         widest = max(dimensions, key=lambda d: row[f"high_{d}"] - row[f"low_{d}"])
         share = row.bytes * (node.shards // 2) / node.shards
         search[i] = (widest, row[f"low_{widest}"], row[f"high_{widest}"], share, row.bytes)
+        spans[i] = (row[f"low_{widest}"], row[f"high_{widest}"])
     while search:
         here = F.lit(None).cast("long")
         for i, (d, low, high, _, _) in search.items():
@@ -76,13 +77,30 @@ def _cuts(items: DataFrame, nodes: list[_Node], dimensions: list[str]) -> list[t
             start, end = low + b * width, min(high, low + (b + 1) * width - 1)
             if width == 1 or size <= TOLERANCE * total:
                 # The bin goes to the side that leaves the lower part nearer its share.
-                cut[i] = (d, end if before + size - share <= share - before else start - 1)
+                # Neither part stays empty if the node has two values.
+                fits = before + size - share <= share - before or start == spans[i][0]
+                cut[i] = (d, end if fits and end < spans[i][1] else start - 1)
                 del search[i]
             else:
                 search[i] = (d, start, end, share - before, total)
     return [cut[i] for i in range(len(nodes))]
 
 
+def _crowded(items: DataFrame, shards: int, dimensions: list[str]) -> list[Column]:
+    """Conditions for the texts whose copies hold at least an equal share of what larger ones leave."""
+    texts = items.groupBy(*dimensions).agg(F.sum("size").alias("bytes"))
+    left, out = items.agg(F.sum("size")).first()[0] or 0, []
+    for row in texts.orderBy(F.desc("bytes"), *dimensions).limit(shards - 1).collect():
+        if row.bytes * (shards - len(out)) < left:
+            break
+        same = F.lit(True)
+        for d in dimensions:
+            same &= F.col(d) == row[d]
+        out.append(same)
+        left -= row.bytes
+    return out
+
+
 def assign(df: DataFrame, shards: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(``key``, ``size``, ``text_crc32``, ``shard``, ``slot``) for every row of ``df``.
 
@@ -103,7 +121,11 @@ def assign(df: DataFrame, shards: int, key: str = "doc_id", text: str = "text")
         ),
         "shard-items",
     )
-    leaves, open_nodes = [], [_Node(0, shards, F.lit(True))]
+    crowded = _crowded(items, shards, dimensions)
+    leaves, others = [_Node(i, 1, same) for i, same in enumerate(crowded)], F.lit(True)
+    for same in crowded:
+        others &= ~same
+    open_nodes = [_Node(len(crowded), shards - len(crowded), others)]
     while open_nodes:
         leaves += [n for n in open_nodes if n.shards == 1]
         open_nodes = [n for n in open_nodes if n.shards > 1]

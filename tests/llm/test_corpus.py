@@ -176,6 +176,15 @@ def test_shards_are_even_gapless_and_keep_equal_texts(spark):
     assert len({(r.text_crc32, r.shard) for r in rows}) == len({r.text_crc32 for r in rows})
 
 
+def test_a_text_with_many_copies_leaves_the_other_shards_even(spark):
+    rng = random.Random(9)
+    texts = [_text(rng, 20) for _ in range(1400)] + ["a text of which there are so many copies that they fill a third of it all"] * 960
+    rows = sharding.assign(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 8).collect()
+    sizes = sorted(sum(r.size for r in rows if r.shard == s) for s in range(8))
+    assert sizes[7] == 960 * (len(texts[-1]) + 1) and sizes[7] > 0.3 * sum(sizes)
+    assert sizes[6] - sizes[0] <= 0.02 * sum(sizes)
+
+
 def test_benchmark_items_are_found_when_reworded(spark):
     rng = random.Random(6)
     items = [_text(rng, 30) for _ in range(20)]
