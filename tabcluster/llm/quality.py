@@ -30,13 +30,16 @@ NEIGHBOURS = 15
 SHARPNESS = 8
 """A neighbour's vote weighs its cosine similarity to this power."""
 
+LONGEST_WORD = 64
+"""Longer runs without white space, as in scripts that set none between words, count as several words."""
+
 KNOWN_WORDS = 400_000
 _BLOCK = 1024
 
 
 def _shape(word: str) -> int:
     """A stable number for a word's shape: letter case, digits and signs, with repeated characters as one."""
-    plain = "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word[:64])
+    plain = "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word)
     squeezed = re.sub(r"(.)\1+", r"\1", plain)
     number = 7
     for c in squeezed:
@@ -44,9 +47,16 @@ def _shape(word: str) -> int:
     return number
 
 
+def _words(text: str) -> list[str]:
+    words = text.split()
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    return [w[i : i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
+
+
 def term_counts(texts: list[str], numbers: Numbering, shapes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Counts of hashed terms, one row for each text, and the shape table grown by the words first seen here."""
-    docs = [np.fromiter(map(numbers.__getitem__, t.split()), np.int64) for t in texts]
+    docs = [np.fromiter(map(numbers.__getitem__, _words(t)), np.int64) for t in texts]
     shapes = np.concatenate([shapes, np.array([_shape(w) for w in numbers.take_fresh()], np.int64)])
     out = np.zeros((len(texts), TERMS), np.float32)
     for row, words in zip(out, docs, strict=True):

@@ -147,6 +147,12 @@ def test_documents_without_a_language_stay_in_the_corpus(spark):
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, df, "").collect()} == {1, 4}
 
 
+def test_quality_reads_all_of_a_text_without_spaces():
+    texts = ["語" * 64, "語" * 64 + "12!AB?" * 50, "語" * 64 + "ab,CD;" * 50]
+    counts, _ = quality.term_counts(texts, quality.Numbering(), np.zeros(0, np.int64))
+    assert len({c.tobytes() for c in counts}) == 3
+
+
 def test_nearest_vectors(spark):
     random = np.random.default_rng(4)
     vectors = random.normal(size=(1500, 16))
