@@ -1,6 +1,6 @@
 """Language identification from piece probabilities, summed over all segmentations of each word.
 
-Every language has a unigram distribution over one fixed set of pieces: the short letter pieces of a published
+Every language has a unigram distribution over one fixed set of pieces: the letter pieces of a published
 multilingual vocabulary and all single bytes. A word's probability in a language is the sum over all ways to cut
 it into pieces, computed by a forward pass; a text's is the product over its words. The distributions are
 learned by expectation-maximisation: each pass counts expected piece uses with a forward and a backward pass.
@@ -26,17 +26,28 @@ from tabcluster.llm.memo import Numbering
 from tabcluster.llm.tables import stage
 
 UNKNOWN = "und"
-LONGEST = 7
-"""Pieces have at most this many bytes, so that a piece and its length pack into one 64-bit key."""
-
-FIT_DOCUMENTS = 4000
-"""At most this many labelled documents are used to learn the distributions."""
+FIT_DOCUMENTS = 1000
+"""About this many different labelled texts of each language, or all if it has fewer, teach the distributions."""
 
 KNOWN_WORDS = 400_000
 """A task forgets its scored words when it holds this many, which bounds its memory."""
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _CELLS = 2_000_000
+_BASE = 0x9E3779B97F4A7C15
+_SHARES = 1 << 40
+
+
+def _keys(sums: np.ndarray, length: int) -> np.ndarray:
+    """Keys of pieces of ``length`` bytes: the length, then 56 bits of the polynomial hash in ``sums``."""
+    return sums >> np.uint64(8) | np.uint64(length << 56)
+
+
+def _key(piece: bytes) -> int:
+    total = 0
+    for byte in piece:
+        total = (total + byte + 1) * _BASE % (1 << 64)
+    return total >> 8 | len(piece) << 56
 
 
 def read_pieces(folder: str, name: str = "byte_bpe_multi_50k.tiktoken") -> np.ndarray:
@@ -45,9 +56,9 @@ def read_pieces(folder: str, name: str = "byte_bpe_multi_50k.tiktoken") -> np.nd
     with open(f"{folder}/{name}", "rb") as f:
         for line in f:
             token = base64.b64decode(line.split()[0]).decode("utf-8", "ignore").strip().lower()
-            if token.isalpha() and len(token.encode()) <= LONGEST:
+            if token.isalpha():
                 found.add(token.encode())
-    return np.array(sorted(int.from_bytes(p, "little") | len(p) << 56 for p in found), np.uint64)
+    return np.array(sorted(map(_key, found)), np.uint64)
 
 
 @dataclass
@@ -58,36 +69,47 @@ class LanguageModel:
     weights: np.ndarray
     languages: list[str]
 
+    @property
+    def longest(self) -> int:
+        """Bytes of the longest piece."""
+        return int(self.keys[-1] >> np.uint64(56))
+
     def _grids(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Words of similar length together: (their indices, piece of each length ending at each position)."""
         lengths = np.array([len(w) for w in words], np.int64)
         order = np.argsort(lengths, kind="stable")
+        first = np.searchsorted(self.keys, [n << 56 for n in range(self.longest + 2)])  # keys by length
+        cells = _CELLS // self.longest
         at = 0
         while at < len(order):
             to = at + 1
-            while to < len(order) and (to + 1 - at) * lengths[order[to]] <= _CELLS // LONGEST:
+            while to < len(order) and (to + 1 - at) * lengths[order[to]] <= cells:
                 to = min(len(order), at + 2 * (to - at))
-            while to > at + 1 and (to - at) * lengths[order[to - 1]] > _CELLS // LONGEST:
+            while to > at + 1 and (to - at) * lengths[order[to - 1]] > cells:
                 to -= max(1, (to - at) // 8)
             rows = order[at:to]
             longest = int(lengths[rows].max())
-            joined = b"".join(words[i].rjust(longest + LONGEST, b"\0") for i in rows)
-            grid = np.frombuffer(joined, np.uint8).reshape(len(rows), -1).astype(np.uint64)
-            pieces = np.full((LONGEST, longest, len(rows)), -1, np.int32)
-            key = np.zeros((len(rows), longest), np.uint64)
+            joined = b"".join(words[i].rjust(longest, b"\0") for i in rows)
+            grid = np.frombuffer(joined, np.uint8).reshape(len(rows), -1).astype(np.uint64) + np.uint64(1)
+            most = min(self.longest, longest)
+            pieces = np.full((most, longest, len(rows)), -1, np.int32)
+            sums = np.zeros((len(rows), longest), np.uint64)
             start = longest - lengths[rows]
-            for n in range(1, LONGEST + 1):
-                key = key << np.uint64(8) | grid[:, LONGEST + 1 - n : LONGEST + 1 - n + longest]
-                full = key | np.uint64(n << 56)
-                found = np.minimum(np.searchsorted(self.keys, full), len(self.keys) - 1)
+            for n in range(1, most + 1):
+                sums[:, n - 1 :] += grid[:, : longest - n + 1] * np.uint64(pow(_BASE, n, 1 << 64))
+                own = self.keys[first[n] : first[n + 1]]
+                if not len(own):
+                    continue
+                full = _keys(sums, n)
+                found = np.minimum(np.searchsorted(own, full), len(own) - 1)
                 inside = np.arange(longest)[None, :] - n + 1 >= start[:, None]
-                pieces[n - 1] = np.where((self.keys[found] == full) & inside, found, -1).T
+                pieces[n - 1] = np.where((own[found] == full) & inside, found + first[n], -1).T
             yield rows, pieces
             at = to
 
     def _forward(self, pieces: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Scaled forward sums and the log of their scale, for each position of right-aligned words."""
-        _, longest, rows = pieces.shape
+        most, longest, rows = pieces.shape
         sums = np.zeros((longest + 1, rows, weights.shape[1]))
         scale = np.zeros((longest + 1, rows))
         began = np.zeros(rows, bool)
@@ -96,9 +118,11 @@ class LanguageModel:
             sums[i, starts] = 1.0
             began |= starts
             total = np.zeros((rows, weights.shape[1]))
-            for n in range(1, min(LONGEST, i + 1) + 1):
-                gap = np.exp(scale[i + 1 - n] - scale[i])[:, None]
-                total += sums[i + 1 - n] * weights[pieces[n - 1, i]] * gap
+            for n in range(1, min(most, i + 1) + 1):
+                hit = np.flatnonzero(pieces[n - 1, i] >= 0)
+                if len(hit):
+                    gap = np.exp(scale[i + 1 - n, hit] - scale[i, hit])[:, None]
+                    total[hit] += sums[i + 1 - n, hit] * weights[pieces[n - 1, i, hit]] * gap
             top = total.max(axis=1)
             top[top <= 0] = 1.0
             sums[i + 1] = total / top[:, None]
@@ -120,31 +144,34 @@ class LanguageModel:
         uses = np.zeros(len(self.keys) + 1)
         for rows, pieces in self._grids(words):
             sums, scale = self._forward(pieces, weights)
-            longest = pieces.shape[1]
+            most, longest, _ = pieces.shape
             back = np.zeros((longest + 1, len(rows)))  # backward sums times the whole scale of what follows
             back[longest] = 1.0 / np.maximum(sums[-1, :, 0], 1e-300)
             for i in range(longest - 1, -1, -1):
-                for n in range(1, min(LONGEST, i + 1) + 1):
-                    piece = pieces[n - 1, i]
-                    step = weights[piece, 0] * np.exp(scale[i + 1 - n] - scale[i + 1])
-                    share = step * back[i + 1]
-                    back[i + 1 - n] += share
-                    expected = share * sums[i + 1 - n, :, 0] * counts[rows]
-                    uses += np.bincount(piece % len(uses), expected, len(uses))
+                for n in range(1, min(most, i + 1) + 1):
+                    hit = np.flatnonzero(pieces[n - 1, i] >= 0)
+                    piece = pieces[n - 1, i, hit]
+                    step = weights[piece, 0] * np.exp(scale[i + 1 - n, hit] - scale[i + 1, hit])
+                    share = step * back[i + 1, hit]
+                    back[i + 1 - n, hit] += share
+                    np.add.at(uses, piece, share * sums[i + 1 - n, hit, 0] * counts[rows[hit]])
         return uses[:-1]
 
 
 def fit(labelled: DataFrame, pieces: np.ndarray, text: str = "text", lang: str = "lang", passes: int = 3) -> LanguageModel:
     """Learns the piece distributions from labelled texts; rows without a text or label are ignored.
 
-    At most FIT_DOCUMENTS documents are used, those with the smallest hash of their text. Without any labelled
-    text the model knows no language and every text is ``und``.
+    Repeated texts count once. Of a language with more than FIT_DOCUMENTS different texts, those with the smallest
+    hashes are used. Without any labelled text the model knows no language and every text is ``und``.
     """
+    known = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
+    known = known.select(F.xxhash64(text).alias("hash"), F.col(lang).alias("lang"), F.col(text).alias("text"))
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("hash", 0.02).alias("texts"))
     chosen = (
-        labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-        .select(F.xxhash64(text).alias("__order"), F.col(lang).alias("lang"), F.lower(text).alias("text"))
-        .orderBy("__order")
-        .limit(FIT_DOCUMENTS)
+        known.join(F.broadcast(sizes), "lang")  # one row for each language
+        .where(F.pmod("hash", F.lit(_SHARES)) <= F.lit(float(FIT_DOCUMENTS * _SHARES)) / F.col("texts"))
+        .groupBy("lang", "hash")
+        .agg(F.lower(F.first("text")).alias("text"))
     )
     words = stage(
         chosen.select("lang", F.explode(F.regexp_extract_all("text", F.lit(r"(\p{L}+)"))).alias("word"))

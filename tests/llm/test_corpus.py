@@ -142,6 +142,19 @@ def test_models_tell_held_out_documents(spark, data_root):
     assert scored.where("(score >= 0.7) = (quality = 1)").count() >= 0.95 * scored.count()
 
 
+def test_rare_languages_and_long_pieces_are_learnt(spark):
+    rng = random.Random(8)
+    common = [(_text(rng, 5), "common") for _ in range(6000)]
+    rows = [*common, *[("always the same", "copied")] * 3000, ("zut zut wuz", "rare")]
+    df = spark.createDataFrame(rows, "text string, lang string")
+    pieces = language.read_pieces(TOKENIZERS)
+    model = language.fit(df, pieces, passes=1)
+    assert model.languages == ["common", "copied", "rare"]
+    assert language.identify(df.where("lang = 'rare'"), model).first().lang_pred == "rare"
+    (row, found), = model._grids([b"xinternational"])
+    assert found[12, 13, 0] >= 0  # a piece of 13 bytes
+
+
 def test_documents_without_a_language_stay_in_the_corpus(spark):
     df = spark.createDataFrame([(1, "some text", None), (2, " 12 !", None), (3, None, None), (4, "日本", None)], "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, df, "").collect()} == {1, 4}
