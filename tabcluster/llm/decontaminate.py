@@ -2,8 +2,8 @@
 
 Documents and benchmark items are cut into overlapping passages. Words are weighted by TF-IDF, with document
 frequencies over the whole corpus, and projected on the leading singular vectors of the benchmark's passages,
-found by a randomised SVD whose products are summed over Spark partitions. Passages of documents close to one of
-an item by cosine are candidates; a candidate is confirmed by the longest common subsequence of its words and the
+found by a randomised SVD whose products are summed over Spark partitions; their number grows with what the benchmark
+holds. Passages of documents close to one of an item by the cosine of their latent vectors are candidates; a candidate is confirmed by the longest common subsequence of its words and the
 item's. Where that covers the item only in part, its answer, the rarest words of its last sentence, must also
 occur in the passage.
 """
@@ -28,6 +28,11 @@ BUCKETS = 1 << 16
 STRIDE = 8
 PASSAGE = 3 * STRIDE
 RANK = 256
+"""The latent space has at least this many dimensions, and doubles them until it keeps ENERGY."""
+
+ENERGY = 0.8
+"""Share of the squared length of the benchmark's passages that the latent space keeps."""
+
 COSINE = 0.45
 SAME = 0.8
 """Share of an item's words, in order, that makes a passage a copy of it."""
@@ -79,19 +84,28 @@ class Items:
     texts: list[np.ndarray]
     answers: list[np.ndarray]
 
+    def __post_init__(self):
+        self.words = np.unique(np.concatenate([*self.texts, np.zeros(1, np.uint64)]))
+        self.numbers = [np.searchsorted(self.words, t) for t in self.texts]
+
+    def numbered(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of every word in ``words``; words of no item get the length of ``words``."""
+        found = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        return np.where(self.words[found] == hashes, found, len(self.words))
+
 
 def _item_passages(count: int) -> list[tuple[int, int]]:
     last = max(0, count - PASSAGE)
     return [(a, min(count, a + PASSAGE)) for a in sorted({*range(0, last + 1, STRIDE), last})]
 
 
-def _latent_basis(passages: DataFrame, weights: np.ndarray, column: np.ndarray, passes: int = 4) -> np.ndarray:
-    """Leading right singular vectors of the TF-IDF rows of ``passages`` (``buckets``: array of word buckets).
+def _latent_basis(passages: DataFrame, weights: np.ndarray, column: np.ndarray, rank: int, passes: int = 4) -> np.ndarray:
+    """The ``rank`` leading right singular vectors of the TF-IDF rows of ``passages`` (``buckets``: array of word buckets).
 
     A random basis is multiplied by the rows and back, summed over partitions, and made orthogonal, ``passes`` times.
     """
     spark, size = passages.sparkSession, int(column.max()) + 1
-    basis = np.random.default_rng(3).normal(size=(size, min(RANK, size)))
+    basis = np.random.default_rng(3).normal(size=(size, min(rank, size))).astype(np.float32)
     for _ in range(passes):
         shared = spark.sparkContext.broadcast((weights, column, basis))
 
@@ -99,20 +113,24 @@ def _latent_basis(passages: DataFrame, weights: np.ndarray, column: np.ndarray,
             weights, column, basis = shared.value
             total = np.zeros_like(basis)
             for frame in frames:
-                for row in frame["buckets"]:
-                    scale = weights[row] / np.linalg.norm(weights[row])
-                    np.add.at(total, column[row], np.outer(scale, scale @ basis[column[row]]))
+                for at in range(0, len(frame), 32):
+                    block = frame["buckets"].iloc[at : at + 32]
+                    used, place = np.unique(column[np.concatenate(list(block))], return_inverse=True)
+                    scale = np.concatenate([weights[row] / np.linalg.norm(weights[row]) for row in block])
+                    rows = np.zeros((len(block), len(used)), np.float32)
+                    np.add.at(rows, (np.repeat(np.arange(len(block)), [len(row) for row in block]), place), scale)
+                    total[used] += rows.T @ (rows @ basis[used])
             part = np.array_split(np.arange(len(total)), 32)
             yield pd.DataFrame({"part": range(32), "sums": [total[p].tobytes() for p in part]})
 
         def add(frame: pd.DataFrame) -> pd.DataFrame:
-            total = sum(np.frombuffer(x) for x in frame["sums"])
+            total = sum(np.frombuffer(x, np.float32) for x in frame["sums"])
             return pd.DataFrame({"part": frame["part"][:1], "sums": [total.tobytes()]})
 
         sums = passages.mapInPandas(multiply, "part int, sums binary").groupBy("part").applyInPandas(add, "part int, sums binary")
         rows = sorted(sums.collect())  # one row for each word of the benchmark, in 32 parts
-        basis = np.linalg.qr(np.frombuffer(b"".join(r.sums for r in rows)).reshape(basis.shape))[0]
-    return basis.astype(np.float32)
+        basis = np.linalg.qr(np.frombuffer(b"".join(r.sums for r in rows), np.float32).reshape(basis.shape))[0]
+    return basis
 
 
 def prepare(benchmark: DataFrame, weights: np.ndarray, key: str = "item_id", text: str = "text") -> Items:
@@ -140,8 +158,16 @@ def prepare(benchmark: DataFrame, weights: np.ndarray, key: str = "item_id", tex
     known = np.unique(np.concatenate(buckets))
     column[known] = np.arange(len(known))
     passages = stage(spark.createDataFrame([(b.tolist(),) for b in buckets], "buckets array<long>"), "benchmark-passages")
-    basis = _latent_basis(passages, weights, column)
-    vectors = np.stack([weights[b] @ basis[column[b]] for b in buckets])
+    lengths = np.array([np.linalg.norm(weights[b]) for b in buckets])
+    energy = sum((np.bincount(np.unique(b, return_inverse=True)[1], weights[b]) ** 2).sum() / n**2 for b, n in zip(buckets, lengths, strict=True))
+    rank = RANK
+    while True:
+        basis = _latent_basis(passages, weights, column, rank)
+        vectors = np.stack([weights[b] @ basis[column[b]] for b in buckets])
+        kept = ((vectors / lengths[:, None]) ** 2).sum()
+        if kept >= ENERGY * energy or rank >= len(known):
+            break
+        rank *= 2
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     return Items(weights, column, basis, vectors.astype(np.float32), np.array(owner), ids, texts, answers)
 
@@ -183,7 +209,7 @@ def _candidates(chunk: words.Words, items: Items) -> dict[tuple[int, int], tuple
         latent = np.zeros((len(rows), items.basis.shape[1]), np.float32)
         for j in range(PASSAGE):
             latent += items.basis[column[place[:, j]]] * used[:, j : j + 1]
-        cosine = latent @ items.vectors.T / np.sqrt(power[rows])[:, None]
+        cosine = latent @ items.vectors.T / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
         for i, passage in zip(*np.nonzero(cosine >= COSINE), strict=True):
             row = rows[i]
             key, first = (int(text_of[row]), int(items.owner[passage])), int(step[row]) * STRIDE
@@ -201,15 +227,23 @@ def _passage_sums(values: np.ndarray, start: np.ndarray, text_of: np.ndarray) ->
     return total
 
 
-def _confirmed(chunk: words.Words, i: int, item: int, low: int, high: int, items: Items) -> tuple[float, bool]:
-    """The best share of the item's words found in order near the candidate passages, and whether its answer is there."""
+def _confirmed(chunk: words.Words, numbers: np.ndarray, i: int, item: int, low: int, high: int, items: Items) -> tuple[float, bool]:
+    """The best share of the item's words found in order near the candidate passages, and whether its answer is there.
+
+    ``numbers`` are those of the chunk's words in ``items``.
+    """
     wanted, own = items.texts[item], chunk.hashes[chunk.first[i] : chunk.first[i + 1]]
+    numbers = numbers[chunk.first[i] : chunk.first[i + 1]]
     reach = len(wanted) + PASSAGE
-    best = (0.0, False)
+    best, there = (0.0, False), np.zeros(len(items.words) + 1, bool)
     for at in range(low - reach, high + 1, reach):
-        near = own[max(0, at) : max(0, at + 2 * reach + PASSAGE)]
-        if np.isin(wanted, near).mean() < max(REWORDED, best[0]):
+        window = slice(max(0, at), max(0, at + 2 * reach + PASSAGE))
+        there[numbers[window]] = True
+        both = np.count_nonzero(there[items.numbers[item]])
+        there[numbers[window]] = False
+        if both < max(REWORDED, best[0]) * len(wanted):
             continue  # a common subsequence has no more words than the two share
+        near = own[window]
         share = common_words(wanted, near) / len(wanted)
         best = max(best, (share, bool(np.isin(items.answers[item], near).all())))
     return best
@@ -219,7 +253,7 @@ def find(df: DataFrame, items: Items, key: str = "doc_id", text: str = "text") -
     """(``key``, ``text_key``, ``item``, ``cosine``, ``share``, ``answer``) for every document and benchmark item in it.
 
     ``item`` is the item's key as text, ``share`` the part of its words found in order, ``text_key`` a hash of the
-    text. ``cosine`` takes the words of a passage as different, so it can exceed 1 where they repeat.
+    text.
     """
     shared = df.sparkSession.sparkContext.broadcast(items)
     kind = df.schema[key].dataType.simpleString()
@@ -229,8 +263,9 @@ def find(df: DataFrame, items: Items, key: str = "doc_id", text: str = "text") -
         for batch in batches:
             rows, found = [], []
             for first, chunk in words.chunks(batch.column("text")) if items.ids else ():
+                numbers = items.numbered(chunk.hashes)
                 for (i, item), (cosine, low, high) in _candidates(chunk, items).items():
-                    share, answer = _confirmed(chunk, i, item, low, high, items)
+                    share, answer = _confirmed(chunk, numbers, i, item, low, high, items)
                     if share >= SAME or (share >= REWORDED and answer):
                         rows.append(first + i)
                         found.append((str(items.ids[item]), cosine, share, answer))

@@ -218,6 +218,17 @@ def test_benchmark_items_are_found_when_reworded(spark):
     assert {(r.doc_id, r.item) for r in decontaminate.find(df, prepared).collect()} == {(7, "3"), (9, "4")}
 
 
+def test_copies_are_found_in_a_benchmark_of_thousands_of_items(spark):
+    rng = random.Random(10)
+    known = [_text(rng, 1) for _ in range(6000)]
+    items = [" ".join(rng.choices(known, k=24)) for _ in range(2000)]
+    docs = [" ".join([*rng.choices(known, k=45), items[i], *rng.choices(known, k=45)]) for i in range(0, 2000, 20)]
+    df = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    prepared = decontaminate.prepare(benchmark, decontaminate.document_weights(df))
+    assert {(r.doc_id, r.item) for r in decontaminate.find(df, prepared).collect()} == {(i, str(20 * i)) for i in range(100)}
+
+
 def test_repeated_lines_stay_once(spark):
     rng = random.Random(7)
     line, other = _text(rng, 40), _text(rng, 40)
