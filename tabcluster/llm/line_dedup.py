@@ -1,8 +1,8 @@
 """Removing lines that nearly repeat an earlier line anywhere in the corpus.
 
-A line's character shingles are the SHINGLE characters from the start of each of its words. Its min-hashes are the
-HASHES least of their hashes. Lines that share any two of these meet in a bucket: of the least HASHES hashes in either
-set, each is shared with the chance of their similarity, so at the one asked for 99.5 % of pairs do. Each line is
+A line's character shingles are the SHINGLE characters from each of its positions. Its min-hashes are the HASHES
+least of their hashes. Lines that share any three of these meet in a bucket: of the least HASHES hashes in either set,
+each is shared with the chance of their similarity, so at the one asked for 99.6 % of pairs do. Each line is
 compared with one leader of its buckets, on the exact Jaccard similarity of the shingle sets; where a bucket then
 still holds several groups, lines of different groups are compared with each other. Of each connected group only
 the first line stays, by document key and position. Blank lines are kept. Everything runs as DataFrame
@@ -17,21 +17,27 @@ from pyspark.sql import functions as F
 from tabcluster.llm.components import components
 from tabcluster.llm.tables import if_small, stage
 
-SHINGLE = 12
-HASHES = 6
+SHINGLE = 5
+HASHES = 8
 SIMILARITY = 0.75
 
 
 def _shingles(line: Column) -> Column:
-    """Hashes of the character shingles of a line."""
-    found = F.regexp_extract_all(F.lower(line), F.lit(rf"(?=(\S.{{0,{SHINGLE - 1}}}))\S++"), F.lit(1))
-    return F.transform(found, lambda s: F.xxhash64(s))
+    """Hashes of the character shingles of a line without the white space around it; a shorter line is one."""
+    line = F.btrim(F.lower(line), F.lit(" \t\x0b\f\r"))
+    found = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{SHINGLE}}}))."), F.lit(1))
+    return F.transform(F.when(F.size(found) > 0, found).otherwise(F.array(line)), lambda s: F.xxhash64(s))
 
 
 def _min_hashes(hashes: Column) -> Column:
-    """The least HASHES different hashes; a single one is joined by its complement, so that it can make a pair."""
+    """The least HASHES different hashes; one or two are joined by others made from them, so that three can agree."""
     least = F.slice(F.sort_array(F.array_distinct(hashes)), 1, HASHES)
-    return F.when(F.size(least) == 1, F.array(least[0], F.bitwise_not(least[0]))).otherwise(least)
+    one, two = F.get(least, F.lit(0)), F.get(least, F.lit(1))
+    return (
+        F.when(F.size(least) == 1, F.array(one, F.bitwise_not(one), F.xxhash64(one)))
+        .when(F.size(least) == 2, F.array(one, two, F.xxhash64(one, two)))
+        .otherwise(least)
+    )
 
 
 def _lines(df: DataFrame) -> DataFrame:
@@ -75,8 +81,9 @@ def _groups(signed: DataFrame, source: DataFrame) -> DataFrame:
     crowded = values.groupBy("value").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low != high")
     met = values.join(if_small(stage(crowded.select("value"), "shared-values"), 1_500_000), "value")
     agreeing = met.groupBy("line").agg(F.array_sort(F.collect_list("value")).alias("met"))
-    pairs = F.flatten(F.transform("met", lambda x: F.transform(F.filter("met", lambda y: y > x), lambda y: F.xxhash64(x, y))))
-    buckets = stage(agreeing.select("line", F.explode(pairs).alias("bucket")), "line-buckets")
+    later = lambda x, make: F.transform(F.filter("met", lambda y: y > x), make)
+    triples = F.transform("met", lambda x: F.flatten(later(x, lambda y: later(y, lambda z: F.xxhash64(x, y, z)))))
+    buckets = stage(agreeing.select("line", F.explode(F.flatten(triples)).alias("bucket")), "line-buckets")
     crowded = buckets.groupBy("bucket").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low != high")
     hits = stage(buckets.join(crowded.select("bucket"), "bucket", "left_semi"), "bucket-lines")
     involved = stage(hits.select("line").distinct(), "bucket-members")

@@ -229,6 +229,12 @@ def test_copies_are_found_in_a_benchmark_of_thousands_of_items(spark):
     assert {(r.doc_id, r.item) for r in decontaminate.find(df, prepared).collect()} == {(i, str(20 * i)) for i in range(100)}
 
 
+def test_different_lines_with_equal_starts_stay(spark):
+    text = "https://www.one.example/apples\nhttps://www.two.test/some/pears\n今天天气很好我们一起去公园散步吧\n今天天气很好我们一起去学校上课学习"
+    row = line_dedup.drop_repeated_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.text == text
+
+
 def test_repeated_lines_stay_once(spark):
     rng = random.Random(7)
     line, other = _text(rng, 40), _text(rng, 40)
