@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabcluster.llm import (
     bpe,
+    collocations,
     decontaminate,
     language,
     line_dedup,
@@ -27,6 +28,7 @@ from tabcluster.llm.tables import held_out, read
 
 SHARDS = 8
 NEIGHBOURS = 20
+PHRASES = 2000
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +113,11 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         F.col("key").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to"
     )
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    found = collocations.phrases(read(spark, data_dir, "documents").select("lang", "text"))
+    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    ranked = found.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= PHRASES)
+    return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

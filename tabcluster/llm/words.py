@@ -19,7 +19,7 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _FOLD[9:14] = 32
-_VALUE = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
+BYTE_VALUE = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -57,8 +57,11 @@ class Words:
         return [w.decode("utf-8", "replace") for w in whole.split(b" ") if w]
 
 
-def chunks(texts: pa.Array) -> Iterator[tuple[int, Words]]:
-    """Yields (index of the first text, words) for slices of about CHUNK_BYTES; whole texts, NULL as empty."""
+def chunks(texts: pa.Array, fold: np.ndarray = _FOLD) -> Iterator[tuple[int, Words]]:
+    """Yields (index of the first text, words) for slices of about CHUNK_BYTES; whole texts, NULL as empty.
+
+    ``fold`` gives the byte that stands for each byte; those that become 32 or 10 separate words.
+    """
     texts = texts.fill_null("")
     if not len(texts):
         return
@@ -70,23 +73,26 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, Words]]:
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + CHUNK_BYTES, "right")) - 1)
         to = min(to, len(texts))
-        yield at, _words(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at])
+        yield at, _words(fold[data[offsets[at] : offsets[to]]], offsets[at : to + 1] - offsets[at])
         at = to
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    data = _FOLD[data]
-    inside = data != 32
+    inside = (data != 32) & (data != 10)
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = np.concatenate([[False], inside])  # before[i]: byte i - 1 belongs to a word
     after = np.concatenate([inside, [False]])
     start = np.flatnonzero(after & (~before | edge))
     end = np.flatnonzero(before & (~after | edge))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUE[data] * _powers(_BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * _powers(_INVERSE, len(data) + 1)[start] + (end - start).astype(np.uint64))
-    return Words(hashes, np.searchsorted(start, offsets), start, end, data)
+    return Words(hash_slices(BYTE_VALUE[data], start, end), np.searchsorted(start, offsets), start, end, data)
+
+
+def hash_slices(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the slices ``values[start:end]`` of an array of 64-bit values; equal slices have equal hashes."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers(_BASE, len(values)), out=sums[1:])
+    return mix((sums[end] - sums[start]) * _powers(_INVERSE, len(values) + 1)[start] + (end - start).astype(np.uint64))
 
 
 def shingles(hashes: np.ndarray, size: int = 5) -> np.ndarray:
