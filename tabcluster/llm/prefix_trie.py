@@ -15,9 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabcluster.llm.running import plus, running, xor
 from tabcluster.llm.tables import stage
 from tabcluster.operators.keys import number_rows
+from tabcluster.operators.running import plus, running, xor
 from tabcluster.sources.storage import new_work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -40,9 +40,9 @@ def _prefixes(turns: DataFrame) -> DataFrame:
     A key joins hashes of every turn and its place, so it can be built from parts of a long conversation.
     """
     turns = _numbered(turns, ["conversation", "turn", "said"], "turns").withColumn("one", F.lit(1))
-    turns = running(turns, "n", {"depth": (F.sum, "one", plus)}, "conversation")
+    turns = running(turns, "n", {"depth": (F.sum, "one", plus)}, ["conversation"])
     turns = turns.withColumns({f"s{i}": F.xxhash64(F.lit(i), "said", "again", "depth") for i in range(2)})
-    turns = running(turns, "n", {f"k{i}": (F.bit_xor, f"s{i}", xor) for i in range(2)}, "conversation")
+    turns = running(turns, "n", {f"k{i}": (F.bit_xor, f"s{i}", xor) for i in range(2)}, ["conversation"])
     return turns.withColumns({f"p{i}": F.col(f"k{i}").bitwiseXOR(F.col(f"s{i}")) for i in range(2)})
 
 

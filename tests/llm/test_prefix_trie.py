@@ -2,7 +2,8 @@
 
 from collections import defaultdict
 
-from tabcluster.llm import prefix_trie, running
+from tabcluster.llm import prefix_trie
+from tabcluster.operators import running
 
 
 def test_trie_of_odd_conversations(spark, monkeypatch):
