@@ -15,10 +15,19 @@ from tabcluster.plans.duckdb_sql import clean_cte, score_cte
 from tabcluster.plans.mart import write_mart
 from tabcluster.plans.scoring import publish_predictions, score_mart
 from tabcluster.schemas import FEATURES, ID, PRODUCT_ROWS, RAW_CELLS
-from tabcluster.sources import storage
-from tabcluster.sources.catalog import PartitionedTable
 from tabcluster.sources.csv_io import read_csv_raw, write_csv
 from tabcluster.sources.models import ClusterModel
+from tabcluster.sources.partitions import (
+    BUCKET,
+    adopt_buckets,
+    append,
+    bucket_of,
+    create_table,
+    new_name,
+    replace_buckets,
+    replace_partition,
+    write_buckets,
+)
 from tabcluster.sources.storage import new_work_dir
 from tabcluster.sources.tables import read_table, table_path
 
@@ -276,54 +285,36 @@ DEDUPE_EXACT_ROWS_SQL = "SELECT DISTINCT * FROM nutrient_rows"
 
 
 LATEST_ORDER = ["loaded_at", "batch_id", "line_no"]
-_ROWS_PARTITION = "rows"
-
 
-def merge_latest(table: PartitionedTable, batches: DataFrame) -> None:
-    """Merges landed rows into the source table so that each id keeps its latest record.
-
-    The latest record has the greatest loaded_at, then batch_id, then line_no; rows with a NULL id are left
-    out. A merge writes only the incoming rows, reduced to their latest row per id, as a new folder of the
-    table (merge on read); :func:`latest_rows` resolves the table and :func:`compact` rewrites it as one
-    resolved folder. The resolution is a max per id, so merging the same batches again, or in another
-    order, changes nothing.
-    """
-    incoming = latest_by_key(batches.select(*table.schema.names), ID, LATEST_ORDER)
-    table.append(incoming, F.lit(_ROWS_PARTITION))
 
+def create_source_table(spark: SparkSession, table: str) -> str:
+    """The table of each product's latest record, split by a hash of the id, created if absent."""
+    return create_table(spark, table, PRODUCT_ROWS, BUCKET)
 
-def latest_rows(table: PartitionedTable) -> DataFrame:
-    """The source table as readers see it: the latest row of each id over all merged folders.
 
-    Every folder written by a merge or a compaction holds at most one row per id, so a table of a single
-    folder is read as it is, without resolving.
-    """
-    folders = (table.manifest() or {}).get(_ROWS_PARTITION, [])
-    rows = table.read_folders(folders)
-    return rows if len(folders) <= 1 else latest_by_key(rows, ID, LATEST_ORDER)
-
-
-def compact(table: PartitionedTable, share: float = 0.25) -> None:
-    """Resolves merged folders into one, published atomically; folders merged meanwhile stay.
+def merge_latest(batches: DataFrame, table: str) -> None:
+    """Merges landed rows into the source table so that each id keeps its latest record.
 
-    The first folder is the table's base. It is rewritten only when the folders after it have grown to ``share`` of
-    its size; until then only those are resolved, so the cost follows what was merged.
+    The latest record has the greatest loaded_at, then batch_id, then line_no; rows with a NULL id are left out. Only
+    the buckets of arriving ids are rewritten, each switched to its new rows when they are complete. What is kept is a
+    maximum per id, so merging the same batches again, or in another order, changes nothing.
     """
-    folders = (table.manifest() or {}).get(_ROWS_PARTITION, [])
-    if len(folders) < 2:
-        return
-    base, *later = (storage.stored_bytes(table.spark, f"{table.path}/{f}") for f in folders)
-    if sum(later) < share * base:
-        folders = folders[1:]
-    if len(folders) > 1:
-        table.rewrite(latest_by_key(table.read_folders(folders), ID, LATEST_ORDER), _ROWS_PARTITION, folders)
+    spark = batches.sparkSession
+    incoming = latest_by_key(batches.select(*PRODUCT_ROWS.names), ID, LATEST_ORDER).withColumn(BUCKET, bucket_of(ID))
+    folder, buckets = write_buckets(incoming, "arrived-rows")
+    known = spark.table(table).where(F.col(BUCKET).isin(buckets))
+    if known.isEmpty():
+        adopt_buckets(spark, table, folder, buckets)
+    else:
+        arrived = spark.read.schema(incoming.schema).parquet(folder)
+        replace_buckets(latest_by_key(known.unionByName(arrived), ID, LATEST_ORDER), table, buckets)
 
 
 def upsert_latest_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source table, as readers see it, after merging all landed batches by id."""
-    table = PartitionedTable(spark, new_work_dir(spark, "source-table"), PRODUCT_ROWS)
-    merge_latest(table, _rows(spark, data_dir))
-    return latest_rows(table)
+    """The source table after merging all landed batches by id."""
+    table = create_source_table(spark, new_name("source_table"))
+    merge_latest(_rows(spark, data_dir), table)
+    return spark.table(table).drop(BUCKET)
 
 
 UPSERT_LATEST_BY_ID_SQL = (
@@ -365,14 +356,7 @@ ASSIGN_MISSING_IDS_SQL = (
 SOURCE_TABLE = T.StructType([T.StructField(ID, T.LongType()), *[T.StructField(c, T.DoubleType()) for c in FEATURES]])
 
 
-def _batch_order(rows: DataFrame) -> DataFrame:
-    """(batch_id, key) with key = (earliest loaded_at, batch_id), the order in which batches are applied."""
-    return rows.groupBy("batch_id").agg(F.min("loaded_at").alias("first_loaded_at")).select(
-        "batch_id", F.struct("first_loaded_at", "batch_id").alias("key")
-    )
-
-
-def append_batches(table: PartitionedTable, rows: DataFrame, work_dir: str) -> DataFrame:
+def append_batches(rows: DataFrame, table: str, work_dir: str) -> DataFrame:
     """Appends landed batches to the keyed table in batch order, rejecting violating batches whole.
 
     A batch is rejected when a row has a NULL id, an id occurs twice in it, or an id is already in the
@@ -385,21 +369,25 @@ def append_batches(table: PartitionedTable, rows: DataFrame, work_dir: str) -> D
     (a fresh folder) every round to cut lineage. Returns the rejected batches with their reason.
     """
     spark = rows.sparkSession
-    table.create_if_absent()
-    order = _batch_order(rows)
-    stats = rows.groupBy("batch_id").agg(
-        F.count(F.when(F.col(ID).isNull(), 1)).alias("null_ids"),
-        (F.count(ID) - F.count_distinct(ID)).alias("repeated_ids"),
+    held = rows.groupBy("batch_id", ID).agg(F.count(F.lit(1)).alias("n"), F.min("loaded_at").alias("first_loaded_at"))
+    held.write.mode("errorifexists").parquet(f"{work_dir}/held")
+    held = spark.read.parquet(f"{work_dir}/held")
+    # Batches are applied in the order of their earliest loaded_at, then batch_id.
+    stats = held.groupBy("batch_id").agg(
+        F.min("first_loaded_at").alias("first_loaded_at"),
+        F.max(F.col(ID).isNull()).alias("null_ids"),
+        F.max(F.col(ID).isNotNull() & (F.col("n") > 1)).alias("repeated_ids"),
     )
-    existing = table.read().select(ID).where(F.col(ID).isNotNull()).distinct()
-    pairs = rows.where(F.col(ID).isNotNull()).select("batch_id", ID).distinct()
+    order = stats.select("batch_id", F.struct("first_loaded_at", "batch_id").alias("key"))
+    existing = spark.table(table).select(ID).where(F.col(ID).isNotNull()).distinct()
+    pairs = held.where(F.col(ID).isNotNull()).select("batch_id", ID)
     taken = pairs.join(existing, ID, "left_semi").select("batch_id").distinct().withColumn("taken", F.lit(True))
     first_check = (
         stats.join(taken, "batch_id", "left")
         .select(
             "batch_id",
-            F.when(F.col("null_ids") > 0, F.lit("null id"))
-            .when(F.col("repeated_ids") > 0, F.lit("id repeated in batch"))
+            F.when(F.col("null_ids"), F.lit("null id"))
+            .when(F.col("repeated_ids"), F.lit("id repeated in batch"))
             .when(F.col("taken").isNotNull(), F.lit("id already in table"))
             .alias("reason"),
         )
@@ -445,7 +433,7 @@ def append_batches(table: PartitionedTable, rows: DataFrame, work_dir: str) -> D
     for d in decisions:
         decided = decided.unionByName(d)
     accepted = decided.where(F.col("status") == "accepted").select("batch_id")
-    table.append(rows.join(accepted, "batch_id", "left_semi").select(*SOURCE_TABLE.names))
+    append(rows.join(accepted, "batch_id", "left_semi"), table)
     later = decided.where(F.col("status") == "rejected").select("batch_id", F.lit("id already in table").alias("reason"))
     return first_check.where(F.col("reason").isNotNull()).unionByName(later)
 
@@ -453,45 +441,43 @@ def append_batches(table: PartitionedTable, rows: DataFrame, work_dir: str) -> D
 def append_source_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed source table after appending every landed batch in order, violating batches rejected."""
     work = new_work_dir(spark, "source-table")
-    table = PartitionedTable(spark, f"{work}/table", SOURCE_TABLE)
+    table = create_table(spark, new_name("keyed_source"), SOURCE_TABLE)
     rows = read_table(spark, data_dir, "nutrient_rows", [ID, *FEATURES, "batch_id", "loaded_at"])
-    rejected = append_batches(table, rows, f"{work}/rounds")
+    rejected = append_batches(rows, table, f"{work}/rounds")
     rejected.write.mode("errorifexists").parquet(f"{work}/rejected")
-    return table.read()
+    return spark.table(table)
 
 
-def resume_unscored(spark: SparkSession, rows: DataFrame, manifest: PartitionedTable, log: PartitionedTable, model: ClusterModel,
-                    run_id: str, run_ts: str, work_dir: str) -> DataFrame:
+def resume_unscored(
+    rows: DataFrame, manifest: str, log: str, model: ClusterModel, run_id: str, run_ts: str, work_dir: str
+) -> DataFrame:
     """Cleans and scores the batches the manifest does not show as scored, logs them and marks them scored.
 
-    A batch is unscored when its latest manifest row (by landed_at) is not 'scored' or it has none. The
-    rows of those batches are cleaned as one batch (means over them only) and scored. Their predictions become one
-    partition of the log, named by ``run_id`` and the number of resumes that it completed; then the manifest gains a
-    'scored' row per batch. A rerun after a stop between the two steps replaces that partition, and a later resume
-    adds another. With nothing left to score, nothing is written.
+    A batch is unscored when its latest manifest row (by landed_at) is not 'scored' or it has none. The rows of those
+    batches are cleaned as one batch (means over them only) and scored. Their predictions join those that the run logged
+    at other times; then the manifest gains a 'scored' row per batch. A rerun after a stop between the two steps, with
+    the same ``run_ts``, replaces what the stopped attempt logged. With nothing left to score, nothing is written.
     """
     from tabcluster.operators.clean import build_mart
-    from tabcluster.plans.logs import resumed_partition, stamped
+    from tabcluster.plans.logs import LOG_COLUMNS, stamped
 
-    completed = sum(name.startswith(f"{resumed_partition(run_id, '')}") for name in manifest.partitions())
-    partition = resumed_partition(run_id, completed)
-    latest = manifest.read().groupBy("batch_id").agg(
+    spark = rows.sparkSession
+    latest = spark.table(manifest).groupBy("batch_id").agg(
         F.max(F.struct("landed_at", "status", "source_file", "claimed_rows")).alias("l")
     )
     done = latest.where(F.col("l.status") == "scored").select("batch_id")
-    todo_rows = rows.join(done, "batch_id", "left_anti")
-    todo_rows.write.mode("errorifexists").parquet(f"{work_dir}/rows")
+    rows.join(done, "batch_id", "left_anti").write.mode("errorifexists").parquet(f"{work_dir}/rows")
     todo_rows = spark.read.parquet(f"{work_dir}/rows")
-    if todo_rows.limit(1).count() == 0:
-        return log.read().where(F.col("run_id") == run_id)
-    scored = score_mart(build_mart(todo_rows), model, run_ts)
-    log.replace(stamped(scored, run_id, run_ts), F.lit(partition), [partition])
-    marks = todo_rows.select("batch_id").distinct().join(latest, "batch_id", "left").select(
-        "batch_id",
-        F.col("l.source_file").alias("source_file"),
-        F.current_timestamp().alias("landed_at"),
-        F.col("l.claimed_rows").alias("claimed_rows"),
-        F.lit("scored").alias("status"),
-    )
-    manifest.append(marks, F.lit(partition))
-    return log.read().where(F.col("run_id") == run_id)
+    logged = spark.table(log).where(F.col("run_id") == run_id).select(*LOG_COLUMNS)
+    if not todo_rows.isEmpty():
+        scored = stamped(score_mart(build_mart(todo_rows), model, run_ts), run_id, run_ts)
+        replace_partition(logged.where(F.col("run_ts") != run_ts).unionByName(scored), log, "run_id", run_id)
+        marks = todo_rows.select("batch_id").distinct().join(latest, "batch_id", "left").select(
+            "batch_id",
+            F.col("l.source_file").alias("source_file"),
+            F.current_timestamp().alias("landed_at"),
+            F.col("l.claimed_rows").alias("claimed_rows"),
+            F.lit("scored").alias("status"),
+        )
+        append(marks, manifest)
+    return spark.table(log).where(F.col("run_id") == run_id).select(*LOG_COLUMNS)

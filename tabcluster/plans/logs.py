@@ -1,7 +1,7 @@
 """The prediction log: summaries of logged runs, changes between runs, and appending or replacing runs.
 
-A published log is a :class:`~tabcluster.sources.catalog.PartitionedTable` with one partition per run, so
-appending a run writes only that run and a rerun that replaces a run rewrites only that run.
+A published log is a table with one partition per run (:mod:`tabcluster.sources.partitions`), so appending a run writes
+only that run and a rerun that replaces a run rewrites only that run.
 
 The log has no key. One run can hold a third of the rows or more, so every summary first aggregates by the
 whole row or by (id, run) with partial aggregation, and only then by run; no run's rows are gathered in one
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tabcluster.operators.results import check_run_text
 from tabcluster.schemas import PREDICTION_LOG
-from tabcluster.sources.catalog import PartitionedTable
+from tabcluster.sources.partitions import append, create_table, replace_partition
 from tabcluster.sources.tables import read_table
 
 LOG_COLUMNS = ["id", "prediction", "run_id", "run_ts"]
@@ -147,14 +147,9 @@ UNSCORED_IDS_SQL = (
 )
 
 
-def log_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The prediction log at ``path``, one partition per run."""
-    return PartitionedTable(spark, path, PREDICTION_LOG)
-
-
-def resumed_partition(run_id: str, number: int | str) -> str:
-    """The log partition of a run's resume number ``number``."""
-    return f"{run_id}/resume-{number}"
+def create_log(spark: SparkSession, table: str) -> str:
+    """The prediction log ``table``, one partition for each run, created if absent."""
+    return create_table(spark, table, PREDICTION_LOG, "run_id")
 
 
 def stamped(predictions: DataFrame, run_id: str, run_ts: str) -> DataFrame:
@@ -168,16 +163,15 @@ def stamped(predictions: DataFrame, run_id: str, run_ts: str) -> DataFrame:
     )
 
 
-def append_run(log: PartitionedTable, predictions: DataFrame, run_id: str, run_ts: str) -> None:
+def append_run(predictions: DataFrame, log: str, run_id: str, run_ts: str) -> None:
     """Appends one run's (id, prediction) rows with its run id and time; nothing is overwritten."""
-    log.append(stamped(predictions, run_id, run_ts), F.col("run_id"))
+    append(stamped(predictions, run_id, run_ts), log)
 
 
-def replace_run(log: PartitionedTable, predictions: DataFrame, run_id: str, run_ts: str) -> None:
+def replace_run(predictions: DataFrame, log: str, run_id: str, run_ts: str) -> None:
     """Makes ``predictions`` the whole content of run ``run_id``; other runs are not read or rewritten.
 
-    The new rows are written beside the old ones and the log's manifest then switches the run to them, so
-    readers see the old run or the new one, and running it again with the same rows gives the same log.
+    The new rows are written beside the old ones before the log switches to them, so readers see the old run or the new
+    one, and running it again with the same rows gives the same log.
     """
-    resumed = [p for p in log.partitions() if p.startswith(resumed_partition(run_id, ""))]
-    log.replace(stamped(predictions, run_id, run_ts), F.col("run_id"), [run_id, *resumed])
+    replace_partition(stamped(predictions, run_id, run_ts), log, "run_id", run_id)

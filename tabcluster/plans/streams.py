@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tabcluster.plans.common import BASE_MODEL, named_model
 from tabcluster.plans.duckdb_sql import centers_cte, nearest_expr
 from tabcluster.schemas import FEATURES, LOAD_MANIFEST, PRODUCT_ROWS, RAW_CELLS
-from tabcluster.plans.landing import latest_rows
-from tabcluster.sources.catalog import PartitionedTable
+from tabcluster.plans.landing import create_source_table
+from tabcluster.sources.partitions import BUCKET, new_name
 from tabcluster.sources.storage import new_work_dir
 from tabcluster.sources.tables import table_path
 from tabcluster.streaming import jobs
@@ -90,10 +90,9 @@ STREAM_DEDUPE_ROWS_SQL = "SELECT DISTINCT * FROM nutrient_rows"
 def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table kept by merging the record stream by id, each id holding its latest record."""
     work = new_work_dir(spark, "stream-upsert")
-    table = PartitionedTable(spark, f"{work}/table", PRODUCT_ROWS)
-    table.create_if_absent()
+    table = create_source_table(spark, new_name("source_table"))
     jobs.run_upsert_latest(_products(spark, data_dir), table, f"{work}/checkpoint")
-    return latest_rows(table)
+    return spark.table(table).drop(BUCKET)
 
 
 STREAM_UPSERT_LATEST_SQL = (

@@ -79,9 +79,14 @@ def write_buckets(df: DataFrame, name: str) -> tuple[str, list[int]]:
     return folder, [int(d.split("=")[1]) for d in list_dirs(df.sparkSession, folder) if d.startswith(f"{BUCKET}=")]
 
 
+def adopt_buckets(spark: SparkSession, table: str, folder: str, buckets: Iterable[int]) -> None:
+    """Makes what :func:`write_buckets` wrote to ``folder`` the whole content of some buckets of a table."""
+    _switch(spark, table, BUCKET, {b: f"{folder}/{BUCKET}={b}" for b in buckets})
+
+
 def replace_buckets(df: DataFrame, table: str, buckets: Iterable[int]) -> None:
     """Makes ``df`` the whole content of some buckets of a table; those without rows become empty."""
     folder, written = write_buckets(df.select(*df.sparkSession.table(table).columns), table)
     for b in set(buckets) - set(written):
         make_dirs(df.sparkSession, f"{folder}/{BUCKET}={b}")
-    _switch(df.sparkSession, table, BUCKET, {b: f"{folder}/{BUCKET}={b}" for b in buckets})
+    adopt_buckets(df.sparkSession, table, folder, buckets)

@@ -73,105 +73,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Names of the files directly under ``path``; empty when it does not exist."""
-    fs, p = _hadoop(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
-
-
-class ConcurrentPublish(RuntimeError):
-    """Another writer published the same version first."""
-
-
-def _write_new_file(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _hadoop(spark, path)
-    out = fs.create(p, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-# Metadata log entries are grouped in sub-folders of this many, so finding the newest lists a bounded number.
-ENTRIES_PER_FOLDER = 1000
-
-
-def _entry_path(folder: str, number: int) -> str:
-    return f"{folder}/{number // ENTRIES_PER_FOLDER:09d}/{number:012d}.json"
-
-
-def _latest_number(spark: SparkSession, folder: str) -> int:
-    """The highest entry number in the metadata log (0 when empty), listing only the newest sub-folders."""
-    groups = sorted((n for n in list_dirs(spark, folder) if n.isdigit()), reverse=True)
-    for group in groups:
-        names = [n for n in list_files(spark, f"{folder}/{group}") if n.endswith(".json") and n.split(".")[0].isdigit()]
-        if names:
-            return int(max(names).split(".")[0])
-    return 0
-
-
-def publish_next(spark: SparkSession, folder: str, text: str, after: int | None = None) -> int:
-    """Adds ``text`` as the next numbered entry of the metadata log in ``folder``; returns its number.
-
-    With ``after``, the entry that ``text`` was derived from, publishing fails when a later one exists, so no
-    other writer's change is lost.
-
-    The entry is written under a unique temporary name and renamed to the next number. A rename never
-    replaces an existing file, so two writers cannot both publish the same number; the loser gets
-    :class:`ConcurrentPublish`. Nothing is ever deleted or overwritten. Entries are grouped in
-    sub-folders of :data:`ENTRIES_PER_FOLDER`, so a long log stays cheap to read.
-    """
-    number = (_latest_number(spark, folder) if after is None else after) + 1
-    tmp = f"{folder}/_tmp-{uuid.uuid4().hex}"
-    _write_new_file(spark, tmp, text)
-    target = _entry_path(folder, number)
-    make_dirs(spark, target.rsplit("/", 1)[0])
-    fs, src = _hadoop(spark, tmp)
-    _, dst = _hadoop(spark, target)
-    if fs.exists(dst) or not fs.rename(src, dst):
-        raise ConcurrentPublish(f"entry {number} of {folder!r} was published by another writer")
-    return number
-
-
-def read_latest(spark: SparkSession, folder: str) -> tuple[int, str | None]:
-    """The highest entry number of the metadata log in ``folder`` and its text; (0, None) when empty."""
-    number = _latest_number(spark, folder)
-    return number, read_text(spark, _entry_path(folder, number)) if number else None
-
-
-def read_latest_entry(spark: SparkSession, folder: str) -> str | None:
-    """The text of the highest-numbered entry of the metadata log in ``folder``, or None when empty."""
-    return read_latest(spark, folder)[1]
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """The content of a small text file, or None when it does not exist."""
-    fs, p = _hadoop(spark, path)
-    if not fs.exists(p):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes of all files under ``path``."""
-    fs, p = _hadoop(spark, path)
-    return int(fs.getContentSummary(p).getLength())
-
-
 def make_dirs(spark: SparkSession, path: str) -> None:
     """Creates ``path`` and its parents when missing."""
     fs, p = _hadoop(spark, path)
     fs.mkdirs(p)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Removes a work folder that the caller made in the same run."""
+    fs, p = _hadoop(spark, path)
+    fs.delete(p, True)

@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from tabcluster.functions.measures import is_complete, valid_or_null
 from tabcluster.operators.typing import type_cells, typed_view
 from tabcluster.schemas import FEATURES, ID
-from tabcluster.sources.catalog import PartitionedTable
 from tabcluster.sources.models import ClusterModel
 from tabcluster.streaming.sinks import read_before, write_epoch
 
@@ -197,21 +196,15 @@ def run_dedupe_rows(stream: DataFrame, sink: str, checkpoint: str, trigger: dict
     return _run(stream.writeStream.foreachBatch(publish), checkpoint, "dedupe_rows", trigger=trigger)
 
 
-def run_upsert_latest(stream: DataFrame, table: PartitionedTable, checkpoint: str, compact_every: int = 20, trigger: dict | None = None) -> StreamingQuery | None:
-    """Merges each micro-batch into ``table`` by id so each id keeps its latest record.
+def run_upsert_latest(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery | None:
+    """Merges each micro-batch into the source table ``table`` by id so each id keeps its latest record.
 
-    A micro-batch is reduced to its latest row per id and written as one more folder of the table; every
-    ``compact_every`` micro-batches the table is compacted. Resolution is a max per id, so the result does
-    not depend on arrival order and a replayed micro-batch changes nothing.
+    What is kept is a maximum per id, so the result does not depend on arrival order and a replayed micro-batch changes
+    nothing.
     """
-    from tabcluster.plans.landing import compact, merge_latest
+    from tabcluster.plans.landing import merge_latest
 
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        merge_latest(table, batch)
-        if compact_every and (epoch_id + 1) % compact_every == 0:
-            compact(table)
-
-    return _run(stream.writeStream.foreachBatch(merge), checkpoint, "upsert_latest", trigger=trigger)
+    return _run(stream.writeStream.foreachBatch(lambda batch, _: merge_latest(batch, table)), checkpoint, "upsert_latest", trigger=trigger)
 
 
 def run_latest_batch_status(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery | None:

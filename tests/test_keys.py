@@ -10,7 +10,7 @@ import pytest
 from tabcluster.operators.keys import drop_copies, key_violations, latest_by_key, number_rows
 from tabcluster.plans.landing import SOURCE_TABLE, append_batches
 from tabcluster.schemas import FEATURES
-from tabcluster.sources.catalog import PartitionedTable
+from tabcluster.sources.partitions import append, create_table, new_name
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -85,12 +85,11 @@ def test_keyed_append_matches_sequential_rule(spark, seed):
             rows.append((ident, f"b{b:02d}", when) + tuple(float(rng.randint(-2, 9)) for _ in FEATURES))
     df = spark.createDataFrame(rows, "id long, batch_id string, loaded_at timestamp, " + ", ".join(f"{c} double" for c in FEATURES))
     folder = tempfile.mkdtemp(prefix="tabcluster-test-")
-    table = PartitionedTable(spark, os.path.join(folder, "t"), SOURCE_TABLE)
-    table.create_if_absent()
-    table.append(spark.createDataFrame([(5, 1.0, 1.0, 1.0, 1.0, 1.0)], SOURCE_TABLE))
-    rejected = {r.batch_id for r in append_batches(table, df, os.path.join(folder, "rounds")).collect()}
+    table = create_table(spark, new_name("keyed"), SOURCE_TABLE)
+    append(spark.createDataFrame([(5, 1.0, 1.0, 1.0, 1.0, 1.0)], SOURCE_TABLE), table)
+    rejected = {r.batch_id for r in append_batches(df, table, os.path.join(folder, "rounds")).collect()}
     accepted = _sequential([(r[0], r[1], r[2]) for r in rows], {5})
-    got = sorted(r.id for r in table.read().collect())
+    got = sorted(r.id for r in spark.table(table).collect())
     assert got == sorted([5] + [r[0] for r in rows if r[1] in accepted])
     assert rejected == {r[1] for r in rows} - set(accepted)
 

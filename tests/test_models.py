@@ -1,13 +1,16 @@
 """Model loading, validation, saving in MLlib's layout and training laws."""
 
+import itertools
+import math
 import os
+import random
 import tempfile
 
 import pytest
 from pyspark.sql import types as T
 
 from tabcluster.operators.cluster import cluster_sizes, fit_kmeans
-from tabcluster.plans.models import validate_saved_models
+from tabcluster.plans.models import renumber, validate_saved_models
 from tabcluster.sources.models import ClusterModel, ModelError, load_from_tables, load_model, save_model
 from tabcluster.schemas import FEATURES
 
@@ -128,3 +131,15 @@ def test_a_bare_mllib_folder_loads_with_the_default_features(spark):
     model = load_model(spark, path)
     assert model.features == FEATURES and model.scaling == "none" and model.scale is None
     assert [list(c) for c in model.centers] == [list(c) for c in fitted.clusterCenters()]
+
+
+def test_retrained_centers_continue_the_nearest_old_ones():
+    deal = random.Random(7)
+    center = lambda: tuple(float(deal.randrange(100)) for _ in range(5))
+    for new_count in (5, 5, 5, 3):
+        old, new = ClusterModel(centers=tuple(center() for _ in range(5))), ClusterModel(centers=tuple(center() for _ in range(new_count)))
+        model, numbers = renumber(new, old)
+        assert numbers == sorted(set(numbers)) and sorted(model.centers) == sorted(new.centers)
+        moved = sum(math.dist(c, old.centers[n]) for c, n in zip(model.centers, numbers, strict=True))
+        others = (sum(math.dist(c, o) for c, o in zip(new.centers, p, strict=True)) for p in itertools.permutations(old.centers, new_count))
+        assert moved == pytest.approx(min(others))

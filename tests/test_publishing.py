@@ -3,9 +3,7 @@ from pyspark.sql import functions as F
 
 from tabcluster.functions.distance import nearest
 from tabcluster.operators.stats import histogram
-from tabcluster.plans.logs import append_run, log_table, replace_run
 from tabcluster.plans.scoring import publish_predictions, rerun_scoring
-from tabcluster.sources import storage
 from tabcluster.sources.storage import new_work_dir
 
 
@@ -13,29 +11,6 @@ def _predictions(spark, first, n=1):
     return spark.range(first, first + n).select("id", F.lit(1).alias("prediction"))
 
 
-def _runs(log):
-    return {r.run_id: r.n for r in log.read().groupBy("run_id").agg(F.count("*").alias("n")).collect()}
-
-
-@pytest.mark.parametrize("change", [append_run, replace_run])
-def test_a_run_appended_during_another_change_survives(spark, monkeypatch, change):
-    path = new_work_dir(spark, "log")
-    log, other = log_table(spark, path), log_table(spark, path)
-    append_run(log, _predictions(spark, 0), "first", "2025-01-01 00:00:00")
-    read, calls = storage.read_latest, []
-
-    def read_then_lose_the_race(*args):
-        found = read(*args)
-        if not calls:
-            calls.append(1)
-            append_run(other, _predictions(spark, 5, 2), "between", "2025-01-02 00:00:00")
-        return found
-
-    monkeypatch.setattr(storage, "read_latest", read_then_lose_the_race)
-    change(log, _predictions(spark, 9, 3), "last", "2025-01-03 00:00:00")
-    assert _runs(log)["last"] == 3 and _runs(log)["between"] == 2 and _runs(log)["first"] == 1
-
-
 def test_a_failed_job_leaves_the_earlier_predictions(spark):
     folder = new_work_dir(spark, "predictions")
     good = _predictions(spark, 0, 3).withColumn("run_ts", F.lit("2025-01-01 00:00:00"))

@@ -6,8 +6,8 @@ import random
 import tempfile
 
 from tabcluster.schemas import FEATURES, PRODUCT_ROWS
-from tabcluster.plans.landing import latest_rows
-from tabcluster.sources.catalog import PartitionedTable
+from tabcluster.plans.landing import create_source_table
+from tabcluster.sources.partitions import BUCKET, new_name
 from tabcluster.sources.models import ClusterModel
 from tabcluster.streaming import jobs
 from tabcluster.streaming.sinks import read_latest, read_rows
@@ -80,17 +80,17 @@ def test_running_state_is_order_independent(spark):
     finals = []
     for order in (rows, shuffled):
         folder, staged, incoming = _landing(spark, order)
+        table = create_source_table(spark, new_name("upserted"))
         for i, part in enumerate(staged):
             _arrive(part, incoming, f"f{i}")
             stream = jobs.read_stream(spark, incoming, PRODUCT_ROWS)
             jobs.run_cluster_counts(stream, MODEL, os.path.join(folder, "counts"), os.path.join(folder, "ck1"))
             stream = jobs.read_stream(spark, incoming, PRODUCT_ROWS)
-            table = PartitionedTable(spark, os.path.join(folder, "table"), PRODUCT_ROWS)
-            jobs.run_upsert_latest(stream, table, os.path.join(folder, "ck2"), compact_every=2)
+            jobs.run_upsert_latest(stream, table, os.path.join(folder, "ck2"))
             stream = jobs.read_stream(spark, incoming, PRODUCT_ROWS)
             jobs.run_running_means(stream, os.path.join(folder, "means"), os.path.join(folder, "ck3"))
         counts = sorted(map(tuple, read_latest(spark, os.path.join(folder, "counts"), jobs.CLUSTER_COUNTS, ["prediction"]).collect()))
-        upserted = sorted(map(_key, latest_rows(table).collect()), key=repr)
+        upserted = sorted(map(_key, spark.table(table).drop(BUCKET).collect()), key=repr)
         means = {r.feature: (r.valid_cells, round(r.mean, 9)) for r in read_latest(spark, os.path.join(folder, "means"), jobs.RUNNING_MEANS, ["feature"]).collect()}
         finals.append((counts, upserted, means))
     assert finals[0] == finals[1]

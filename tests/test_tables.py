@@ -1,47 +1,47 @@
-"""Published tables: partitions, atomic replacement, merge-on-read and the prediction log."""
+"""Published tables: switched partitions, the prediction log, latest records and product histories."""
 
 import datetime as dt
-import os
-import tempfile
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tabcluster.plans.landing import compact, latest_rows, merge_latest
-from tabcluster.plans.logs import append_run, log_table, replace_run
+from tabcluster.plans.history import merge_history
+from tabcluster.plans.landing import create_source_table, merge_latest
+from tabcluster.plans.logs import append_run, create_log, replace_run
 from tabcluster.schemas import FEATURES, PRODUCT_ROWS
-from tabcluster.sources.catalog import PartitionedTable
+from tabcluster.sources.models import ClusterModel
+from tabcluster.sources.partitions import new_name
 
 T0 = dt.datetime(2024, 5, 1)
-
-
-def _folder():
-    return tempfile.mkdtemp(prefix="tabcluster-test-")
-
-
-def test_partitions_with_null_and_empty_keys(spark):
-    table = PartitionedTable(spark, os.path.join(_folder(), "t"), spark.createDataFrame([], "k string, v long").schema)
-    table.append(spark.createDataFrame([("a", 1), (None, 2), ("", 3), ("a/b=c", 4)], "k string, v long"), F.col("k"))
-    assert sorted(r.v for r in table.read().collect()) == [1, 2, 3, 4]
-    assert sorted(r.v for r in table.read(["a/b=c", ""]).collect()) == [3, 4]
-    table.replace(spark.createDataFrame([("a", 10)], "k string, v long"), F.col("k"), ["a", ""])
-    assert sorted(r.v for r in table.read().collect()) == [2, 4, 10]
-    with pytest.raises(ValueError):
-        table.replace(spark.createDataFrame([("z", 1)], "k string, v long"), F.col("k"), ["a"])
+MODEL = ClusterModel(centers=((0.0,) * 5, (9.0,) * 5))
 
 
 def test_log_append_and_replace_touch_one_run(spark):
-    log = log_table(spark, os.path.join(_folder(), "log"))
+    log = create_log(spark, new_name("log"))
     preds = spark.createDataFrame([(1, 0), (None, 1), (1, 0)], "id long, prediction int")
-    append_run(log, preds, "r1", "2025-01-01 00:00:00")
-    append_run(log, preds, "r2", "2025-01-01 00:00:00")
-    append_run(log, preds, "r2", "2025-01-01 00:00:00")
-    assert log.read().where("run_id = 'r2'").count() == 6
-    replace_run(log, preds.limit(1), "r2", "2025-01-02 00:00:00")
-    replace_run(log, preds.limit(1), "r2", "2025-01-02 00:00:00")
-    assert sorted((r.run_id, r.id) for r in log.read().collect() if r.id is not None) == [("r1", 1), ("r1", 1), ("r2", 1)]
+    append_run(preds, log, "r1", "2025-01-01 00:00:00")
+    append_run(preds, log, "it's / r2", "2025-01-01 00:00:00")
+    append_run(preds, log, "it's / r2", "2025-01-01 00:00:00")
+    assert spark.table(log).where(F.col("run_id") != "r1").count() == 6
+    for _ in range(2):
+        replace_run(preds.limit(1), log, "it's / r2", "2025-01-02 00:00:00")
+        replace_run(preds, log, "new", "2025-01-02 00:00:00")
+    found = spark.table(log).groupBy("run_id", "run_ts").count().collect()
+    assert {tuple(r) for r in found} == {
+        ("r1", "2025-01-01 00:00:00", 3), ("it's / r2", "2025-01-02 00:00:00", 1), ("new", "2025-01-02 00:00:00", 3)
+    }
     with pytest.raises(ValueError):
-        append_run(log, preds, "x" * 65, "2025-01-01 00:00:00")
+        append_run(preds, log, "x" * 65, "2025-01-01 00:00:00")
+
+
+def test_a_failed_replacement_leaves_the_run(spark):
+    log = create_log(spark, new_name("log"))
+    preds = spark.createDataFrame([(1, 0)], "id long, prediction int")
+    append_run(preds, log, "r1", "2025-01-01 00:00:00")
+    with pytest.raises(Exception, match="broken"):
+        replace_run(preds.withColumn("prediction", F.raise_error(F.lit("broken")).cast("int")), log, "r1", "2025-01-02 00:00:00")
+    assert [r.run_ts for r in spark.table(log).collect()] == ["2025-01-01 00:00:00"]
 
 
 def _product(ident, loaded, batch, line, energy):
@@ -58,36 +58,23 @@ def test_merge_is_idempotent_and_order_free(spark):
     ]
     results = []
     for order in (rows, rows[::-1]):
-        table = PartitionedTable(spark, os.path.join(_folder(), "t"), PRODUCT_ROWS)
-        for r in order:
-            merge_latest(table, spark.createDataFrame([r], PRODUCT_ROWS))
-        merge_latest(table, spark.createDataFrame(order, PRODUCT_ROWS))
-        compact(table)
-        results.append(sorted((r.id, r.energy_100g) for r in latest_rows(table).collect()))
+        table = create_source_table(spark, new_name("latest"))
+        for part in (order[:2], order[2:], order):
+            merge_latest(spark.createDataFrame(part, PRODUCT_ROWS), table)
+        results.append(sorted((r.id, r.energy_100g) for r in spark.table(table).collect()))
     assert results[0] == results[1] == [(1, 2.0), (2, 3.0)]
 
 
-def test_metadata_log_never_overwrites_and_detects_a_race(spark, monkeypatch):
-    from tabcluster.sources import storage
-
-    folder = os.path.join(_folder(), "log")
-    assert storage.publish_next(spark, folder, '{"n": 1}') == 1
-    assert storage.publish_next(spark, folder, '{"n": 2}') == 2
-    assert storage.read_latest_entry(spark, folder) == '{"n": 2}'
-    # A second writer that looked before entry 2 appeared tries to publish entry 2 as well.
-    monkeypatch.setattr(storage, "_latest_number", lambda s, p: 1)
-    with pytest.raises(storage.ConcurrentPublish):
-        storage.publish_next(spark, folder, '{"n": "late"}')
-    monkeypatch.undo()
-    assert storage.read_latest_entry(spark, folder) == '{"n": 2}'
-
-
-def test_metadata_log_spans_sub_folders(spark, monkeypatch):
-    from tabcluster.sources import storage
-
-    monkeypatch.setattr(storage, "ENTRIES_PER_FOLDER", 3)
-    folder = os.path.join(_folder(), "log")
-    for i in range(1, 8):
-        assert storage.publish_next(spark, folder, f'{{"n": {i}}}') == i
-    assert storage.read_latest_entry(spark, folder) == '{"n": 7}'
-    assert len(storage.list_dirs(spark, folder)) == 3
+def test_history_does_not_depend_on_the_order_of_loading(spark):
+    deal = random.Random(4)
+    rows = [
+        _product(deal.choice([1, 1, 1, 2, 3]), T0 + dt.timedelta(hours=deal.randrange(12)), f"b{i % 4}", i, deal.choice([1.0, 2.0, None, float("nan")]))
+        for i in range(40)
+    ]
+    whole, parts = new_name("history"), new_name("history")
+    merge_history(spark.createDataFrame(rows, PRODUCT_ROWS), whole, MODEL)
+    shuffled = deal.sample(rows, len(rows))
+    for part in (shuffled[:15], shuffled[15:], shuffled[:15]):
+        merge_history(spark.createDataFrame(part, PRODUCT_ROWS), parts, MODEL)
+    found = [sorted(map(repr, spark.table(f"{name}_versions").collect())) for name in (whole, parts)]
+    assert found[0] == found[1] and len(found[0]) > 10
