@@ -2,11 +2,12 @@
 
     spark-submit --py-files tabcluster.zip tabcluster/__main__.py ingest SOURCE_CSV DESTINATION
     spark-submit --py-files tabcluster.zip tabcluster/__main__.py mart LANDED_CSV DESTINATION
-    spark-submit --py-files tabcluster.zip tabcluster/__main__.py score MART DESTINATION --model MODEL
+    spark-submit --py-files tabcluster.zip tabcluster/__main__.py score MART DESTINATION --model MODEL [--run-time TIME]
     spark-submit --py-files tabcluster.zip tabcluster/__main__.py job NAME DATA_DIR [--out PATH]
 
-``ingest`` lands a CSV drop, ``mart`` types and cleans a landed drop, ``score`` writes stamped predictions as CSV with
-a saved model. ``job`` calls a job function of ``tabcluster.plans`` (for example ``score_nutrient_mart``) on a folder of
+``ingest`` lands a CSV drop, ``mart`` types and cleans a landed drop, filling cells that cannot be read like missing ones,
+and ``score`` writes stamped predictions as CSV with a saved model. Each replaces its destination and leaves nothing else
+behind; a job that fails ends with an error status. ``job`` calls a job function of ``tabcluster.plans`` (for example ``score_nutrient_mart``) on a folder of
 tables; its result is written to ``--out`` as Parquet, replacing it, or its first rows are printed.
 """
 
@@ -40,9 +41,9 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         landing.ingest(spark, read_csv_raw(spark, args.source), args.destination, [args.source])
     elif args.command == "mart":
         typed = typed_view(type_cells(read_csv_raw(spark, args.source, multi_line=True)), [])
-        mart.write_mart(typed.where("not malformed"), args.destination, [args.source])
+        mart.write_mart(typed, args.destination, [args.source])
     elif args.command == "score":
-        scored = scoring.score_mart(spark.read.schema(MART).parquet(args.source), load_model(spark, args.model), run_timestamp())
+        scored = scoring.score_mart(spark.read.schema(MART).parquet(args.source), load_model(spark, args.model), args.run_time or run_timestamp())
         scoring.publish_predictions(spark, scored, args.destination, [args.source, args.model])
     else:
         result = find_job(args.name)(spark, args.data_dir)
@@ -61,6 +62,7 @@ def main(argv: list[str] | None = None) -> None:
         command.add_argument("destination")
         if name == "score":
             command.add_argument("--model", required=True)
+            command.add_argument("--run-time", help="yyyy-MM-dd HH:mm:ss; the current time if left out")
     job = commands.add_parser("job")
     job.add_argument("name")
     job.add_argument("data_dir")

@@ -16,7 +16,7 @@ from tabcluster.plans.duckdb_sql import clean_cte
 from tabcluster.schemas import FEATURES, ID, MART
 from tabcluster.sources.csv_io import read_csv_typed, write_csv
 from tabcluster.sources.models import save_scale
-from tabcluster.sources.storage import exists, new_work_dir, refuse_overlap
+from tabcluster.sources.storage import exists, new_work_dir, refuse_overlap, remove_own
 from tabcluster.sources.tables import table_path
 
 _FEATURE_LIST = ", ".join(FEATURES)
@@ -34,8 +34,10 @@ def write_mart(source: DataFrame, destination: str, inputs: list[str] | tuple[st
         # Computed into a fresh folder first, so a job that fails leaves the earlier mart as it was.
         staged = new_work_dir(spark, "staged-mart")
         mart.write.parquet(staged)
-        mart = spark.read.schema(mart.schema).parquet(staged)
-    mart.write.mode("overwrite").parquet(destination)
+        spark.read.schema(mart.schema).parquet(staged).write.mode("overwrite").parquet(destination)
+        remove_own(spark, staged)
+    else:
+        mart.write.parquet(destination)
     return spark.read.schema(MART).parquet(destination)
 
 

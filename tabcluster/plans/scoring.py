@@ -26,7 +26,7 @@ from tabcluster.plans.mart import write_mart
 from tabcluster.schemas import FEATURES, ID, PREDICTIONS
 from tabcluster.sources.csv_io import export_predictions as write_predictions
 from tabcluster.sources.models import ClusterModel
-from tabcluster.sources.storage import new_work_dir, refuse_overlap
+from tabcluster.sources.storage import new_work_dir, refuse_overlap, remove_own
 from tabcluster.sources.tables import table_path
 
 
@@ -55,6 +55,7 @@ def publish_predictions(spark: SparkSession, predictions: DataFrame, destination
     staged = new_work_dir(spark, "staged-predictions")
     predictions.write.parquet(staged)
     write_predictions(spark.read.schema(predictions.schema).parquet(staged), destination, inputs, header)
+    remove_own(spark, staged)
     use_header = header if header is not None else not destination.startswith("hdfs://")
     return spark.read.schema(PREDICTIONS).option("header", "true" if use_header else "false").csv(destination)
 

@@ -11,7 +11,7 @@ from tabcluster.plans.landing import create_source_table
 from tabcluster.sources.partitions import BUCKET, new_name
 from tabcluster.sources.storage import new_work_dir
 from tabcluster.sources.tables import table_path
-from tabcluster.streaming import jobs
+from tabcluster.streaming import batches, jobs
 from tabcluster.streaming.sinks import read_latest, read_rows
 
 
@@ -41,6 +41,24 @@ STREAM_SCORE_ARRIVALS_SQL = (
 )
 
 
+def stream_clean_and_score_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the streamed batches scored after its batch was cleaned on its own; batches without means are held."""
+    work = new_work_dir(spark, "stream-batches")
+    model = named_model(spark, data_dir, BASE_MODEL)
+    batches.run_clean_and_score_batches(_products(spark, data_dir), model, f"{work}/scored", f"{work}/checkpoint")
+    return batches.predictions(spark, f"{work}/scored")
+
+
+_VALID = "CASE WHEN {c} >= 0 AND NOT isnan({c}) THEN {c} END"
+
+STREAM_CLEAN_AND_SCORE_BATCHES_SQL = (
+    f"WITH {centers_cte('km-base-v1')}, filled AS (SELECT batch_id, line_no, id, "
+    + ", ".join(f"coalesce({_VALID.format(c=c)}, avg({_VALID.format(c=c)}) OVER b) AS {c}" for c in FEATURES)
+    + " FROM nutrient_rows WINDOW b AS (PARTITION BY batch_id)) "
+    f"SELECT batch_id, line_no, id, {nearest_expr()} AS prediction FROM filled, cs WHERE {' AND '.join(f'{c} IS NOT NULL' for c in FEATURES)}"
+)
+
+
 def stream_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final running counts of complete arrivals per nearest cluster."""
     work = new_work_dir(spark, "stream-counts")

@@ -9,7 +9,7 @@ from tabcluster.schemas import FEATURES, PRODUCT_ROWS
 from tabcluster.plans.landing import create_source_table
 from tabcluster.sources.partitions import BUCKET, new_name
 from tabcluster.sources.models import ClusterModel
-from tabcluster.streaming import jobs
+from tabcluster.streaming import batches, jobs
 from tabcluster.streaming.sinks import read_latest, read_rows
 
 MODEL = ClusterModel(centers=((10.0,) * 5, (100.0,) * 5, (300.0,) * 5))
@@ -219,3 +219,25 @@ def test_a_trigger_keeps_the_query_running(spark):
         query.stop()
     got = read_rows(spark, os.path.join(folder, "s"), jobs.SCORED_ARRIVALS).count()
     assert got + read_rows(spark, os.path.join(folder, "q"), PRODUCT_ROWS).count() == len(rows)
+
+
+def test_batches_split_over_arrivals_are_cleaned_as_one(spark):
+    t0 = dt.datetime(2024, 6, 1)
+
+    def row(batch, line, energy, fat=1.0):
+        return (line, "c", "p", "b", "k", energy, fat, 1.0, 1.0, 1.0, batch, line, t0, t0)
+
+    rows = [row("a", 1, 5.0), row("a", 2, None), row("a", 3, -1.0), row("b", 1, None), row("b", 2, float("nan")), row("a", 4, 90.0), row("a", 2, None)]
+    rows += [row("c", 1, None, 2.0), row("c", 2, 70.0, None)]
+    finals = []
+    for parts in ([rows], [rows[:2], rows[2:5], rows[5:]], [rows[::-1][:4], rows[::-1][4:]]):
+        folder = tempfile.mkdtemp(prefix="tabcluster-test-")
+        incoming, sink = os.path.join(folder, "incoming"), os.path.join(folder, "out")
+        os.makedirs(incoming)
+        for i, part in enumerate(_stage_frames(spark, [spark.createDataFrame(p, PRODUCT_ROWS) for p in parts], folder)):
+            _arrive(part, incoming, f"f{i}")
+            batches.run_clean_and_score_batches(jobs.read_stream(spark, incoming, PRODUCT_ROWS), MODEL, sink, os.path.join(folder, "ck"))
+        found = sorted((r.batch_id, r.line_no, r.prediction) for r in batches.predictions(spark, sink).collect())
+        finals.append((found, [tuple(r) for r in batches.held_back(spark, sink).collect()]))
+    assert finals[0] == finals[1] == finals[2]
+    assert len(finals[0][0]) == 7 and finals[0][1] == [("b", "energy_100g")]
