@@ -1,12 +1,11 @@
 """Removing lines that nearly repeat an earlier line anywhere in the corpus.
 
-A line's character shingles are the SHINGLE characters from each of its positions. Its min-hashes are the HASHES
-least of their hashes. Lines that share any three of these meet in a bucket: of the least HASHES hashes in either set,
-each is shared with the chance of their similarity, so at the one asked for 99.6 % of pairs do. Each line is
-compared with one leader of its buckets, on the exact Jaccard similarity of the shingle sets; where a bucket then
-still holds several groups, lines of different groups are compared with each other. Of each connected group only
-the first line stays, by document key and position. Blank lines are kept. Everything runs as DataFrame
-expressions.
+A line's character shingles are the SHINGLE characters from each of its positions. For the search, every SHINGLE bytes of
+a line are hashed and BANDS times ROWS minimum hashes are taken over them; lines that agree in all hashes of a band meet in
+a bucket, as 98.8 % of pairs at the similarity asked for do. Each line is compared with one leader of its buckets, on the
+exact Jaccard similarity of the shingle sets; where a bucket then still holds several groups, lines of different groups
+are compared with each other unless brief sketches rule it out. Of each connected group only the first line stays, by
+document key and position. Blank lines are kept. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -18,26 +17,35 @@ from tabcluster.llm.components import components
 from tabcluster.llm.tables import if_small, stage
 
 SHINGLE = 5
-HASHES = 8
+BANDS = 8
+ROWS = 3
 SIMILARITY = 0.75
 
+_SEEDS = [(i + 1) * 0x9E3779B97F4A7C15 % 2**64 - 2**63 for i in range(BANDS * ROWS)]
 
-def _shingles(line: Column) -> Column:
+
+def _normal(line: str) -> Column:
+    return F.btrim(F.lower(line), F.lit(" \t\x0b\f\r"))
+
+
+def _shingles(line: str) -> Column:
     """Hashes of the character shingles of a line without the white space around it; a shorter line is one."""
-    line = F.btrim(F.lower(line), F.lit(" \t\x0b\f\r"))
+    line = _normal(line)
     found = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{SHINGLE}}}))."), F.lit(1))
     return F.transform(F.when(F.size(found) > 0, found).otherwise(F.array(line)), lambda s: F.xxhash64(s))
 
 
-def _min_hashes(hashes: Column) -> Column:
-    """The least HASHES different hashes; one or two are joined by others made from them, so that three can agree."""
-    least = F.slice(F.sort_array(F.array_distinct(hashes)), 1, HASHES)
-    one, two = F.get(least, F.lit(0)), F.get(least, F.lit(1))
-    return (
-        F.when(F.size(least) == 1, F.array(one, F.bitwise_not(one), F.xxhash64(one)))
-        .when(F.size(least) == 2, F.array(one, two, F.xxhash64(one, two)))
-        .otherwise(least)
-    )
+def _buckets(lines: DataFrame) -> DataFrame:
+    """(``line``, ``bucket``): the buckets of each different line, one for each band of minimum hashes.
+
+    Hashes combined with a seed are in another order for every seed, so each minimum is of another random shingle.
+    """
+    texts = lines.select(F.xxhash64("line").alias("line"), _normal("line").cast("binary").alias("bytes"))
+    starts = F.sequence(F.lit(1), F.greatest(F.octet_length("bytes") - (SHINGLE - 1), F.lit(1)))
+    hashed = texts.select("line", "bytes", F.explode(starts).alias("at")).select("line", F.expr(f"xxhash64(substring(bytes, at, {SHINGLE}))").alias("hash"))
+    least = hashed.groupBy("line").agg(*[F.min(F.col("hash").bitwiseXOR(F.lit(seed))).alias(f"m{i}") for i, seed in enumerate(_SEEDS)])
+    bands = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + i}" for i in range(ROWS)]) for b in range(BANDS)]
+    return least.select("line", F.explode(F.array(*bands)).alias("bucket"))
 
 
 def _lines(df: DataFrame) -> DataFrame:
@@ -58,34 +66,28 @@ def _parities(hashes: str) -> list[Column]:
     return [parity(i).alias(f"p{i}") for i in range(4)]
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) of lines whose shingle sets are similar enough.
+def _may_be_similar(p: str, q: str) -> Column:
+    """False only for lines that are not similar enough, by their sketches ``p`` and ``q``.
 
-    Slots where the sets have shingles of unlike parity number at most the shingles not shared; pairs with too many
-    are dropped before their sets are fetched.
+    Slots where the sets have shingles of unlike parity number at most the shingles not shared.
     """
-    brief = if_small(stage(sets.select("line", F.size("shingles").alias("size"), *_parities("shingles")), "line-sketches"))
-    unlike = sum((F.bit_count(F.col(f"p.p{i}").bitwiseXOR(F.col(f"q.p{i}"))) for i in range(4)), F.lit(0))
-    near = (1 + SIMILARITY) * unlike <= (1 - SIMILARITY) * (F.col("p.size") + F.col("q.size"))
-    pairs = pairs.join(brief.alias("p"), F.col("a") == F.col("p.line")).join(brief.alias("q"), F.col("b") == F.col("q.line"))
-    pairs = pairs.where(near).select("a", "b")
+    unlike = sum((F.bit_count(F.col(f"{p}.p{i}").bitwiseXOR(F.col(f"{q}.p{i}"))) for i in range(4)), F.lit(0))
+    return (1 + SIMILARITY) * unlike <= (1 - SIMILARITY) * (F.col(f"{p}.size") + F.col(f"{q}.size"))
+
+
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) of lines whose shingle sets are similar enough."""
     x = sets.select(F.col("line").alias("a"), F.col("shingles").alias("x"))
     y = sets.select(F.col("line").alias("b"), F.col("shingles").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
     return pairs.join(x, "a").join(y, "b").where(shared >= SIMILARITY * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
-def _groups(signed: DataFrame, source: DataFrame) -> DataFrame:
-    """(``node``, ``component``) of lines that resemble others; ``signed`` has each different line and its min-hashes."""
-    values = signed.select("line", F.explode(F.array(*[f"m{i}" for i in range(HASHES)])).alias("value")).where("value is not null")
-    crowded = values.groupBy("value").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low != high")
-    met = values.join(if_small(stage(crowded.select("value"), "shared-values"), 1_500_000), "value")
-    agreeing = met.groupBy("line").agg(F.array_sort(F.collect_list("value")).alias("met"))
-    later = lambda x, make: F.transform(F.filter("met", lambda y: y > x), make)
-    triples = F.transform("met", lambda x: F.flatten(later(x, lambda y: later(y, lambda z: F.xxhash64(x, y, z)))))
-    buckets = stage(agreeing.select("line", F.explode(F.flatten(triples)).alias("bucket")), "line-buckets")
-    crowded = buckets.groupBy("bucket").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low != high")
-    hits = stage(buckets.join(crowded.select("bucket"), "bucket", "left_semi"), "bucket-lines")
+def _groups(source: DataFrame) -> DataFrame:
+    """(``node``, ``component``) of the lines that resemble others."""
+    buckets = stage(_buckets(_lines(source)), "line-buckets")
+    crowded = buckets.groupBy("bucket").agg(F.min("line").alias("leader"), F.max("line").alias("high")).where("leader != high")
+    hits = stage(buckets.join(crowded.select("bucket", "leader"), "bucket"), "bucket-lines")
     involved = stage(hits.select("line").distinct(), "bucket-members")
     sets = stage(
         _lines(source)
@@ -93,22 +95,19 @@ def _groups(signed: DataFrame, source: DataFrame) -> DataFrame:
         .join(if_small(involved.withColumnRenamed("line", "key")), "key")
         .groupBy("key")
         .agg(F.first("text").alias("text"))
-        .select(F.col("key").alias("line"), F.array_distinct(_shingles(F.col("text"))).alias("shingles")),
+        .select(F.col("key").alias("line"), F.array_distinct(_shingles("text")).alias("shingles")),
         "line-shingles",
     )
-    leaders = hits.groupBy("bucket").agg(F.min("line").alias("leader"))
-    first = hits.join(leaders, "bucket").where("line != leader").select(F.col("line").alias("a"), F.col("leader").alias("b")).distinct()
-    links = stage(_similar(first, sets), "line-links")
+    sketches = if_small(stage(sets.select("line", F.size("shingles").alias("size"), *_parities("shingles")), "line-sketches"))
+    first = hits.where("line != leader").select(F.col("line").alias("a"), F.col("leader").alias("b")).distinct()
+    first = first.join(sketches.alias("p"), F.col("a") == F.col("p.line")).join(sketches.alias("q"), F.col("b") == F.col("q.line"))
+    links = stage(_similar(first.where(_may_be_similar("p", "q")).select("a", "b"), sets), "line-links")
     labelled = hits.join(if_small(components(links)), F.col("line") == F.col("node"), "left")
     labelled = labelled.select("bucket", "line", F.coalesce("component", "line").alias("label"))
     mixed = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    rest = stage(labelled.join(mixed.select("bucket"), "bucket", "left_semi"), "mixed-buckets")
-    across = (
-        rest.alias("x")
-        .join(rest.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.label") < F.col("y.label")))
-        .select(F.col("x.line").alias("a"), F.col("y.line").alias("b"))
-        .distinct()
-    )
+    rest = stage(labelled.join(mixed.select("bucket"), "bucket", "left_semi").join(sketches, "line"), "mixed-buckets")
+    met = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.label") < F.col("y.label")) & _may_be_similar("x", "y")
+    across = rest.alias("x").join(rest.alias("y"), met).select(F.col("x.line").alias("a"), F.col("y.line").alias("b")).distinct()
     return components(links.unionByName(stage(_similar(across, sets), "line-links")))
 
 
@@ -121,13 +120,10 @@ def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text")
     df = df.drop("n_lines", "n_removed")
     doc = F.xxhash64(F.col(key), F.col(text))
     source = df.select(doc.alias("doc"), F.col(key).alias("key"), F.col(text).alias("text"))
-    scanned = _lines(source).select("doc", "place", F.xxhash64("line").alias("line"), _min_hashes(_shingles(F.col("line"))).alias("least"))
-    scanned = stage(scanned.select("doc", "place", "line", *[F.get("least", F.lit(i)).alias(f"m{i}") for i in range(HASHES)]), "lines")
-    # Equal lines have equal min-hashes.
-    groups = _groups(scanned.groupBy("line").agg(*[F.min(f"m{i}").alias(f"m{i}") for i in range(HASHES)]), source)
+    scanned = stage(_lines(source).select("doc", "place", F.xxhash64("line").alias("line")), "lines")
+    groups = _groups(source)
     grouped = (
-        scanned.select("doc", "place", "line")
-        .join(if_small(groups), F.col("line") == F.col("node"), "left")
+        scanned.join(if_small(groups), F.col("line") == F.col("node"), "left")
         .select("doc", "place", F.coalesce("component", "line").alias("group"))
     )
     first = grouped.groupBy("group").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last")
