@@ -192,15 +192,16 @@ def pages(records: DataFrame, key_type: str = "long") -> DataFrame:
 
 
 def round_trip(source: DataFrame, key: str = "page_id", url: str = "url", html: str = "html", least: int = 0) -> DataFrame:
-    """Archives pages in a new folder on shared storage and reads them back with :func:`pages`.
+    """Archives pages in a new folder on shared storage and describes what :func:`pages` reads back.
 
-    Adds ``payload_bytes``, the size of the full payload; a revisit's is that of the response it refers to.
+    Columns: ``key``, ``url``, ``record_type``, ``refers_to``, and the ``digest`` and size (``payload_bytes``) of the full
+    payload. Both are taken from the page that was read; a revisit's are those of the response it refers to.
     """
     path = new_work_dir(source.sparkSession, "archives")
     write(source, path, key, url, html, least)
     found = pages(read(source.sparkSession, path), source.schema[key].dataType.simpleString())
-    found = found.withColumn("payload_bytes", F.octet_length("payload").cast("long"))
-    found = stage(found, "archived-pages")
+    known = {"digest": F.coalesce(digest(F.col("payload")), "digest"), "payload_bytes": F.octet_length("payload").cast("long")}
+    found = stage(found.withColumns(known).drop("payload"), "archived-pages")
     stored = found.where("record_type = 'revisit'").select("digest").distinct()
     sizes = found.where("record_type = 'response'").join(stored, "digest", "left_semi").groupBy("digest").agg(F.max("payload_bytes").alias("__full"))
     known = found.join(if_small(stage(sizes, "payload-sizes")), "digest", "left")
