@@ -75,12 +75,13 @@ def _may_be_similar(p: str, q: str) -> Column:
     return (1 + SIMILARITY) * unlike <= (1 - SIMILARITY) * (F.col(f"{p}.size") + F.col(f"{q}.size"))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) of lines whose shingle sets are similar enough."""
-    x = sets.select(F.col("line").alias("a"), F.col("shingles").alias("x"))
-    y = sets.select(F.col("line").alias("b"), F.col("shingles").alias("y"))
-    shared = F.size(F.array_intersect("x", "y"))
-    return pairs.join(x, "a").join(y, "b").where(shared >= SIMILARITY * (F.size("x") + F.size("y") - shared)).select("a", "b")
+    for side, out in (("a", "x"), ("b", "y")):
+        pairs = pairs.join(texts.select(F.col("line").alias(side), F.col("text").alias(f"{out}_text")), side)
+    sets = pairs.select("a", "b", *[F.array_distinct(_shingles(f"{out}_text")).alias(out) for out in ("x", "y")])
+    sizes = sets.select("a", "b", F.size("x").alias("x"), F.size("y").alias("y"), F.size(F.array_intersect("x", "y")).alias("shared"))
+    return sizes.where(F.col("shared") >= SIMILARITY * (F.col("x") + F.col("y") - F.col("shared"))).select("a", "b")
 
 
 def _groups(source: DataFrame) -> DataFrame:
@@ -89,26 +90,27 @@ def _groups(source: DataFrame) -> DataFrame:
     crowded = buckets.groupBy("bucket").agg(F.min("line").alias("leader"), F.max("line").alias("high")).where("leader != high")
     hits = stage(buckets.join(crowded.select("bucket", "leader"), "bucket"), "bucket-lines")
     involved = stage(hits.select("line").distinct(), "bucket-members")
-    sets = stage(
+    texts = stage(
         _lines(source)
         .select(F.xxhash64("line").alias("key"), F.col("line").alias("text"))
         .join(if_small(involved.withColumnRenamed("line", "key")), "key")
         .groupBy("key")
         .agg(F.first("text").alias("text"))
-        .select(F.col("key").alias("line"), F.array_distinct(_shingles("text")).alias("shingles")),
-        "line-shingles",
+        .withColumnRenamed("key", "line"),
+        "line-texts",
     )
+    sets = texts.select("line", F.array_distinct(_shingles("text")).alias("shingles"))
     sketches = if_small(stage(sets.select("line", F.size("shingles").alias("size"), *_parities("shingles")), "line-sketches"))
     first = hits.where("line != leader").select(F.col("line").alias("a"), F.col("leader").alias("b")).distinct()
     first = first.join(sketches.alias("p"), F.col("a") == F.col("p.line")).join(sketches.alias("q"), F.col("b") == F.col("q.line"))
-    links = stage(_similar(first.where(_may_be_similar("p", "q")).select("a", "b"), sets), "line-links")
+    links = stage(_similar(first.where(_may_be_similar("p", "q")).select("a", "b"), texts), "line-links")
     labelled = hits.join(if_small(components(links)), F.col("line") == F.col("node"), "left")
     labelled = labelled.select("bucket", "line", F.coalesce("component", "line").alias("label"))
     mixed = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
     rest = stage(labelled.join(mixed.select("bucket"), "bucket", "left_semi").join(sketches, "line"), "mixed-buckets")
     met = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.label") < F.col("y.label")) & _may_be_similar("x", "y")
     across = rest.alias("x").join(rest.alias("y"), met).select(F.col("x.line").alias("a"), F.col("y.line").alias("b")).distinct()
-    return components(links.unionByName(stage(_similar(across, sets), "line-links")))
+    return components(links.unionByName(stage(_similar(across, texts), "line-links")))
 
 
 def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
