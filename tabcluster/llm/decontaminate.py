@@ -173,12 +173,21 @@ def prepare(benchmark: DataFrame, weights: np.ndarray, key: str = "item_id", tex
 
 
 def common_words(a: np.ndarray, b: np.ndarray) -> int:
-    """Length of the longest common subsequence of two arrays of word hashes."""
-    a, b = a[np.isin(a, b)], b[np.isin(b, a)]  # other words are in no common subsequence
-    last = np.zeros(len(b) + 1, np.int64)
-    for word in a:
-        last[1:] = np.maximum.accumulate(np.maximum(last[1:], last[:-1] + (b == word)))
-    return int(last[-1])
+    """Length of the longest common subsequence of two arrays of word hashes.
+
+    The bits of ``open_`` stand for the words of ``a``. Each word of ``b`` clears one bit more for every common
+    subsequence that it lengthens, so a whole row of the usual table takes three operations on one long number.
+    """
+    b = b[np.isin(b, a)]  # other words are in no common subsequence
+    places: dict[int, int] = {}
+    for i, word in enumerate(a.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    every = (1 << len(a)) - 1
+    open_ = every
+    for word in b.tolist():
+        hit = open_ & places[word]
+        open_ = ((open_ + hit) | (open_ - hit)) & every
+    return len(a) - open_.bit_count()
 
 
 def _candidates(chunk: words.Words, items: Items) -> dict[tuple[int, int], tuple[float, int, int]]:
@@ -191,31 +200,61 @@ def _candidates(chunk: words.Words, items: Items) -> dict[tuple[int, int], tuple
     text_of = np.repeat(np.arange(len(counts)), steps)
     step = np.arange(len(text_of)) - np.repeat(np.cumsum(steps) - steps, steps)
     start = chunk.first[:-1][text_of] + step * STRIDE
-    out: dict[tuple[int, int], tuple[float, int, int]] = {}
+    keys, cosines, firsts = [], [], []
     if not len(start):
-        return out
+        return {}
     column = items.column[bucket]
     power = _passage_sums(weight**2, start, text_of)
     # A passage cannot be near an item if few of its words, by weight, occur in any.
     shared = _passage_sums(np.where(column >= 0, weight**2, 0), start, text_of)
     near = np.flatnonzero(shared >= COSINE**2 * power)
-    end = np.minimum(start[near] + PASSAGE, chunk.first[text_of[near] + 1])
     for at in range(0, len(near), 2048):
-        rows, ends = near[at : at + 2048], end[at : at + 2048]
-        place = start[rows][:, None] + np.arange(PASSAGE)
-        inside = place < ends[:, None]
-        place = np.minimum(place, len(bucket) - 1)
-        used = np.where(inside & (column[place] >= 0), weight[place], 0).astype(np.float32)
-        latent = np.zeros((len(rows), items.basis.shape[1]), np.float32)
-        for j in range(PASSAGE):
-            latent += items.basis[column[place[:, j]]] * used[:, j : j + 1]
+        rows = near[at : at + 2048]
+        latent = _latent(rows, start, text_of, chunk.first, column, weight, items.basis)
         cosine = latent @ items.vectors.T / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-        for i, passage in zip(*np.nonzero(cosine >= COSINE), strict=True):
-            row = rows[i]
-            key, first = (int(text_of[row]), int(items.owner[passage])), int(step[row]) * STRIDE
-            best, low, high = out.get(key, (0.0, first, first))
-            out[key] = (max(best, float(cosine[i, passage])), min(low, first), max(high, first))
-    return out
+        passage, item = np.nonzero(cosine >= COSINE)
+        keys.append(text_of[rows[passage]] * len(items.ids) + items.owner[item])
+        cosines.append(cosine[passage, item])
+        firsts.append(step[rows[passage]] * STRIDE)
+    if not keys:
+        return {}
+    key, value, first = map(np.concatenate, (keys, cosines, firsts))
+    order = np.argsort(key, kind="stable")
+    pairs, at = np.unique(key[order], return_index=True)
+    if not len(pairs):
+        return {}
+    best = np.maximum.reduceat(value[order], at)
+    low, high = np.minimum.reduceat(first[order], at), np.maximum.reduceat(first[order], at)
+    texts, owners = np.divmod(pairs, len(items.ids))
+    found = zip(best.tolist(), low.tolist(), high.tolist(), strict=True)
+    return dict(zip(zip(texts.tolist(), owners.tolist(), strict=True), found, strict=True))
+
+
+def _latent(
+    rows: np.ndarray,
+    start: np.ndarray,
+    text_of: np.ndarray,
+    first: np.ndarray,
+    column: np.ndarray,
+    weight: np.ndarray,
+    basis: np.ndarray,
+) -> np.ndarray:
+    """Latent vectors of the passages that begin at steps ``rows``; a step that several of them share is added up once."""
+    parts = rows[:, None] + np.arange(PASSAGE // STRIDE)
+    own = parts < len(start)
+    parts = np.minimum(parts, len(start) - 1)
+    own &= text_of[parts] == text_of[rows][:, None]
+    steps, at = np.unique(parts[own], return_inverse=True)
+    place = start[steps][:, None] + np.arange(STRIDE)
+    inside = place < first[text_of[steps] + 1][:, None]
+    place = np.minimum(place, len(column) - 1)
+    used = np.where(inside & (column[place] >= 0), weight[place], 0).astype(np.float32)
+    sums = np.zeros((len(steps) + 1, basis.shape[1]), np.float32)  # the last row stands for steps beyond the text
+    for j in range(STRIDE):
+        sums[:-1] += basis[column[place[:, j]]] * used[:, j : j + 1]
+    index = np.full(parts.shape, len(steps))
+    index[own] = at
+    return sum(sums[index[:, i]] for i in range(index.shape[1]))
 
 
 def _passage_sums(values: np.ndarray, start: np.ndarray, text_of: np.ndarray) -> np.ndarray:
@@ -236,13 +275,20 @@ def _confirmed(chunk: words.Words, numbers: np.ndarray, i: int, item: int, low:
     numbers = numbers[chunk.first[i] : chunk.first[i + 1]]
     reach = len(wanted) + PASSAGE
     best, there = (0.0, False), np.zeros(len(items.words) + 1, bool)
-    for at in range(low - reach, high + 1, reach):
-        window = slice(max(0, at), max(0, at + 2 * reach + PASSAGE))
+
+    def shared(window: slice) -> float:
+        """Share of the item's words that the window has in any order; no common subsequence covers more."""
         there[numbers[window]] = True
         both = np.count_nonzero(there[items.numbers[item]])
         there[numbers[window]] = False
-        if both < max(REWORDED, best[0]) * len(wanted):
-            continue  # a common subsequence has no more words than the two share
+        return both / len(wanted)
+
+    if shared(slice(max(0, low - reach), high + 2 * reach + PASSAGE)) < REWORDED:
+        return best
+    for at in range(low - reach, high + 1, reach):
+        window = slice(max(0, at), max(0, at + 2 * reach + PASSAGE))
+        if shared(window) < max(REWORDED, best[0]):
+            continue
         near = own[window]
         share = common_words(wanted, near) / len(wanted)
         best = max(best, (share, bool(np.isin(items.answers[item], near).all())))
