@@ -1,8 +1,8 @@
 """Removing lines that nearly repeat an earlier line anywhere in the corpus.
 
 A line's character shingles are the SHINGLE characters from each of its positions. For the search, every SHINGLE bytes of
-a line are hashed and BANDS times ROWS minimum hashes are taken over them; lines that agree in all hashes of a band meet in
-a bucket, as 98.8 % of pairs at the similarity asked for do. Each line is compared with one leader of its buckets, on the
+a line are hashed and dealt into PARTS by their hash, and BANDS times ROWS minimum hashes are taken over each part; lines
+that agree in all hashes of a band meet in a bucket, as 98.7 % of pairs at the similarity asked for do. Each line is compared with one leader of its buckets, on the
 exact Jaccard similarity of the shingle sets; where a bucket then still holds several groups, lines of different groups
 are compared with each other unless brief sketches rule it out. Of each connected group only the first line stays, by
 document key and position. Blank lines are kept. Everything runs as DataFrame expressions.
@@ -17,8 +17,13 @@ from tabcluster.llm.components import components
 from tabcluster.llm.tables import if_small, stage
 
 SHINGLE = 5
-BANDS = 8
-ROWS = 3
+PARTS = 4
+BANDS = 4
+ROWS = 5
+
+CROWDED_BUCKETS = 2_000_000
+"""Names of buckets, 8 bytes each, are broadcast up to this counted number."""
+
 SIMILARITY = 0.75
 
 _SEEDS = [(i + 1) * 0x9E3779B97F4A7C15 % 2**64 - 2**63 for i in range(BANDS * ROWS)]
@@ -29,23 +34,40 @@ def _normal(line: str) -> Column:
 
 
 def _shingles(line: str) -> Column:
-    """Hashes of the character shingles of a line without the white space around it; a shorter line is one."""
+    """Hashes of the character shingles of a line without the white space around it; a shorter line is one.
+
+    Lines of ASCII characters are cut as bytes, which is faster and gives the same hashes.
+    """
     line = _normal(line)
     found = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{SHINGLE}}}))."), F.lit(1))
-    return F.transform(F.when(F.size(found) > 0, found).otherwise(F.array(line)), lambda s: F.xxhash64(s))
+    whole = F.transform(F.when(F.size(found) > 0, found).otherwise(F.array(line)), lambda s: F.xxhash64(s))
+    starts = lambda b: F.sequence(F.lit(1), F.greatest(F.octet_length(b) - (SHINGLE - 1), F.lit(1)))
+    # The inner function refers to one computed value, not to the expression that trims the line.
+    cut = F.transform(F.array(line.cast("binary")), lambda b: F.transform(starts(b), lambda i: F.xxhash64(F.substring(b, i, F.lit(SHINGLE)))))
+    return F.when(F.octet_length(line) == F.char_length(line), cut[0]).otherwise(whole)
 
 
 def _buckets(lines: DataFrame) -> DataFrame:
-    """(``line``, ``bucket``): the buckets of each different line, one for each band of minimum hashes.
+    """(``line``, ``buckets``): for each part of each different line, a bucket for every band of minimum hashes.
 
-    Hashes combined with a seed are in another order for every seed, so each minimum is of another random shingle.
+    Hashes combined with a seed are in another order for every seed, so each minimum is of another random shingle. Equal
+    lines become one before their shingles are made, which then stay in the same partition.
     """
-    texts = lines.select(F.xxhash64("line").alias("line"), _normal("line").cast("binary").alias("bytes"))
+    texts = lines.groupBy(F.xxhash64("line").alias("line")).agg(F.first(_normal("line").cast("binary")).alias("bytes"))
     starts = F.sequence(F.lit(1), F.greatest(F.octet_length("bytes") - (SHINGLE - 1), F.lit(1)))
     hashed = texts.select("line", "bytes", F.explode(starts).alias("at")).select("line", F.expr(f"xxhash64(substring(bytes, at, {SHINGLE}))").alias("hash"))
-    least = hashed.groupBy("line").agg(*[F.min(F.col("hash").bitwiseXOR(F.lit(seed))).alias(f"m{i}") for i, seed in enumerate(_SEEDS)])
-    bands = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + i}" for i in range(ROWS)]) for b in range(BANDS)]
-    return least.select("line", F.explode(F.array(*bands)).alias("bucket"))
+    part = F.pmod("hash", F.lit(PARTS)).alias("part")
+    least = hashed.groupBy("line", part).agg(*[F.min(F.col("hash").bitwiseXOR(F.lit(seed))).alias(f"m{i}") for i, seed in enumerate(_SEEDS)])
+    bands = [F.xxhash64("part", F.lit(b), *[f"m{b * ROWS + i}" for i in range(ROWS)]) for b in range(BANDS)]
+    return least.select("line", F.array(*bands).alias("buckets"))
+
+
+def _meetings(lines: DataFrame) -> DataFrame:
+    """(``bucket``, ``line``, ``leader``) of the buckets that hold several lines; the leader is one of them."""
+    buckets = stage(_buckets(lines), "line-buckets").select("line", F.explode("buckets").alias("bucket"))
+    crowded = stage(buckets.groupBy("bucket").count().where("count > 1").select("bucket"), "crowded-buckets")
+    met = stage(buckets.join(if_small(crowded, CROWDED_BUCKETS), "bucket"), "bucket-lines")
+    return met.join(met.groupBy("bucket").agg(F.min("line").alias("leader")), "bucket")
 
 
 def _lines(df: DataFrame) -> DataFrame:
@@ -86,9 +108,7 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _groups(source: DataFrame) -> DataFrame:
     """(``node``, ``component``) of the lines that resemble others."""
-    buckets = stage(_buckets(_lines(source)), "line-buckets")
-    crowded = buckets.groupBy("bucket").agg(F.min("line").alias("leader"), F.max("line").alias("high")).where("leader != high")
-    hits = stage(buckets.join(crowded.select("bucket", "leader"), "bucket"), "bucket-lines")
+    hits = stage(_meetings(_lines(source)), "bucket-leaders")
     involved = stage(hits.select("line").distinct(), "bucket-members")
     texts = stage(
         _lines(source)
