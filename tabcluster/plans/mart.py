@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tabcluster.functions.measures import needs_repair, valid_or_null
 from tabcluster.operators.clean import build_mart, clean_by_group, fit_means_frame, impute_fit, negative_to_null
 from tabcluster.operators.cluster import assemble_features
+from tabcluster.operators.regression import fill_by_regression
 from tabcluster.operators.results import preview
 from tabcluster.operators.stats import missing_value_report as feature_missing_report
 from tabcluster.operators.stats import sample_stddevs, scale_by
 from tabcluster.plans.common import clean_rows, product_rows
 from tabcluster.plans.duckdb_sql import clean_cte
-from tabcluster.schemas import FEATURES, ID, MART
+from tabcluster.schemas import FEATURES, ID, MEASURE_LIMITS
 from tabcluster.sources.csv_io import read_csv_typed, write_csv
 from tabcluster.sources.models import save_scale
 from tabcluster.sources.storage import exists, new_work_dir, refuse_overlap, remove_own
@@ -27,9 +28,14 @@ def write_mart(source: DataFrame, destination: str, inputs: list[str] | tuple[st
 
     Fails before writing when a feature has no valid value, and refuses a destination overlapping an input.
     """
-    spark = source.sparkSession
-    refuse_overlap(spark, destination, list(inputs))
+    refuse_overlap(source.sparkSession, destination, list(inputs))
     mart = build_mart(source).select(F.col(ID).cast("bigint").alias(ID), *[F.col(c).cast("double") for c in FEATURES])
+    return _replace(mart, destination)
+
+
+def _replace(mart: DataFrame, destination: str) -> DataFrame:
+    """Replaces ``destination`` with ``mart`` and returns it read back."""
+    spark = mart.sparkSession
     if exists(spark, destination):
         # Computed into a fresh folder first, so a job that fails leaves the earlier mart as it was.
         staged = new_work_dir(spark, "staged-mart")
@@ -38,7 +44,7 @@ def write_mart(source: DataFrame, destination: str, inputs: list[str] | tuple[st
         remove_own(spark, staged)
     else:
         mart.write.parquet(destination)
-    return spark.read.schema(MART).parquet(destination)
+    return spark.read.schema(mart.schema).parquet(destination)
 
 
 def build_nutrient_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +57,18 @@ def build_nutrient_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 BUILD_NUTRIENT_MART_SQL = f"WITH {clean_cte()} SELECT id, {_FEATURE_LIST} FROM mart"
 
 
+def write_mart_by_regression(source: DataFrame, destination: str, inputs: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Like :func:`write_mart`, but estimates missing measures from the row's other ones and keeps the row's origin."""
+    refuse_overlap(source.sparkSession, destination, list(inputs))
+    return _replace(fill_by_regression(source, MEASURE_LIMITS).select("batch_id", "line_no", ID, *FEATURES), destination)
+
+
+def build_mart_by_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the mart with missing measures estimated so that repaired products keep their likely cluster."""
+    rows = product_rows(spark, data_dir, ["batch_id", "line_no"])
+    return write_mart_by_regression(rows, new_work_dir(spark, "mart"), inputs=[table_path(data_dir, "nutrient_rows")])
+
+
 def null_negative_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every negative measure becomes NULL; rows, zeros, negative zero, NaN and NULL stay as they are."""
     rows = product_rows(spark, data_dir, ["batch_id", "line_no"])

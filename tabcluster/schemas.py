@@ -5,6 +5,9 @@ from pyspark.sql import types as T
 # The five nutrition measures per 100 g, in the order that defines the axes of a feature vector.
 FEATURES = ("energy_100g", "fat_100g", "carbohydrates_100g", "proteins_100g", "sugars_100g")
 
+# The largest plausible value of each measure: kilocalories for energy, grams for the others.
+MEASURE_LIMITS = dict(zip(FEATURES, (900.0, 100.0, 100.0, 100.0, 100.0), strict=True))
+
 ID = "id"
 PREDICTION = "prediction"
 RUN_ID = "run_id"
