@@ -3,6 +3,7 @@
 import random
 
 from tabcluster.llm.line_dedup import drop_repeated_lines
+from tests.llm.work_folders import folders
 
 
 def shingles(line):
@@ -45,3 +46,11 @@ def test_kept_lines_equal_those_of_all_pairs(spark):
     want = expected(docs)
     differing = [k for k in docs if found[k] != want[k]]
     assert len(differing) <= 1, [(found[k], want[k]) for k in differing[:2]]  # bands may miss a pair near the limit
+
+
+def test_what_the_search_staged_is_removed(spark):
+    before = folders(spark)
+    df = spark.createDataFrame([(i, f"one line that nearly all have {i}\nanother of number {i * i}") for i in range(20)], "doc_id long, text string")
+    found = drop_repeated_lines(df)
+    assert {name for name, _ in folders(spark) - before} <= {"lines", "links", "first-lines", "removed-lines"}
+    assert found.count() == 20
