@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import types as T
 
 from tabcluster.operators.cluster import cluster_sizes, fit_kmeans
-from tabcluster.plans.models import renumber, validate_saved_models
+from tabcluster.plans.models import renumber, training_partitions, validate_saved_models
 from tabcluster.sources.models import ClusterModel, ModelError, load_from_tables, load_model, save_model
 from tabcluster.schemas import FEATURES
 
@@ -143,3 +143,9 @@ def test_retrained_centers_continue_the_nearest_old_ones():
         moved = sum(math.dist(c, old.centers[n]) for c, n in zip(model.centers, numbers, strict=True))
         others = (sum(math.dist(c, o) for c, o in zip(new.centers, p, strict=True)) for p in itertools.permutations(old.centers, new_count))
         assert moved == pytest.approx(min(others))
+
+
+def test_rows_of_a_training_task_do_not_grow_with_the_table(spark):
+    for rows in (3_000_000, 30_000_000):
+        assert rows / training_partitions(spark.range(rows)) <= 500_000
+    assert training_partitions(spark.range(100)) == 8
