@@ -7,9 +7,11 @@ import random
 import tempfile
 
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabcluster.operators.cluster import cluster_sizes, fit_kmeans
+from tabcluster.operators.cluster import cluster_sizes, fit_kmeans, training_cost_by_k
 from tabcluster.plans.models import renumber, training_partitions, validate_saved_models
 from tabcluster.sources.models import ClusterModel, ModelError, load_from_tables, load_model, save_model
 from tabcluster.schemas import FEATURES
@@ -119,9 +121,7 @@ def test_training_laws(spark):
 
 
 def test_a_bare_mllib_folder_loads_with_the_default_features(spark):
-    from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
-    from pyspark.sql import functions as F
 
     rows = [(float(i % 4), 1.0, 2.0, 3.0, float(i % 2)) for i in range(20)]
     df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in FEATURES))
@@ -149,3 +149,13 @@ def test_rows_of_a_training_task_do_not_grow_with_the_table(spark):
     for rows in (3_000_000, 30_000_000):
         assert rows / training_partitions(spark.range(rows)) <= 500_000
     assert training_partitions(spark.range(100)) == 8
+
+
+def test_each_fit_keeps_its_own_decoded_vectors(spark, monkeypatch):
+    """MLlib decodes an input that is persisted anew in every pass, so none may reach it."""
+    levels, fit = [], KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda self, vectors: levels.append(vectors.storageLevel) or fit(self, vectors))
+    points = spark.range(60).select(*[(F.col("id") % 6 * (i + 1)).cast("double").alias(c) for i, c in enumerate(FEATURES)])
+    out = training_cost_by_k(spark, points, (2, 6), partitions=2).collect()
+    assert [(level.useMemory, level.useDisk) for level in levels] == [(False, False)] * 2
+    assert [(r["k"], r["centers"]) for r in out] == [(2, 2), (6, 6)] and out[0]["cost"] > out[1]["cost"]
