@@ -10,13 +10,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabcluster.functions.measures import is_complete
-from tabcluster.operators.keys import number_rows
-from tabcluster.operators.running import plus, running
 from tabcluster.plans.common import BASE_MODEL, named_model
 from tabcluster.plans.duckdb_sql import centers_cte, nearest_expr
 from tabcluster.schemas import FEATURES, ID, PRODUCT_ROWS
@@ -39,20 +37,69 @@ VERSIONS = T.StructType(
 )
 
 
+def same_measures(before: str) -> Column:
+    """Whether the features equal those whose names have the prefix ``before``; NULL equals NULL and NaN equals NaN."""
+    return reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"{before}{c}")) for c in FEATURES])
+
+
 def versions(rows: DataFrame, model: ClusterModel) -> DataFrame:
     """The versions of each product in ``rows``, which hold no copies and no NULL ids.
 
     A version starts wherever a feature differs from the product's row before; NULL equals NULL and NaN equals NaN. Rows
-    are numbered over all products, so one with very many rows is no task of its own.
+    are cut into ranges of id and time, so one product with very many rows is no task of its own. Versions are found
+    range by range; only products at the edge of a range need those of the ranges beside it, a few rows for each.
+    """
+    spark = rows.sparkSession
+    at = F.monotonically_increasing_id()
+    ranges = rows.repartitionByRange(ID, *ORDER).sortWithinPartitions(ID, *ORDER).select(ID, "loaded_at", *FEATURES, at.alias("at"))
+    in_range = Window.partitionBy("range", ID).orderBy("at")
+    marked = ranges.withColumn("range", F.shiftright("at", 33)).withColumns(
+        {"row": F.row_number().over(in_range), **{f"before_{c}": F.lag(c).over(in_range) for c in FEATURES}}
+    )
+    starts = marked.where((F.col("row") == 1) | ~same_measures("before_")).select(
+        "range", ID, "loaded_at", *FEATURES, F.row_number().over(in_range).cast("long").alias("nth"), F.lead("loaded_at").over(in_range).alias("next")
+    )
+    folder = new_work_dir(spark, "version-starts")
+    starts.write.parquet(folder)
+    starts = spark.read.schema(starts.schema).parquet(folder)
+    # At most two rows a range: the products at its edges.
+    found = starts.join(F.broadcast(beside(starts)), ["range", ID], "left").withColumn("continues", F.coalesce("continues", F.lit(0)))
+    return found.where((F.col("nth") > 1) | (F.col("continues") == 0)).select(
+        ID,
+        (F.col("nth") - F.col("continues") + F.coalesce("earlier", F.lit(0))).alias("version"),
+        F.col("loaded_at").alias("valid_from"),
+        F.coalesce("next", "later").alias("valid_to"),
+        *FEATURES,
+        F.when(is_complete(FEATURES), model.nearest()[0]).alias("prediction"),
+    )
+
+
+def beside(starts: DataFrame) -> DataFrame:
+    """What a product at the edge of a range takes from the ranges beside it.
+
+    ``continues`` is 1 if its first version here began before, ``earlier`` counts the versions that began before, and
+    ``later`` is when the next one after this range begins.
     """
-    rows = number_rows(rows, [ID, *ORDER], new_work_dir(rows.sparkSession, "seen-rows"), start=0, out="at")
-    before = rows.select((F.col("at") + 1).alias("at"), *[F.col(c).alias(f"before_{c}") for c in (ID, *FEATURES)])
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"before_{c}")) for c in (ID, *FEATURES)])
-    starts = rows.join(before, "at", "left").where(~same).select("at", ID, "loaded_at", *FEATURES).withColumn("one", F.lit(1).cast("long"))
-    starts = running(starts, "at", {"version": (F.sum, "one", plus)}, [ID])
-    following = starts.select(ID, (F.col("version") - 1).alias("version"), F.col("loaded_at").alias("valid_to"))
-    found = starts.join(following, [ID, "version"], "left").withColumnRenamed("loaded_at", "valid_from")
-    return found.withColumn("prediction", F.when(is_complete(FEATURES), model.nearest()[0])).select(*VERSIONS.names)
+    edges = starts.groupBy("range").agg(F.max(ID).alias(ID)).select(ID).distinct()
+    ends = {f"{end}_{c}": how(c, "nth") for end, how in (("first", F.min_by), ("last", F.max_by)) for c in FEATURES}
+    parts = starts.join(F.broadcast(edges), ID).groupBy("range", ID).agg(
+        F.max("nth").alias("n"),
+        F.min("loaded_at").alias("first_at"),
+        F.min("next").alias("second_at"),
+        *[how.alias(name) for name, how in ends.items()],
+    )
+    by_range = Window.partitionBy(ID).orderBy("range")
+    parts = parts.select(
+        "range", ID, "n", "first_at", "second_at", F.lag("n").over(by_range).isNotNull().alias("has_before"),
+        *[F.col(f"first_{c}").alias(c) for c in FEATURES], *[F.lag(f"last_{c}").over(by_range).alias(f"before_{c}") for c in FEATURES],
+    )
+    parts = parts.withColumn("continues", (F.col("has_before") & same_measures("before_")).cast("int"))
+    begins = F.when(F.col("continues") == 1, F.col("second_at")).otherwise(F.col("first_at"))
+    before = by_range.rowsBetween(Window.unboundedPreceding, -1)
+    after = by_range.rowsBetween(1, Window.unboundedFollowing)
+    return parts.select(
+        "range", ID, "continues", F.sum(F.col("n") - F.col("continues")).over(before).alias("earlier"), F.min(begins).over(after).alias("later")
+    )
 
 
 def create_history(spark: SparkSession, name: str) -> tuple[str, str]:

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tabcluster.plans.history import merge_history
+from tabcluster.plans.history import ORDER, merge_history, versions
 from tabcluster.plans.landing import create_source_table, merge_latest
 from tabcluster.plans.logs import append_run, create_log, replace_run
 from tabcluster.schemas import FEATURES, PRODUCT_ROWS
@@ -78,3 +78,31 @@ def test_history_does_not_depend_on_the_order_of_loading(spark):
         merge_history(spark.createDataFrame(part, PRODUCT_ROWS), parts, MODEL)
     found = [sorted(map(repr, spark.table(f"{name}_versions").collect())) for name in (whole, parts)]
     assert found[0] == found[1] and len(found[0]) > 10
+
+
+@pytest.fixture
+def many_ranges(spark):
+    """Even a few rows are cut into 8 ranges, and joins move whole tables unless told otherwise."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_versions_that_span_ranges_are_found_without_moving_rows_for_joins(spark, many_ranges):
+    deal = random.Random(9)
+    energies = [[1.0, 2.0, None], [3.0], [1.0, 1.0, 1.0, 1.0, 1.0, 5.0]]
+    rows = [_product(i % 3, T0 + dt.timedelta(hours=deal.randrange(60)), f"b{i % 4}", i, deal.choice(energies[i % 3])) for i in range(150)]
+    rows += [_product(3 + i, T0, "b9", i, 1.0) for i in range(5)]
+    expected = []
+    for ident in range(8):
+        own = sorted(((r[-1], r[-4], r[-3], r[5]) for r in rows if r[0] == ident), key=lambda r: r[:3])
+        starts = [r for i, r in enumerate(own) if i == 0 or r[3] != own[i - 1][3]]
+        expected += [(ident, i + 1, r[0], starts[i + 1][0] if i + 1 < len(starts) else None, r[3]) for i, r in enumerate(starts)]
+    found = versions(spark.createDataFrame(rows, PRODUCT_ROWS).select("id", *FEATURES, *ORDER), MODEL)
+    assert "SortMergeJoin" not in found._jdf.queryExecution().toString()
+    found = [(r.id, r.version, r.valid_from, r.valid_to, r.energy_100g) for r in found.collect()]
+    assert sorted(found, key=lambda r: r[:2]) == expected
