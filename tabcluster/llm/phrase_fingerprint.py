@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabcluster.llm.words import BYTE_VALUE, CHUNK_BYTES, hash_slices
+from tabcluster.llm.words import BYTE_VALUE, hash_slices
 
 KEPT = 128
+CHUNK_BYTES = 2_000_000
 
 _SPACE = 32
 _FOLD = np.arange(256, dtype=np.uint8)

@@ -1,5 +1,10 @@
-"""What linking similar documents leaves behind, on texts made up for the test."""
+"""The memory that linking similar documents takes and what it leaves behind, on texts made up for the test."""
 
+import tracemalloc
+
+import pyarrow as pa
+
+from tabcluster.llm import words
 from tabcluster.llm.similar_documents import link
 from tests.llm.work_folders import folders
 
@@ -11,3 +16,15 @@ def test_what_the_join_staged_is_removed(spark):
     found = link(df)
     assert {name for name, _ in folders(spark) - before} <= {"document-sets", "links", "document-groups"}
     assert {r.component_id for r in found.collect()} == {0}
+
+
+def test_hashing_words_takes_little_memory_besides_the_texts():
+    texts = pa.array(["".join(f"w{i * j} " for i in range(400)) for j in range(2000)])
+    tracemalloc.start()
+    try:
+        found = sum(len(chunk.hashes) for _, chunk in words.chunks(texts))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 800_000
+    assert peak < 30_000_000
