@@ -3,6 +3,7 @@
 import random
 
 from tabcluster.llm.line_dedup import drop_repeated_lines
+from tabcluster.llm.tables import Scratch
 from tests.llm.work_folders import folders
 
 
@@ -54,3 +55,28 @@ def test_what_the_search_staged_is_removed(spark):
     found = drop_repeated_lines(df)
     assert {name for name, _ in folders(spark) - before} <= {"lines", "links", "first-lines", "removed-lines"}
     assert found.count() == 20
+
+
+def test_groups_that_are_only_half_alike_are_not_compared_line_by_line(spark, monkeypatch):
+    deal = random.Random(5)
+    letters = lambda n: "".join(deal.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(n))
+    start, other, end = letters(100), letters(100), letters(300)
+
+    def changed(line):
+        at = deal.randrange(20, 480)
+        return line[:at] + "#" + line[at + 1 :]
+
+    docs = {i: changed((start if i % 2 else other) + end) for i in range(120)}
+    compared = []
+    stage = Scratch.stage
+
+    def counted(self, df, name):
+        staged = stage(self, df, name)
+        if name == "line-pairs":
+            compared.append(staged.count())
+        return staged
+
+    monkeypatch.setattr(Scratch, "stage", counted)
+    found = drop_repeated_lines(spark.createDataFrame(list(docs.items()), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == expected(docs)
+    assert sum(compared) < 10 * len(docs), compared
