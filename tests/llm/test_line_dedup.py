@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from tabcluster.llm.line_dedup import drop_repeated_lines
 from tabcluster.llm.tables import Scratch
 from tests.llm.work_folders import folders
@@ -57,7 +59,33 @@ def test_what_the_search_staged_is_removed(spark):
     assert found.count() == 20
 
 
-def test_groups_that_are_only_half_alike_are_not_compared_line_by_line(spark, monkeypatch):
+@pytest.fixture
+def compared(monkeypatch):
+    """The numbers of pairs of lines whose shingle sets were compared."""
+    found = []
+    stage = Scratch.stage
+
+    def counted(self, df, name):
+        staged = stage(self, df, name)
+        if name == "line-pairs":
+            found.append(staged.count())
+        return staged
+
+    monkeypatch.setattr(Scratch, "stage", counted)
+    return found
+
+
+def test_copies_with_too_many_changes_are_not_compared_with_each_other(spark, compared):
+    deal = random.Random(3)
+    letters = lambda n: "".join(deal.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    passage = [letters(5) for _ in range(80)]
+    docs = {i: " ".join(letters(5) if deal.random() < 0.12 else word for word in passage) for i in range(150)}
+    found = drop_repeated_lines(spark.createDataFrame(list(docs.items()), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == expected(docs)
+    assert sum(compared) < 10 * len(docs), compared
+
+
+def test_groups_that_are_only_half_alike_are_not_compared_line_by_line(spark, compared):
     deal = random.Random(5)
     letters = lambda n: "".join(deal.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(n))
     start, other, end = letters(100), letters(100), letters(300)
@@ -67,16 +95,6 @@ def test_groups_that_are_only_half_alike_are_not_compared_line_by_line(spark, mo
         return line[:at] + "#" + line[at + 1 :]
 
     docs = {i: changed((start if i % 2 else other) + end) for i in range(120)}
-    compared = []
-    stage = Scratch.stage
-
-    def counted(self, df, name):
-        staged = stage(self, df, name)
-        if name == "line-pairs":
-            compared.append(staged.count())
-        return staged
-
-    monkeypatch.setattr(Scratch, "stage", counted)
     found = drop_repeated_lines(spark.createDataFrame(list(docs.items()), "doc_id long, text string"))
     assert {r.doc_id: r.text for r in found.collect()} == expected(docs)
     assert sum(compared) < 10 * len(docs), compared
